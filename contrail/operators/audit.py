@@ -48,31 +48,26 @@ def run_ledger(events: DataFrame) -> DataFrame:
     """
     is_start = F.col("event_type") == "START"
     is_end = F.col("event_type") == "END"
-    first = F.struct("event_at", "event_id")
+    first = F.struct((~is_start).alias("_not_start"), "event_at", "event_id")
     ends = F.when(is_end, F.struct("event_at", "event_id"))
-    starts = F.when(is_start, F.struct("event_at", "event_id"))
     info = F.struct("pipeline_name", "system_name", "source_file")
     end_info = F.struct("event_at", "status", "rows_in", "rows_out", "rows_rejected", "error_message")
     agg = events.groupBy("run_id").agg(
-        F.min_by(F.when(is_start, info), F.coalesce(starts, F.struct(F.lit(None).cast("timestamp").alias("event_at"),
-                                                                     F.lit(None).cast("bigint").alias("event_id")))).alias("_s"),
-        F.min(starts).alias("_start"),
-        F.min_by(info, first).alias("_any"),
+        F.min_by(info, first).alias("_s"),
+        F.min(F.when(is_start, F.col("event_at"))).alias("StartedAt"),
         F.max_by(end_info, ends).alias("_e"),
         F.max(ends).alias("_end"))
-    has_start = F.col("_start").isNotNull()
     has_end = F.col("_end").isNotNull()
-    pick = lambda f: F.when(has_start, F.col("_s." + f)).otherwise(F.col("_any." + f))
     return agg.select(
-        F.col("run_id").alias("RunId"), pick("pipeline_name").alias("PipelineName"),
-        pick("system_name").alias("SystemName"), F.col("_start.event_at").alias("StartedAt"),
+        F.col("run_id").alias("RunId"), F.col("_s.pipeline_name").alias("PipelineName"),
+        F.col("_s.system_name").alias("SystemName"), "StartedAt",
         F.when(has_end, F.col("_e.event_at")).alias("EndedAt"),
         F.when(has_end, F.col("_e.status")).otherwise(F.lit("RUNNING")).alias("Status"),
         F.when(has_end, F.col("_e.rows_in")).alias("RowsIn"),
         F.when(has_end, F.col("_e.rows_out")).alias("RowsOut"),
         F.when(has_end, F.col("_e.rows_rejected")).alias("RowsRejected"),
         F.when(has_end, F.col("_e.error_message")).alias("ErrorMessage"),
-        pick("source_file").alias("SourceFile"))
+        F.col("_s.source_file").alias("SourceFile"))
 
 
 def recent_runs(ledger: DataFrame, k: int = 5) -> DataFrame:

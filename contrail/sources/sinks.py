@@ -58,13 +58,14 @@ def _partition_filter(cols: list[str], values: list[tuple]):
 
 
 def insert_if_absent(spark: SparkSession, source: DataFrame, path: str, keys: list[str],
-                     partition_by: list[str] | None = None) -> DataFrame:
+                     partition_by: list[str] | None = None, observation=None,
+                     metrics: list | None = None) -> DataFrame:
     """Insert only source rows whose key the target lacks; a re-run adds nothing.
 
     When the target is partitioned, the anti-join reads only the partitions the
-    source touches.  Returns the inserted rows as written (read back from the
-    new files is not needed: the DataFrame is the anti-join itself, so callers
-    should count it through the write, not recompute it).
+    source touches (their values are the only thing collected).  Pass an
+    ``Observation`` with ``metrics`` to count the inserted rows during the write.
+    Returns the inserted rows' plan.
     """
     target = read_parquet(spark, path)
     new = source
@@ -74,6 +75,8 @@ def insert_if_absent(spark: SparkSession, source: DataFrame, path: str, keys: li
             touched = _touched_values(source, partition_by)
             existing = existing.where(_partition_filter(partition_by, touched))
         new = source.join(existing.select(*keys).distinct(), keys, "left_anti")
+    if observation is not None:
+        new = new.observe(observation, *(metrics or [F.count(F.lit(1)).alias("rows")]))
     append_batch(new, path, partition_by)
     return new
 
