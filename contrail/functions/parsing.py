@@ -18,6 +18,10 @@ NUMERIC_CHARS = r"^[0-9+.\-]+$"
 ISO_DATE = "yyyy-MM-dd"
 US_DATE_TIME = "M/d/yyyy h:mm:ss a"
 
+# Cheap shape checks run before a layout is tried, so text of the other layout
+# never goes through a failing parse.
+LAYOUT_SHAPES = {ISO_DATE: r"^\d{4}-\d{2}-\d{2}$", US_DATE_TIME: r"^\d{1,2}/\d{1,2}/\d{4} "}
+
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -64,9 +68,11 @@ def parse_date(c: str | Column, formats: tuple[str, ...] = (ISO_DATE, US_DATE_TI
     parsed = []
     for fmt in formats:
         if any(ch in fmt for ch in "hHms"):
-            parsed.append(F.to_date(F.try_to_timestamp(c, F.lit(fmt))))
+            value = F.to_date(F.try_to_timestamp(c, F.lit(fmt)))
         else:
-            parsed.append(F.try_to_date(c, fmt))
+            value = F.try_to_date(c, fmt)
+        shape = LAYOUT_SHAPES.get(fmt)
+        parsed.append(F.when(c.rlike(shape), value) if shape else value)
     return parsed[0] if len(parsed) == 1 else F.coalesce(*parsed)
 
 

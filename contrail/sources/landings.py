@@ -40,9 +40,16 @@ def landing_lines(flight_rows: DataFrame, landings: DataFrame) -> DataFrame:
     The landing list has one row per file, so the semi-join is planned as a
     broadcast of that list (a bounded control table) when it is small, and as a
     shuffle join otherwise; the line table is never broadcast.
+
+    Verbatim copies are rare, so a map-side partial de-duplication would only
+    sort wide text rows without shrinking them.  The lines are hash-partitioned
+    by ``(landing_id, line_no)`` instead and de-duplicated after that one
+    exchange, in every reduce task; a landing holding a third of all lines is
+    still spread by its line numbers.
     """
+    keys = ["landing_id", "line_no"]
     lines = flight_rows.join(landings.select("landing_id"), "landing_id", "left_semi")
-    return lines.dropDuplicates(["landing_id", "line_no"])
+    return lines.repartition(*keys).dropDuplicates(keys)
 
 
 def file_month(c: str | Column = "file_name") -> Column:

@@ -27,9 +27,20 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame | None:
     return spark.read.parquet(path) if table_exists(spark, path) else None
 
 
+def balanced(df: DataFrame, partition_by: list[str] | None) -> DataFrame:
+    """Rows arranged for a partitioned write.
+
+    Without it every task writes a file into every partition it holds rows for.
+    The ``rebalance`` hint lets adaptive execution cluster rows by partition
+    value, coalesce small partitions and split a hot one, so files are few and
+    no single task receives a whole large partition.
+    """
+    return df.hint("rebalance", *partition_by) if partition_by else df
+
+
 def append_batch(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Append a batch, creating the table when missing."""
-    w = df.write.mode("append")
+    w = balanced(df, partition_by).write.mode("append")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
@@ -37,7 +48,7 @@ def append_batch(df: DataFrame, path: str, partition_by: list[str] | None = None
 
 def overwrite_partitioned(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Replace a table and its schema, optionally partitioned."""
-    w = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    w = balanced(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
@@ -107,7 +118,7 @@ def _rewrite_partitions(spark: SparkSession, rows: DataFrame, path: str, partiti
         target = spark.read.parquet(path)
         rest = target.where(~_partition_filter(partition_by, list(touched)))
         rows = rest.unionByName(rows.select(*target.columns))
-    rows.write.mode("overwrite").partitionBy(*partition_by).parquet(tmp)
+    balanced(rows, partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(tmp)
     staged = spark.read.parquet(tmp)
     mode = "static" if emptied else "dynamic"
     (staged.write.mode("overwrite").option("partitionOverwriteMode", mode)
