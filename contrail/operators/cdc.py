@@ -135,9 +135,11 @@ def net_changes(feed: DataFrame, from_lsn=None, to_lsn=None, key: str = "flight_
         cond = cond & (F.col("start_lsn") <= F.lit(to_lsn))
     order = F.struct("start_lsn", "seq_val")
     carried = ["operation", "start_lsn", "seq_val", *FLIGHT_IMAGE]
+    tiebreak = [F.col(t).alias("_o_" + t) for t in ("extracted_at",) if t in feed.columns]
+    last = F.max(F.struct(F.col("start_lsn").alias("_o_lsn"), F.col("seq_val").alias("_o_seq"),
+                          *tiebreak, *[F.col(c) for c in carried]))
     agg = (feed.where(cond).groupBy(key).agg(
-        F.min_by(F.col("operation"), order).alias("_first_op"),
-        F.max_by(F.struct(*carried), order).alias("_last")))
+        F.min_by(F.col("operation"), order).alias("_first_op"), last.alias("_last")))
     last_op = F.col("_last.operation")
     op = (F.when(last_op == 1, "DELETE")
           .when(F.col("_first_op") == 2, "INSERT")

@@ -181,3 +181,70 @@ def load_health_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
                                             for c in p.columns])).alias("_m")).select("_m.*")
         out = rows if out is None else out.unionByName(rows)
     return out
+
+
+# The run ledger as plain SQL over run_events (DuckDB dialect).
+RUN_LEDGER_SQL = """
+WITH firsts AS (
+  SELECT run_id, pipeline_name, system_name, source_file,
+    row_number() OVER (PARTITION BY run_id
+                       ORDER BY event_type <> 'START', event_at, event_id) AS rn
+  FROM run_events),
+ends AS (
+  SELECT run_id, event_at, status, rows_in, rows_out, rows_rejected, error_message,
+    row_number() OVER (PARTITION BY run_id ORDER BY event_at DESC, event_id DESC) AS rn
+  FROM run_events WHERE event_type = 'END'),
+starts AS (SELECT run_id, min(event_at) AS started FROM run_events WHERE event_type = 'START' GROUP BY 1)
+SELECT f.run_id AS RunId, f.pipeline_name AS PipelineName, f.system_name AS SystemName,
+  s.started AS StartedAt, e.event_at AS EndedAt, coalesce(e.status, 'RUNNING') AS Status,
+  e.rows_in AS RowsIn, e.rows_out AS RowsOut, e.rows_rejected AS RowsRejected,
+  e.error_message AS ErrorMessage, f.source_file AS SourceFile
+FROM firsts f LEFT JOIN ends e ON e.run_id = f.run_id AND e.rn = 1
+LEFT JOIN starts s ON s.run_id = f.run_id
+WHERE f.rn = 1
+"""
+
+# The file audit as plain SQL over landed_files and flight_rows (DuckDB dialect).
+SOURCE_FILE_AUDIT_SQL = """
+WITH files AS (
+  SELECT file_name, count(*) AS landings, min(landed_at) AS first_at, max(landed_at) AS last_at,
+    arg_max(landing_id, (landed_at, landing_id)) AS latest
+  FROM landed_files GROUP BY 1),
+stored AS (
+  SELECT l.file_name, count(r.landing_id) AS stored_rows,
+    count(DISTINCT (r.landing_id, r.line_no)) AS distinct_rows
+  FROM landed_files l LEFT JOIN flight_rows r ON r.landing_id = l.landing_id GROUP BY 1),
+lines AS (
+  SELECT DISTINCT ON (r.landing_id, r.line_no) r.landing_id, r.line_no,
+    coalesce(CASE WHEN regexp_full_match(trim(r.fl_date), '\\d{4}-\\d{2}-\\d{2}')
+                  THEN CAST(try_strptime(trim(r.fl_date), '%Y-%m-%d') AS DATE) END,
+             CASE WHEN regexp_matches(trim(r.fl_date), '^\\d{1,2}/\\d{1,2}/\\d{4} ')
+                  THEN CAST(try_strptime(trim(r.fl_date), '%m/%d/%Y %I:%M:%S %p') AS DATE) END) AS d
+  FROM flight_rows r),
+latest AS (
+  SELECT f.file_name, count(x.line_no) AS n,
+    count(*) FILTER (WHERE x.d IS NULL AND x.line_no IS NOT NULL) AS bad,
+    count(*) FILTER (WHERE x.d IS NOT NULL AND (year(x.d) <> CAST(substr(f.file_name, 8, 4) AS INT)
+                     OR month(x.d) <> CAST(substr(f.file_name, 13, 2) AS INT))) AS late
+  FROM files f LEFT JOIN lines x ON x.landing_id = f.latest GROUP BY 1)
+SELECT f.file_name AS FileName, CAST(f.landings AS BIGINT) AS Landings, f.first_at AS FirstLandedAt,
+  f.last_at AS LastLandedAt, CAST(l.n AS BIGINT) AS Lines,
+  CAST(s.stored_rows - s.distinct_rows AS BIGINT) AS VerbatimRepeats,
+  CAST(l.late AS BIGINT) AS LateLines, CAST(l.bad AS BIGINT) AS BadDates
+FROM files f JOIN stored s USING (file_name) JOIN latest l USING (file_name)
+"""
+
+
+def _lookup_sql() -> str:
+    from contrail.plans.staging import STAGING_ROWS_SQL
+
+    return STAGING_ROWS_SQL + """
+SELECT CarrierCode, CAST(count(*) AS BIGINT) AS FailingRows FROM staging
+WHERE CarrierCode IS NOT NULL
+  AND CarrierCode NOT IN (SELECT upper(trim(carrier_code)) FROM carrier_snapshots
+                          WHERE carrier_code IS NOT NULL)
+GROUP BY 1
+"""
+
+
+LOOKUP_EXPECTATION_SQL = _lookup_sql()

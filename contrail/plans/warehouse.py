@@ -239,3 +239,37 @@ def file_in_months(col: Column, lo: dt.date, hi: dt.date) -> Column:
     """Files whose name states a month in [lo, hi]."""
     m = file_month(col)
     return m.between(F.lit(lo), F.lit(hi))
+
+
+def _sql_clock(col: str) -> str:
+    return (f"CASE WHEN {col} BETWEEN 0 AND 2359 AND {col} % 100 < 60 "
+            f"THEN printf('%02d:%02d:00', {col} // 100, {col} % 100) END")
+
+
+def _warehouse_fact_sql() -> str:
+    """The warehouse fact as plain SQL over the source tables (DuckDB dialect),
+    built on the staging statement."""
+    from contrail.plans.staging import STAGING_ROWS_SQL
+
+    return STAGING_ROWS_SQL + f"""
+, known AS (SELECT DISTINCT upper(trim(carrier_code)) AS code FROM carrier_snapshots)
+SELECT
+  sha256(concat_ws('|', CAST(FlightID AS VARCHAR), strftime(FlightDate, '%Y%m%d'), CarrierCode,
+                   OriginCode, DestCode, CAST(DepTime AS VARCHAR))) AS FlightHK,
+  CAST(strftime(FlightDate, '%Y%m%d') AS INT) AS DateKey,
+  sha256(upper(trim(CarrierCode))) AS CarrierHK, sha256(upper(trim(OriginCode))) AS OriginHK,
+  sha256(upper(trim(DestCode))) AS DestHK,
+  {_sql_clock('DepTime')} AS DepTime, {_sql_clock('ArrTime')} AS ArrTime,
+  DepDelay AS DepDelayMin, ArrDelay AS ArrDelayMin, Cancelled = 1 AS Cancelled, CancellationCode,
+  Diverted = 1 AS Diverted, Distance AS DistanceMiles,
+  NOT (Cancelled = 1) AND coalesce(ArrDelay < 15, true) AS IsOnTime,
+  FlightID AS StagingFlightID, CAST(NULL AS TIMESTAMP) AS LoadedAt, 'SSIS' AS RecordSource,
+  CAST(NULL AS VARCHAR) AS RunId
+FROM staging
+WHERE FlightDate BETWEEN DATE '2020-01-01' AND DATE '2030-12-31'
+  AND OriginCode IS NOT NULL AND DestCode IS NOT NULL
+  AND CarrierCode IN (SELECT code FROM known)
+"""
+
+
+WAREHOUSE_LOAD_SQL = _warehouse_fact_sql()
