@@ -22,6 +22,12 @@ from pyspark.sql import functions as F
 from contrail.sources.tables import table_exists
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists (a table folder, possibly without data files)."""
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p))
+
+
 def read_parquet(spark: SparkSession, path: str) -> DataFrame | None:
     """The table at ``path``, or None when it does not exist yet."""
     return spark.read.parquet(path) if table_exists(spark, path) else None
@@ -119,7 +125,7 @@ def _rewrite_partitions(spark: SparkSession, rows: DataFrame, path: str, partiti
         rest = target.where(~_partition_filter(partition_by, list(touched)))
         rows = rest.unionByName(rows.select(*target.columns))
     balanced(rows, partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(tmp)
-    staged = spark.read.parquet(tmp)
+    staged = spark.read.schema(rows.schema).parquet(tmp)
     mode = "static" if emptied else "dynamic"
     (staged.write.mode("overwrite").option("partitionOverwriteMode", mode)
      .partitionBy(*partition_by).parquet(path))

@@ -36,7 +36,8 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         return False
     for status in fs.listStatus(hpath):
         name = status.getPath().getName()
-        if not name.startswith("_") and not name.startswith("."):
+        # Spark's own rule: '_' and '.' names are hidden, except partition folders.
+        if "=" in name or not (name.startswith("_") or name.startswith(".")):
             return True
     return False
 

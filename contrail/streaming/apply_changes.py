@@ -28,9 +28,28 @@ from contrail.sources import sinks
 IMAGE = [STAGING_NAMES[c] for c in FLIGHT_IMAGE]
 GOLD_COLUMNS = ["FlightID", "StartLSN", "SeqVal", *IMAGE]
 ORDER = ["StartLSN", "SeqVal", "_ExtractedAt", "_Operation"]
-STORED = ["FlightID", *ORDER, "_CommitAt", *IMAGE, "IsDeleted", "_Bucket"]
+STORED = ["FlightID", *ORDER, "_CommitAt", *IMAGE, "IsDeleted", "FlightBucket"]
 DEFAULT_BUCKETS = 16
 
+# Declared schema of the stored gold table (a table emptied by a purge has no
+# data files to infer it from).
+IMAGE_TYPES = {"Year": "int", "Month": "int", "FlightDate": "date", "CarrierCode": "string",
+               "OriginAirportID": "int", "OriginCode": "string", "OriginCity": "string",
+               "DestAirportID": "int", "DestCode": "string", "DestCity": "string", "DepTime": "int",
+               "DepDelay": "int", "ArrTime": "int", "ArrDelay": "int", "Cancelled": "int",
+               "CancellationCode": "string", "Diverted": "int", "Distance": "int"}
+GOLD_SCHEMA = ", ".join(
+    ["FlightID bigint", "StartLSN binary", "SeqVal binary", "_ExtractedAt timestamp", "_Operation int",
+     "_CommitAt timestamp"] + [f"{c} {IMAGE_TYPES[c]}" for c in IMAGE] + ["IsDeleted boolean",
+                                                                         "FlightBucket int"])
+
+
+def read_gold(spark: SparkSession, gold_path: str) -> DataFrame | None:
+    """The stored gold table, or None before its first write."""
+    if not sinks.path_exists(spark, gold_path):
+        return None
+    return spark.read.schema(GOLD_SCHEMA).parquet(gold_path)
+
 
 def _bucket(buckets: int):
     return F.pmod(F.xxhash64(F.col("FlightID")), F.lit(buckets)).cast("int")
@@ -43,7 +62,7 @@ def feed_to_gold_rows(feed: DataFrame, buckets: int) -> DataFrame:
         F.col("seq_val").alias("SeqVal"), F.col("extracted_at").alias("_ExtractedAt"),
         F.col("operation").alias("_Operation"), F.col("commit_at").alias("_CommitAt"),
         *[F.col(c).alias(STAGING_NAMES[c]) for c in FLIGHT_IMAGE])
-    return rows.withColumn("IsDeleted", F.col("_Operation") == 1).withColumn("_Bucket", _bucket(buckets))
+    return rows.withColumn("IsDeleted", F.col("_Operation") == 1).withColumn("FlightBucket", _bucket(buckets))
 
 
 def reduce_latest(rows: DataFrame) -> DataFrame:
@@ -58,31 +77,31 @@ def apply_change_batch(spark: SparkSession, feed_batch: DataFrame, gold_path: st
                        buckets: int = DEFAULT_BUCKETS) -> None:
     """Merge one batch of raw feed rows into the gold table at ``gold_path``."""
     incoming = feed_to_gold_rows(feed_batch, buckets)
-    gold = sinks.read_parquet(spark, gold_path)
+    gold = read_gold(spark, gold_path)
     if gold is None:
-        reduce_latest(incoming).write.mode("append").partitionBy("_Bucket").parquet(gold_path)
+        reduce_latest(incoming).write.mode("append").partitionBy("FlightBucket").parquet(gold_path)
         return
-    touched = sinks._touched_values(incoming, ["_Bucket"])
+    touched = sinks._touched_values(incoming, ["FlightBucket"])
     if not touched:
         return
-    existing = gold.where(sinks._partition_filter(["_Bucket"], touched)).select(*STORED)
+    existing = gold.where(sinks._partition_filter(["FlightBucket"], touched)).select(*STORED)
     merged = reduce_latest(existing.unionByName(incoming.select(*STORED)))
-    sinks._rewrite_partitions(spark, merged, gold_path, ["_Bucket"], touched)
+    sinks._rewrite_partitions(spark, merged, gold_path, ["FlightBucket"], touched)
 
 
 def gold_flights(spark: SparkSession, gold_path: str) -> DataFrame:
     """Visible gold rows: flights whose winning change is not a delete."""
-    return spark.read.parquet(gold_path).where(~F.col("IsDeleted")).select(*GOLD_COLUMNS)
+    return read_gold(spark, gold_path).where(~F.col("IsDeleted")).select(*GOLD_COLUMNS)
 
 
 def purge_deleted(spark: SparkSession, gold_path: str, older_than: dt.datetime) -> None:
     """Drop delete markers committed before ``older_than`` (retention passed)."""
-    gold = spark.read.parquet(gold_path)
+    gold = read_gold(spark, gold_path)
     old = F.col("IsDeleted") & F.coalesce(F.col("_CommitAt") < F.lit(older_than), F.lit(False))
-    touched = sinks._touched_values(gold.where(old), ["_Bucket"])
+    touched = sinks._touched_values(gold.where(old), ["FlightBucket"])
     if touched:
-        keep = gold.where(sinks._partition_filter(["_Bucket"], touched) & ~old).select(*STORED)
-        sinks._rewrite_partitions(spark, keep, gold_path, ["_Bucket"], touched)
+        keep = gold.where(sinks._partition_filter(["FlightBucket"], touched) & ~old).select(*STORED)
+        sinks._rewrite_partitions(spark, keep, gold_path, ["FlightBucket"], touched)
 
 
 def stream_apply_changes(spark: SparkSession, source_path: str, schema, gold_path: str,
