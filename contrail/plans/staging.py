@@ -19,7 +19,7 @@ from contrail.operators.audit import log_run
 from contrail.operators.clean import FLIGHT_COLUMNS, staging_parse
 from contrail.sources.landings import landing_lines, pick_landing
 from contrail.sources.sinks import read_parquet
-from contrail.sources.tables import new_output_dir, read_table
+from contrail.sources.tables import new_output_dir, observed, read_table
 
 STAGING_COLUMNS = ["FlightID", "SourceFile", "LineNo", *FLIGHT_COLUMNS, "LoadedAt"]
 
@@ -72,9 +72,8 @@ def stage_files(spark: SparkSession, flight_rows: DataFrame, landed_files: DataF
     rows = assign_row_ids(parsed.where(~F.col("_rejected")))
     rows = rows.withColumn("LoadedAt", F.lit(now).cast("timestamp")).select(*STAGING_COLUMNS)
     rows.write.mode("append").parquet(staging_path)
-    stats = obs.get
-    rows_in = int(stats.get("rows_in", 0) or 0)
-    rejected = int(stats.get("rows_rejected", 0) or 0)
+    stats = observed(obs, ["rows_in", "rows_rejected"])
+    rows_in, rejected = stats["rows_in"], stats["rows_rejected"]
     result = {"rows_in": rows_in, "rows_out": rows_in - rejected, "rows_rejected": rejected}
     if log:
         log_run(spark, f"{out_dir}/run_log", run_id, "raw_to_staging", "onprem", started, now_utc(),

@@ -26,7 +26,7 @@ from contrail.plans.reports import DEFAULT_HUBS
 from contrail.plans.staging import now_utc, stage_files, staging_table
 from contrail.sources.landings import file_month
 from contrail.sources.sinks import insert_if_absent, read_parquet
-from contrail.sources.tables import new_output_dir, read_table
+from contrail.sources.tables import new_output_dir, observed, read_table
 
 AIRPORT_COLUMNS = ["AirportHK", "AirportCode", "AirportName", "CityName", "State", "Country",
                    "Latitude", "Longitude", "TimeZone", "IsHub", "LoadedAt", "UpdatedAt"]
@@ -101,7 +101,7 @@ def run_warehouse_load(spark: SparkSession, flight_rows: DataFrame, landed_files
     fact = fact.withColumn("FactMonth", (F.col("DateKey") / 100).cast("int"))
     obs = Observation("fact")
     insert_if_absent(spark, fact, f"{out_dir}/fact_flight", ["FlightHK"], ["FactMonth"], obs)
-    inserted = int(obs.get.get("rows", 0) or 0)
+    inserted = observed(obs, ["rows"])["rows"]
     status, error = "SUCCEEDED", None
     if check:
         checks = star_checks(spark, out_dir)

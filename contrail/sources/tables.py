@@ -87,3 +87,17 @@ def materialize(df: DataFrame) -> DataFrame:
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(shared_dir(spark) + "/checkpoints")
     return df.checkpoint(eager=True)
+
+
+def observed(observation, names: list[str]) -> dict[str, int]:
+    """Counts collected by ``DataFrame.observe`` during a write.
+
+    When a write had no rows, adaptive execution can prune the empty branch
+    together with its observer, and no metrics are produced; every count is
+    then 0.
+    """
+    try:
+        metrics = observation.get
+    except Exception:
+        metrics = {}
+    return {n: int(metrics.get(n) or 0) for n in names}
