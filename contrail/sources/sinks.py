@@ -64,14 +64,35 @@ def _touched_values(df: DataFrame, cols: list[str]) -> list[tuple]:
     return [tuple(r) for r in df.select(*cols).distinct().collect()]
 
 
+def _balanced_or(conds: list):
+    """OR of many conditions as a balanced tree, so the expression stays shallow."""
+    if not conds:
+        return F.lit(False)
+    while len(conds) > 1:
+        conds = [conds[i] | conds[i + 1] if i + 1 < len(conds) else conds[i]
+                 for i in range(0, len(conds), 2)]
+    return conds[0]
+
+
 def _partition_filter(cols: list[str], values: list[tuple]):
-    cond = F.lit(False)
+    """Rows whose partition columns equal one of ``values`` (NULL matching NULL).
+
+    One column becomes an ``IN`` list that the scan prunes partitions with;
+    several columns become a balanced OR of conjunctions.
+    """
+    if len(cols) == 1:
+        plain = [v[0] for v in values if v[0] is not None]
+        cond = F.col(cols[0]).isin(*plain) if plain else F.lit(False)
+        if any(v[0] is None for v in values):
+            cond = cond | F.col(cols[0]).isNull()
+        return F.coalesce(cond, F.lit(False))
+    conds = []
     for v in values:
         one = F.lit(True)
         for c, x in zip(cols, v):
             one = one & (F.col(c).isNull() if x is None else (F.col(c) == F.lit(x)))
-        cond = cond | one
-    return cond
+        conds.append(one)
+    return _balanced_or(conds)
 
 
 def insert_if_absent(spark: SparkSession, source: DataFrame, path: str, keys: list[str],
@@ -112,13 +133,14 @@ def _rewrite_partitions(spark: SparkSession, rows: DataFrame, path: str, partiti
     """Replace the partitions present in ``rows`` with ``rows``.
 
     ``rows`` usually reads the target itself, so it is first written to a
-    scratch folder beside the target and the overwrite reads that copy.  When
+    scratch folder next to (not inside) the target and the overwrite reads that
+    copy; the scratch folder is removed afterwards.  When
     some touched partition ends up with no rows (``emptied``), dynamic overwrite
     would leave its old files in place, so the whole table is rewritten from the
     target's untouched partitions plus ``rows`` instead.  ``touched`` lists every
     partition the change covers, emptied ones included.
     """
-    tmp = f"{path.rstrip('/')}/_rewrite_{uuid.uuid4().hex[:12]}"
+    tmp = f"{path.rstrip('/')}__rewrite_{uuid.uuid4().hex[:12]}"
     emptied = bool(touched) and bool(set(touched) - set(_touched_values(rows, partition_by)))
     if emptied:
         target = spark.read.parquet(path)
