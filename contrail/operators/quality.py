@@ -148,6 +148,27 @@ def lookup_expectation(df: DataFrame, col: str, known: DataFrame, known_col: str
     return per_code.join(codes, col, "left_anti")
 
 
+def _fact_month(date_key: str = "DateKey"):
+    return [(F.col(date_key) / 10000).cast("int").alias("_y"),
+            ((F.col(date_key) / 100).cast("int") % 100).alias("_m")]
+
+
+def _reconcile(staged_monthly: DataFrame, fact_monthly: DataFrame, extra: list[str] = ()) -> DataFrame:
+    """Full outer join of the two monthly counts; NULL staging months never match."""
+    s, f = staged_monthly, fact_monthly
+    j = s.join(f, (s["Year"] == f["_y"]) & (s["Month"] == f["_m"]), "full_outer")
+    staged = F.coalesce("StagingRows", F.lit(0)).cast("bigint")
+    curated = F.coalesce("CuratedRows", F.lit(0)).cast("bigint")
+    from_staging = F.col("StagingRows").isNotNull()
+    out = j.select(
+        F.when(from_staging, F.col("Year")).otherwise(F.col("_y")).cast("int").alias("Year"),
+        F.when(from_staging, F.col("Month")).otherwise(F.col("_m")).cast("int").alias("Month"),
+        staged.alias("StagingRows"), curated.alias("CuratedRows"),
+        *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in extra])
+    return out.withColumn("Variance", F.col("StagingRows") - F.col("CuratedRows")).withColumn(
+        "Status", F.when(F.col("Variance") == 0, "OK").otherwise("DRIFT"))
+
+
 def reconcile_counts(staging: DataFrame, fact: DataFrame, date_key: str = "DateKey") -> DataFrame:
     """Monthly row counts of staging (its own Year, Month) against the fact
     (calendar month of its date key): variance and ``OK`` / ``DRIFT``.
@@ -156,18 +177,8 @@ def reconcile_counts(staging: DataFrame, fact: DataFrame, date_key: str = "DateK
     month never match and so show as drift.
     """
     s = staging.groupBy("Year", "Month").agg(F.count(F.lit(1)).alias("StagingRows"))
-    f = (fact.groupBy((F.col(date_key) / 10000).cast("int").alias("_y"),
-                      ((F.col(date_key) / 100).cast("int") % 100).alias("_m"))
-         .agg(F.count(F.lit(1)).alias("CuratedRows")))
-    j = s.join(f, (s["Year"] == f["_y"]) & (s["Month"] == f["_m"]), "full_outer")
-    staged = F.coalesce("StagingRows", F.lit(0)).cast("bigint")
-    curated = F.coalesce("CuratedRows", F.lit(0)).cast("bigint")
-    out = j.select(
-        F.when(F.col("StagingRows").isNotNull(), F.col("Year")).otherwise(F.col("_y")).cast("int").alias("Year"),
-        F.when(F.col("StagingRows").isNotNull(), F.col("Month")).otherwise(F.col("_m")).cast("int").alias("Month"),
-        staged.alias("StagingRows"), curated.alias("CuratedRows"))
-    return out.withColumn("Variance", F.col("StagingRows") - F.col("CuratedRows")).withColumn(
-        "Status", F.when(F.col("Variance") == 0, "OK").otherwise("DRIFT"))
+    f = fact.groupBy(*_fact_month(date_key)).agg(F.count(F.lit(1)).alias("CuratedRows"))
+    return _reconcile(s, f).select("Year", "Month", "StagingRows", "CuratedRows", "Variance", "Status")
 
 
 def diagnose_drift(recon: DataFrame) -> DataFrame:
@@ -227,19 +238,45 @@ CHECK_SCHEMA = "CheckName string, Violations bigint, Passed boolean"
 
 def star_invariants(spark: SparkSession, staging: DataFrame, fact: DataFrame, dim_date: DataFrame,
                     dim_carrier: DataFrame, dim_airport: DataFrame) -> DataFrame:
-    """The five invariant checks of the star as one row each."""
-    recon = reconcile_counts(staging, fact)
+    """The five invariant checks of the star as one row each.
+
+    The fact is read once: each of its four keys is looked up in its
+    dimension's key set (a left join on distinct keys), and one monthly
+    aggregate counts rows, rows with any unresolved key, distinct date keys
+    missing from the calendar and cancelled rows with an arrival.  That
+    aggregate is reconciled with staging's monthly counts and summed in the same
+    job.  Only the dimension uniqueness checks read the (small) dimensions
+    separately.
+    """
+    from contrail.operators.joins import broadcast_if_small
+
     current = dim_carrier.where(F.col("IsCurrent"))
-    checks = [
-        ("row_count", recon.where(F.col("Status") == "DRIFT").count()),
-        ("orphan_keys", check_orphans(fact, [("DateKey", dim_date, "DateKey"),
-                                             ("CarrierHK", current, "CarrierHK"),
-                                             ("OriginHK", dim_airport, "AirportHK"),
-                                             ("DestHK", dim_airport, "AirportHK")])),
-        ("hash_uniqueness", check_unique(current, ["CarrierHK"]) + check_unique(dim_airport, ["AirportHK"])),
-        ("date_coverage", check_date_coverage(fact, dim_date)),
-        ("cancelled_arrival", check_implication(fact, F.col("Cancelled"), F.col("ArrTime").isNull())),
-    ]
+    rel = [("DateKey", dim_date, "DateKey"), ("CarrierHK", current, "CarrierHK"),
+           ("OriginHK", dim_airport, "AirportHK"), ("DestHK", dim_airport, "AirportHK")]
+    df = fact.select("DateKey", "CarrierHK", "OriginHK", "DestHK", "Cancelled", "ArrTime")
+    flags = []
+    for i, (fc, dim, dc) in enumerate(rel):
+        keys = broadcast_if_small(dim.select(F.col(dc).alias(f"_k{i}")).distinct()
+                                  .withColumn(f"_hit{i}", F.lit(True)))
+        df = df.join(keys, df[fc] == keys[f"_k{i}"], "left").drop(f"_k{i}")
+        flags.append(F.col(f"_hit{i}").isNull())
+    any_missing = flags[0] | flags[1] | flags[2] | flags[3]
+    monthly = df.groupBy(*_fact_month()).agg(
+        F.count(F.lit(1)).alias("CuratedRows"),
+        F.count_if(any_missing).alias("_orphans"),
+        F.count_distinct(F.when(flags[0], F.col("DateKey"))).alias("_uncovered"),
+        F.count_if(F.coalesce(F.col("Cancelled") & F.col("ArrTime").isNotNull(), F.lit(False)))
+        .alias("_cancelled_arrival"))
+    staged = staging.groupBy("Year", "Month").agg(F.count(F.lit(1)).alias("StagingRows"))
+    recon = _reconcile(staged, monthly, ["_orphans", "_uncovered", "_cancelled_arrival"])
+    totals = recon.agg(F.count_if(F.col("Status") == "DRIFT").alias("row_count"),
+                       F.sum("_orphans").alias("orphan_keys"),
+                       F.sum("_uncovered").alias("date_coverage"),
+                       F.sum("_cancelled_arrival").alias("cancelled_arrival")).first()
+    unique = check_unique(current, ["CarrierHK"]) + check_unique(dim_airport, ["AirportHK"])
+    checks = [("row_count", totals.row_count), ("orphan_keys", totals.orphan_keys or 0),
+              ("hash_uniqueness", unique), ("date_coverage", totals.date_coverage or 0),
+              ("cancelled_arrival", totals.cancelled_arrival or 0)]
     return spark.createDataFrame([(n, int(v), int(v) == 0) for n, v in checks], CHECK_SCHEMA)
 
 
