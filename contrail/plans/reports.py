@@ -639,3 +639,65 @@ def evaluate_measures_any_slice(spark: SparkSession, tables_dir: str,
     for name, values in filters.items():
         parts = parts.where(F.col(name).isin(*values))
     return M.combine(parts, by, measures)
+
+
+# ---------------------------------------------------------------------------
+# Carrier history
+
+def carrier_flights_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly flights and on-time share per carrier under the name and type it
+    had on each flight date.
+
+    The type 2 carrier history is built from the monthly snapshots.  Flights are
+    first counted per carrier and day; each day is then matched to the carrier
+    version valid on it (``ValidFrom <= day < ValidTo``) by an equi-join on the
+    code with the range as a join condition, so only the small daily aggregate
+    meets the history.  Days before a carrier's first snapshot get NULL names.
+    """
+    from contrail.operators.dimensions import scd2_history
+
+    f = feed_flights(spark, tables_dir, ["flight_date", "carrier_code", "cancelled", "arr_delay"])
+    ms = ["Flights", "OnTimePct"]
+    daily = M.partial_aggregate(f, ["CarrierCode", F.col("FlightDate").alias("Day")], ms)
+    hist = scd2_history(read_table(spark, tables_dir, "carrier_snapshots")).select(
+        F.col("CarrierCode").alias("_code"), F.to_date("ValidFrom").alias("_from"),
+        F.to_date("ValidTo").alias("_to"), "CarrierName", "CarrierType")
+    cond = ((daily["CarrierCode"] == hist["_code"]) & (daily["Day"] >= hist["_from"])
+            & (hist["_to"].isNull() | (daily["Day"] < hist["_to"])))
+    joined = daily.join(hist, cond, "left").withColumn("Month", F.trunc("Day", "month"))
+    return M.combine(joined, ["Month", "CarrierCode", "CarrierName", "CarrierType"], ms)
+
+
+_CARRIER_VERSIONS_SQL = """
+WITH snaps AS (SELECT DISTINCT * FROM carrier_snapshots),
+r AS (
+  SELECT upper(trim(carrier_code)) AS code, snapshot_date AS d, extracted_at AS t, carrier_name,
+    carrier_type, country,
+    sha256(concat_ws('|', upper(trim(carrier_code)), carrier_name, carrier_type, country)) AS h
+  FROM snaps),
+per_day AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY code, d ORDER BY t DESC, h DESC) AS rn FROM r)
+  WHERE rn = 1),
+changes AS (
+  SELECT * FROM (SELECT *, lag(h) OVER (PARTITION BY code ORDER BY d) AS prev FROM per_day)
+  WHERE prev IS NULL OR prev <> h),
+versions AS (
+  SELECT *, lead(d) OVER (PARTITION BY code ORDER BY d) AS nxt FROM changes)
+"""
+
+CARRIER_FLIGHTS_AS_OF_SQL = _FLIGHTS_SQL.rstrip() + ", " + _CARRIER_VERSIONS_SQL.strip()[5:] + f"""
+SELECT CAST(date_trunc('month', f.flight_date) AS DATE) AS Month, f.carrier_code AS CarrierCode,
+  v.carrier_name AS CarrierName, v.carrier_type AS CarrierType, CAST(count(*) AS BIGINT) AS Flights,
+  count(*) FILTER (WHERE {_ON_TIME_SQL}) / count(*) AS OnTimePct
+FROM flights f LEFT JOIN versions v
+  ON f.carrier_code = v.code AND f.flight_date >= v.d AND (v.nxt IS NULL OR f.flight_date < v.nxt)
+GROUP BY 1, 2, 3, 4
+"""
+
+# The type 2 carrier dimension as plain SQL over carrier_snapshots (DuckDB dialect).
+CARRIER_SCD2_LOAD_SQL = _CARRIER_VERSIONS_SQL + """
+SELECT sha256(code) AS CarrierHK, code AS CarrierCode, carrier_name AS CarrierName,
+  carrier_type AS CarrierType, country AS Country, CAST(d AS TIMESTAMP) AS ValidFrom,
+  CAST(nxt AS TIMESTAMP) AS ValidTo, nxt IS NULL AS IsCurrent, h AS RecordHash
+FROM versions
+"""

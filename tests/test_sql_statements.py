@@ -38,3 +38,11 @@ ODD = [c for c in CASES if c[0] not in ("net_changes", "changes_between")]
 @pytest.mark.parametrize("name,job,sql,ignore", ODD, ids=[c[0] for c in ODD])
 def test_matches_sql_on_odd_rows(spark, odd, tmp_dir, name, job, sql, ignore):
     assert_same(job(spark, odd, tmp_dir), odd, sql, ignore)
+
+
+def test_carrier_history_matches_sql(spark, sf001, odd, tmp_dir):
+    from contrail.plans import reports
+
+    for d in (sf001, odd):
+        assert_same(cdc.carrier_scd2_load(spark, d, f"{tmp_dir}/{len(d)}"), d, reports.CARRIER_SCD2_LOAD_SQL)
+        assert_same(reports.carrier_flights_as_of(spark, d), d, reports.CARRIER_FLIGHTS_AS_OF_SQL)
