@@ -134,7 +134,10 @@ def evaluate_measures(flights: DataFrame, measures: list[str], by: list[str] | N
     """
     by = list(by or [])
     df = flights if filters is None else flights.where(filters)
-    return combine(partial_aggregate(df, by, measures), by, measures)
+    if not by:
+        return combine(partial_aggregate(df, [], measures), [], measures)
+    # Grouped by the final keys already: derive the measures without a second pass.
+    return finish(partial_aggregate(df, by, measures), measures)
 
 
 def month_start(c: str = "FlightDate") -> Column:

@@ -184,7 +184,7 @@ def reconcile_counts(staging: DataFrame, fact: DataFrame, date_key: str = "DateK
 def diagnose_drift(recon: DataFrame) -> DataFrame:
     """Label drifting months: duplicate insert, truncation or partial load.
 
-    Truncation needs a verdict over the whole reconciliation (every month
+    Truncation is decided over the whole reconciliation (every month
     drifting by the same positive amount); those three figures are read from one
     aggregate of the small reconciliation result and used as constants.
     """

@@ -67,7 +67,7 @@ def load_dimensions(spark: SparkSession, staging: DataFrame, airport_lookup: Dat
 def loadable_rows(staging: DataFrame, carrier_snapshots: DataFrame) -> DataFrame:
     """Staging rows the fact accepts: a date in the calendar, a carrier known to
     any snapshot, and both airport codes.  The known codes are a distinct list
-    of a fixed-size reference table, joined by a semi-join."""
+    of a fixed-size lookup table, joined by a semi-join."""
     known = (carrier_snapshots.select(normalized_code("carrier_code").alias("CarrierCode"))
              .where(F.col("CarrierCode").isNotNull()).distinct())
     ok = (F.col("FlightDate").between(F.lit(CALENDAR_START), F.lit(CALENDAR_END))

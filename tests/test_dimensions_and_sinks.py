@@ -10,7 +10,7 @@ from contrail.functions.hashing import code_key, composite_key
 from contrail.operators.dimensions import conform_role_dimension, scd2_apply, seed_carriers
 from contrail.sources import sinks
 
-# Reference digests of the carrier code AA: SHA-256 of UTF-8 and of UTF-16LE text.
+# Known digests of the carrier code AA: SHA-256 of UTF-8 and of UTF-16LE text.
 AA_UTF8 = "58bb119c35513a451d24dc20ef0e9031ec85b35bfc919d263e7e5d9868909cb5"
 AA_UTF16LE = "f34907bdee7c67576c789740b145ed1a1a001219e15f6f90d5f5f933f16e7b9e"
 
