@@ -23,6 +23,7 @@ from contrail.operators.dimensions import (CALENDAR_END, CALENDAR_START, conform
 from contrail.operators.facts import WAREHOUSE_FACT_COLUMNS, build_warehouse_fact
 from contrail.operators.joins import flatten_star as flatten
 from contrail.plans.reports import DEFAULT_HUBS
+from contrail.plans.staging import STAGING_ROWS_SQL as STAGING_ROWS_SQL_TEXT
 from contrail.plans.staging import now_utc, stage_files, staging_table
 from contrail.sources.landings import file_month
 from contrail.sources.sinks import insert_if_absent, read_parquet
@@ -273,3 +274,90 @@ WHERE FlightDate BETWEEN DATE '2020-01-01' AND DATE '2030-12-31'
 
 
 WAREHOUSE_LOAD_SQL = _warehouse_fact_sql()
+
+
+def _reconcile_sql() -> str:
+    fact = WAREHOUSE_LOAD_SQL
+    return f"""
+WITH f AS ({fact}),
+s AS ({STAGING_ROWS_SQL_TEXT} SELECT * FROM staging),
+sm AS (SELECT Year, Month, count(*) AS n FROM s GROUP BY 1, 2),
+fm AS (SELECT CAST(DateKey // 10000 AS INT) AS y, CAST(DateKey // 100 % 100 AS INT) AS m, count(*) AS n
+       FROM f GROUP BY 1, 2),
+j AS (
+  SELECT CASE WHEN sm.n IS NOT NULL THEN sm.Year ELSE fm.y END AS Year,
+         CASE WHEN sm.n IS NOT NULL THEN sm.Month ELSE fm.m END AS Month,
+         CAST(coalesce(sm.n, 0) AS BIGINT) AS StagingRows, CAST(coalesce(fm.n, 0) AS BIGINT) AS CuratedRows
+  FROM sm FULL OUTER JOIN fm ON sm.Year = fm.y AND sm.Month = fm.m)
+SELECT *, StagingRows - CuratedRows AS Variance,
+  CASE WHEN StagingRows = CuratedRows THEN 'OK' ELSE 'DRIFT' END AS Status FROM j
+"""
+
+# Monthly staging against fact counts as plain SQL (DuckDB dialect).
+RECONCILE_COUNTS_SQL = _reconcile_sql()
+
+# Drifting months with their likely cause as plain SQL (DuckDB dialect).
+DIAGNOSE_DRIFT_SQL = f"""
+WITH r AS ({RECONCILE_COUNTS_SQL}),
+t AS (SELECT count(*) = count(*) FILTER (WHERE Status = 'DRIFT' AND StagingRows > CuratedRows)
+             AND min(Variance) = max(Variance) AND count(*) > 0 AS trunc FROM r)
+SELECT Year, Month, Variance,
+  CASE WHEN CuratedRows > StagingRows THEN 'DUPLICATE_INSERT' WHEN t.trunc THEN 'TRUNCATION'
+       ELSE 'PARTIAL_LOAD' END AS Cause
+FROM r, t WHERE Status = 'DRIFT'
+"""
+
+# Seeded carrier dimension as plain SQL over carrier_snapshots (DuckDB dialect).
+CARRIER_DIMENSION_SEED_SQL = """
+WITH latest AS (SELECT * FROM carrier_snapshots
+                WHERE snapshot_date = (SELECT max(snapshot_date) FROM carrier_snapshots)),
+r AS (SELECT *, upper(trim(carrier_code)) AS code,
+        row_number() OVER (PARTITION BY upper(trim(carrier_code))
+                           ORDER BY extracted_at DESC, carrier_name DESC, carrier_type DESC,
+                                    country DESC) AS rn FROM latest)
+SELECT sha256(code) AS CarrierHK, code AS CarrierCode, carrier_name AS CarrierName,
+  carrier_type AS CarrierType, country AS Country, TIMESTAMP '2020-01-01 00:00:00' AS ValidFrom,
+  CAST(NULL AS TIMESTAMP) AS ValidTo, true AS IsCurrent,
+  sha256(concat_ws('|', code, carrier_name, carrier_type, country)) AS RecordHash,
+  CAST(NULL AS TIMESTAMP) AS LoadedAt
+FROM r WHERE rn = 1
+"""
+
+
+def _monthly_sql() -> str:
+    fact = WAREHOUSE_LOAD_SQL.replace(
+        "FROM staging\nWHERE", "FROM staging\nWHERE substr(SourceFile, 8, 7) = (SELECT max(substr(file_name, 8, 7)) "
+        "FROM landed_files WHERE regexp_matches(file_name, '^ontime_\\d{4}_\\d{2}_')) AND")
+    return fact
+
+
+# Fact rows of the latest month's files as plain SQL (DuckDB dialect).
+MONTHLY_FILE_LOAD_SQL = _monthly_sql()
+
+
+def _airport_sql() -> str:
+    hubs = ", ".join(f"'{h}'" for h in DEFAULT_HUBS)
+    return STAGING_ROWS_SQL_TEXT + f"""
+, roles AS (
+  SELECT upper(trim(OriginCode)) AS code, OriginCity AS city, 0 AS role FROM staging
+  UNION ALL SELECT upper(trim(DestCode)), DestCity, 1 FROM staging),
+pick AS (
+  SELECT code, city FROM (
+    SELECT *, row_number() OVER (PARTITION BY code ORDER BY city IS NULL, role, city) AS rn
+    FROM roles WHERE code IS NOT NULL) WHERE rn = 1),
+lookup AS (
+  SELECT * FROM (
+    SELECT *, upper(trim(airport_code)) AS c,
+      row_number() OVER (PARTITION BY upper(trim(airport_code))
+                         ORDER BY updated_at DESC, airport_name ASC NULLS LAST) AS rn
+    FROM airport_lookup) WHERE rn = 1)
+SELECT sha256(p.code) AS AirportHK, p.code AS AirportCode, l.airport_name AS AirportName,
+  p.city AS CityName, l.state AS State, l.country AS Country, l.latitude AS Latitude,
+  l.longitude AS Longitude, l.time_zone AS TimeZone, p.code IN ({hubs}) AS IsHub,
+  CAST(NULL AS TIMESTAMP) AS LoadedAt, CAST(NULL AS TIMESTAMP) AS UpdatedAt
+FROM pick p LEFT JOIN lookup l ON l.c = p.code
+"""
+
+
+# Airport dimension of the warehouse as plain SQL (DuckDB dialect).
+WAREHOUSE_DIMENSION_LOAD_SQL = _airport_sql()

@@ -46,3 +46,34 @@ def test_carrier_history_matches_sql(spark, sf001, odd, tmp_dir):
     for d in (sf001, odd):
         assert_same(cdc.carrier_scd2_load(spark, d, f"{tmp_dir}/{len(d)}"), d, reports.CARRIER_SCD2_LOAD_SQL)
         assert_same(reports.carrier_flights_as_of(spark, d), d, reports.CARRIER_FLIGHTS_AS_OF_SQL)
+
+
+MORE = [
+    ("silver_quarantine", lambda s, d, o: medallion.silver_quarantine(s, d, o, NOW),
+     medallion.SILVER_QUARANTINE_SQL, ("_loaded_at",)),
+    ("reload_source_file", lambda s, d, o: medallion.reload_source_file(s, d, None, o, NOW),
+     medallion.RELOAD_SOURCE_FILE_SQL, ("_loaded_at",)),
+    ("stream_ingest_files", lambda s, d, o: cdc.stream_ingest_files(s, d, o, NOW),
+     medallion.BRONZE_INGEST_SQL, ("_loaded_at",)),
+    ("reconcile_counts", lambda s, d, o: quality.reconcile_counts(s, d), warehouse.RECONCILE_COUNTS_SQL, ()),
+    ("diagnose_drift", lambda s, d, o: quality.diagnose_drift(s, d), warehouse.DIAGNOSE_DRIFT_SQL, ()),
+    ("carrier_dimension_seed", lambda s, d, o: warehouse.carrier_dimension_seed(s, d, o, NOW),
+     warehouse.CARRIER_DIMENSION_SEED_SQL, ("LoadedAt",)),
+    ("monthly_file_load", lambda s, d, o: warehouse.monthly_file_load(s, d, None, o, NOW, "m"),
+     warehouse.MONTHLY_FILE_LOAD_SQL, ("LoadedAt", "RunId")),
+    ("warehouse_dimension_load", lambda s, d, o: warehouse.warehouse_dimension_load(s, d, o, NOW),
+     warehouse.WAREHOUSE_DIMENSION_LOAD_SQL, ("LoadedAt", "UpdatedAt")),
+    ("cdc_incremental_pull", lambda s, d, o: cdc.cdc_incremental_pull(s, d, now=NOW, out_dir=o),
+     cdc.CDC_INCREMENTAL_PULL_SQL, ()),
+    ("stream_apply_changes", lambda s, d, o: cdc.stream_apply_changes(s, d, o), cdc.STREAM_APPLY_CHANGES_SQL, ()),
+]
+
+
+@pytest.mark.parametrize("name,job,sql,ignore", MORE, ids=[c[0] for c in MORE])
+def test_more_match_sql(spark, sf001, tmp_dir, name, job, sql, ignore):
+    assert_same(job(spark, sf001, tmp_dir), sf001, sql, ignore)
+
+
+@pytest.mark.parametrize("name,job,sql,ignore", MORE, ids=[c[0] for c in MORE])
+def test_more_match_sql_on_odd_rows(spark, odd, tmp_dir, name, job, sql, ignore):
+    assert_same(job(spark, odd, tmp_dir), odd, sql, ignore)
