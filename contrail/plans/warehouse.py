@@ -361,3 +361,13 @@ FROM pick p LEFT JOIN lookup l ON l.c = p.code
 
 # Airport dimension of the warehouse as plain SQL (DuckDB dialect).
 WAREHOUSE_DIMENSION_LOAD_SQL = _airport_sql()
+
+
+def _compare_measures_sql() -> str:
+    from contrail.plans.medallion import _compare_sql
+
+    return _compare_sql()
+
+
+# Warehouse against lakehouse monthly counts as plain SQL (DuckDB dialect).
+COMPARE_MEASURES_SQL = _compare_measures_sql()

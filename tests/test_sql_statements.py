@@ -77,3 +77,21 @@ def test_more_match_sql(spark, sf001, tmp_dir, name, job, sql, ignore):
 @pytest.mark.parametrize("name,job,sql,ignore", MORE, ids=[c[0] for c in MORE])
 def test_more_match_sql_on_odd_rows(spark, odd, tmp_dir, name, job, sql, ignore):
     assert_same(job(spark, odd, tmp_dir), odd, sql, ignore)
+
+
+SILVER = [
+    ("silver_clean", lambda s, d, o: medallion.silver_clean(s, d, o, NOW), medallion.SILVER_CLEAN_SQL,
+     ("_loaded_at",)),
+    ("gold_dimensions_build", lambda s, d, o: medallion.gold_dimensions_build(s, d, o, NOW),
+     medallion.GOLD_DIMENSIONS_BUILD_SQL, ()),
+    ("medallion_load", lambda s, d, o: medallion.medallion_load(s, d, o, NOW), medallion.MEDALLION_LOAD_SQL,
+     ("LoadedAt",)),
+    ("compare_measures", lambda s, d, o: medallion.compare_measures(s, d), warehouse.COMPARE_MEASURES_SQL, ()),
+    ("layer_counts", lambda s, d, o: medallion.layer_counts(s, d), medallion.LAYER_COUNTS_SQL, ()),
+]
+
+
+@pytest.mark.parametrize("name,job,sql,ignore", SILVER, ids=[c[0] for c in SILVER])
+def test_silver_based_match_sql(spark, sf001, odd, tmp_dir, name, job, sql, ignore):
+    for i, d in enumerate((sf001, odd)):
+        assert_same(job(spark, d, f"{tmp_dir}/{i}"), d, sql, ignore)
