@@ -248,3 +248,58 @@ GROUP BY 1
 
 
 LOOKUP_EXPECTATION_SQL = _lookup_sql()
+
+
+# The five latest runs as plain SQL (DuckDB dialect).
+RECENT_RUNS_SQL = f"""
+WITH l AS ({RUN_LEDGER_SQL})
+SELECT CAST(row_number() OVER (ORDER BY StartedAt DESC NULLS LAST, RunId) AS INT) AS Rank, RunId,
+  PipelineName, StartedAt, EndedAt, Status
+FROM l ORDER BY StartedAt DESC NULLS LAST, RunId LIMIT 5
+"""
+
+
+def _streak_sql() -> str:
+    from contrail.plans.staging import STAGING_ROWS_SQL
+    from contrail.plans.warehouse import WAREHOUSE_LOAD_SQL
+
+    return f"""
+WITH s AS ({STAGING_ROWS_SQL} SELECT FlightDate AS d, count(*) AS n FROM staging
+           WHERE FlightDate IS NOT NULL GROUP BY 1),
+f AS (SELECT CAST(strptime(CAST(DateKey AS VARCHAR), '%Y%m%d') AS DATE) AS d, count(*) AS n
+      FROM ({WAREHOUSE_LOAD_SQL}) GROUP BY 1),
+days AS (SELECT CAST(range AS DATE) AS d FROM range((SELECT min(d) FROM s), (SELECT max(d) FROM s) + INTERVAL 1 DAY,
+                                                     INTERVAL 1 DAY)),
+clean AS (SELECT days.d FROM days LEFT JOIN s ON s.d = days.d LEFT JOIN f ON f.d = days.d
+          WHERE coalesce(s.n, 0) = coalesce(f.n, 0)),
+g AS (SELECT d, d - CAST(row_number() OVER (ORDER BY d) AS INT) AS grp FROM clean)
+SELECT min(d) AS StreakStart, max(d) AS StreakEnd, CAST(count(*) AS INT) AS Days, count(*) >= 30 AS MeetsTarget
+FROM g GROUP BY grp
+"""
+
+
+# Runs of clean days as plain SQL (DuckDB dialect).
+CLEAN_DAY_STREAK_SQL = _streak_sql()
+
+
+def _trace_sql() -> str:
+    from contrail.plans.staging import STAGING_ROWS_SQL
+    from contrail.plans.warehouse import WAREHOUSE_LOAD_SQL
+
+    return f"""
+WITH fact AS ({WAREHOUSE_LOAD_SQL}),
+st AS ({STAGING_ROWS_SQL} SELECT FlightID, SourceFile FROM staging),
+land AS (SELECT file_name, arg_min(landing_id, (landed_at, landing_id)) AS landing_id,
+           min(landed_at) AS landed_at FROM landed_files GROUP BY 1),
+runs AS (SELECT run_id, source_file, min(event_at) AS started FROM run_events
+         WHERE pipeline_name = 'raw_to_staging' AND event_type = 'START' GROUP BY 1, 2),
+pick AS (SELECT l.file_name, l.landing_id, arg_min(r.run_id, (r.started, r.run_id)) AS run_id
+         FROM land l LEFT JOIN runs r ON r.source_file = l.file_name AND r.started >= l.landed_at
+         GROUP BY 1, 2)
+SELECT f.FlightHK, f.StagingFlightID, st.SourceFile, p.landing_id AS LandingId, p.run_id AS RunId
+FROM fact f LEFT JOIN st ON st.FlightID = f.StagingFlightID LEFT JOIN pick p ON p.file_name = st.SourceFile
+"""
+
+
+# Fact rows traced to file, landing and run as plain SQL (DuckDB dialect).
+TRACE_LINEAGE_SQL = _trace_sql()

@@ -701,3 +701,30 @@ SELECT sha256(code) AS CarrierHK, code AS CarrierCode, carrier_name AS CarrierNa
   CAST(nxt AS TIMESTAMP) AS ValidTo, nxt IS NULL AS IsCurrent, h AS RecordHash
 FROM versions
 """
+
+
+# The default slice (all measures by year and carrier name for major and
+# low-cost carriers) as plain SQL (DuckDB dialect).
+EVALUATE_MEASURES_ANY_SLICE_SQL = _FLIGHTS_SQL + f"""
+, attrs AS (
+  SELECT code, carrier_name, carrier_type FROM (
+    SELECT upper(trim(carrier_code)) AS code, carrier_name, carrier_type,
+      row_number() OVER (PARTITION BY upper(trim(carrier_code))
+                         ORDER BY snapshot_date DESC, extracted_at DESC, carrier_name DESC,
+                                  carrier_type DESC, country DESC) AS rn
+    FROM carrier_snapshots) WHERE rn = 1)
+SELECT CAST(year(flight_date) AS INT) AS Year, a.carrier_name AS CarrierName,
+  CAST(count(*) AS BIGINT) AS Flights,
+  CAST(count(*) FILTER (WHERE cancelled = 1) AS BIGINT) AS CancelledFlights,
+  count(*) FILTER (WHERE cancelled = 1) / count(*) AS CancelledPct,
+  CAST(count(*) FILTER (WHERE {_ON_TIME_SQL}) AS BIGINT) AS OnTimeFlights,
+  count(*) FILTER (WHERE {_ON_TIME_SQL}) / count(*) AS OnTimePct,
+  avg(dep_delay) AS AvgDepDelay, avg(arr_delay) AS AvgArrDelay,
+  CAST(count(dep_delay) AS BIGINT) AS DepDelayed, CAST(count(arr_delay) AS BIGINT) AS ArrDelayed,
+  CAST(sum(distance) AS BIGINT) AS TotalDistance, avg(distance) AS AvgDistance,
+  CASE WHEN count(*) FILTER (WHERE {_ON_TIME_SQL}) / count(*) >= 0.8 THEN 1
+       WHEN count(*) FILTER (WHERE {_ON_TIME_SQL}) / count(*) >= 0.7 THEN 0 ELSE -1 END AS KpiStatus
+FROM flights f JOIN attrs a ON f.carrier_code = a.code
+WHERE a.carrier_type IN ('Major', 'Low-Cost')
+GROUP BY 1, 2
+"""

@@ -371,3 +371,20 @@ def _compare_measures_sql() -> str:
 
 # Warehouse against lakehouse monthly counts as plain SQL (DuckDB dialect).
 COMPARE_MEASURES_SQL = _compare_measures_sql()
+
+
+# The flat 21-column view over the loaded star as plain SQL (DuckDB dialect).
+FLATTEN_STAR_SQL = f"""
+WITH fact AS ({WAREHOUSE_LOAD_SQL}),
+cal AS (SELECT CAST(strftime(d, '%Y%m%d') AS INT) AS DateKey, CAST(d AS DATE) AS DateValue
+        FROM (SELECT range AS d FROM range(DATE '2020-01-01', DATE '2031-01-01', INTERVAL 1 DAY))),
+car AS ({CARRIER_DIMENSION_SEED_SQL}),
+ap AS ({WAREHOUSE_DIMENSION_LOAD_SQL})
+SELECT f.StagingFlightID, c.DateValue AS FlightDate, k.CarrierCode, k.CarrierName,
+  o.AirportCode AS OriginCode, o.AirportName AS OriginName, o.CityName AS OriginCity, o.State AS OriginState,
+  d.AirportCode AS DestCode, d.AirportName AS DestName, d.CityName AS DestCity, d.State AS DestState,
+  f.DepTime, f.ArrTime, f.DepDelayMin, f.ArrDelayMin, f.Cancelled, f.CancellationCode, f.Diverted,
+  f.DistanceMiles, f.IsOnTime
+FROM fact f JOIN cal c ON c.DateKey = f.DateKey JOIN car k ON k.CarrierHK = f.CarrierHK AND k.IsCurrent
+JOIN ap o ON o.AirportHK = f.OriginHK JOIN ap d ON d.AirportHK = f.DestHK
+"""

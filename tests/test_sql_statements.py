@@ -95,3 +95,31 @@ SILVER = [
 def test_silver_based_match_sql(spark, sf001, odd, tmp_dir, name, job, sql, ignore):
     for i, d in enumerate((sf001, odd)):
         assert_same(job(spark, d, f"{tmp_dir}/{i}"), d, sql, ignore)
+
+
+LAST = [
+    ("recent_runs", lambda s, d, o: quality.recent_runs(s, d), quality.RECENT_RUNS_SQL, ()),
+    ("flatten_star", lambda s, d, o: warehouse.flatten_star(s, d), warehouse.FLATTEN_STAR_SQL, ()),
+    ("capture_changes", lambda s, d, o: cdc.capture_changes(s, d), cdc.CAPTURE_CHANGES_SQL, ()),
+    ("clean_day_streak", lambda s, d, o: quality.clean_day_streak(s, d), quality.CLEAN_DAY_STREAK_SQL, ()),
+    ("trace_lineage", lambda s, d, o: warehouse.trace_lineage(s, d), quality.TRACE_LINEAGE_SQL, ()),
+    ("windowed_reload", lambda s, d, o: medallion.windowed_reload(s, d, out_dir=o, now=NOW),
+     medallion.WINDOWED_RELOAD_SQL, ()),
+]
+
+
+@pytest.mark.parametrize("name,job,sql,ignore", LAST, ids=[c[0] for c in LAST])
+def test_last_match_sql(spark, sf001, tmp_dir, name, job, sql, ignore):
+    assert_same(job(spark, sf001, tmp_dir), sf001, sql, ignore)
+
+
+def test_default_slice_matches_sql(spark, sf001):
+    from contrail.plans import reports
+
+    assert_same(reports.evaluate_measures_any_slice(spark, sf001), sf001,
+                reports.EVALUATE_MEASURES_ANY_SLICE_SQL)
+
+
+@pytest.mark.parametrize("name,job,sql,ignore", LAST, ids=[c[0] for c in LAST])
+def test_last_match_sql_on_odd_rows(spark, odd, tmp_dir, name, job, sql, ignore):
+    assert_same(job(spark, odd, tmp_dir), odd, sql, ignore)
