@@ -388,3 +388,25 @@ SELECT f.StagingFlightID, c.DateValue AS FlightDate, k.CarrierCode, k.CarrierNam
 FROM fact f JOIN cal c ON c.DateKey = f.DateKey JOIN car k ON k.CarrierHK = f.CarrierHK AND k.IsCurrent
 JOIN ap o ON o.AirportHK = f.OriginHK JOIN ap d ON d.AirportHK = f.DestHK
 """
+
+
+# The five star checks as plain SQL (DuckDB dialect).
+STAR_INVARIANT_CHECKS_SQL = f"""
+WITH fact AS ({WAREHOUSE_LOAD_SQL}),
+cal AS (SELECT CAST(strftime(range, '%Y%m%d') AS INT) AS DateKey
+        FROM range(DATE '2020-01-01', DATE '2031-01-01', INTERVAL 1 DAY)),
+car AS (SELECT * FROM ({CARRIER_DIMENSION_SEED_SQL}) WHERE IsCurrent),
+ap AS ({WAREHOUSE_DIMENSION_LOAD_SQL}),
+recon AS ({RECONCILE_COUNTS_SQL}),
+c AS (
+  SELECT 'row_count' AS CheckName, CAST(count(*) AS BIGINT) AS Violations FROM recon WHERE Status = 'DRIFT'
+  UNION ALL SELECT 'orphan_keys', count(*) FROM fact f
+    WHERE f.DateKey NOT IN (SELECT DateKey FROM cal) OR f.CarrierHK NOT IN (SELECT CarrierHK FROM car)
+       OR f.OriginHK NOT IN (SELECT AirportHK FROM ap) OR f.DestHK NOT IN (SELECT AirportHK FROM ap)
+  UNION ALL SELECT 'hash_uniqueness',
+    (SELECT count(*) FROM (SELECT CarrierHK FROM car GROUP BY 1 HAVING count(*) > 1))
+    + (SELECT count(*) FROM (SELECT AirportHK FROM ap GROUP BY 1 HAVING count(*) > 1))
+  UNION ALL SELECT 'date_coverage', count(DISTINCT DateKey) FROM fact WHERE DateKey NOT IN (SELECT DateKey FROM cal)
+  UNION ALL SELECT 'cancelled_arrival', count(*) FROM fact WHERE Cancelled AND ArrTime IS NOT NULL)
+SELECT CheckName, CAST(Violations AS BIGINT) AS Violations, Violations = 0 AS Passed FROM c
+"""

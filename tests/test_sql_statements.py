@@ -123,3 +123,8 @@ def test_default_slice_matches_sql(spark, sf001):
 @pytest.mark.parametrize("name,job,sql,ignore", LAST, ids=[c[0] for c in LAST])
 def test_last_match_sql_on_odd_rows(spark, odd, tmp_dir, name, job, sql, ignore):
     assert_same(job(spark, odd, tmp_dir), odd, sql, ignore)
+
+
+def test_star_checks_match_sql(spark, sf001, odd):
+    for d in (sf001, odd):
+        assert_same(warehouse.star_invariant_checks(spark, d), d, warehouse.STAR_INVARIANT_CHECKS_SQL)
