@@ -728,3 +728,35 @@ FROM flights f JOIN attrs a ON f.carrier_code = a.code
 WHERE a.carrier_type IN ('Major', 'Low-Cost')
 GROUP BY 1, 2
 """
+
+
+# Weekday column names of the pivoted heat map, 1 = Sunday to 7 = Saturday.
+WEEKDAYS = ["Sun", "Mon", "Tue", "Wed", "Thu", "Fri", "Sat"]
+
+
+def delay_heatmap_by_weekday(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The heat-map grid as the report page draws it: one row per scheduled
+    departure hour, one column per weekday holding the mean arrival delay.
+
+    The pivot runs on the small (hour, weekday) aggregate with its values
+    listed, so Spark needs no extra job to find them and the wide result is
+    built from at most 24 x 7 cells.
+    """
+    from contrail.functions.parsing import is_valid_hhmm
+
+    f = feed_flights(spark, tables_dir, ["flight_date", "dep_time", "arr_delay"])
+    f = f.where(is_valid_hhmm("DepTime")).select(
+        (F.col("DepTime") / 100).cast("int").alias("DepHour"),
+        F.dayofweek("FlightDate").alias("DayOfWeek"), "ArrDelay")
+    cells = M.evaluate_measures(f, ["AvgArrDelay"], ["DepHour", "DayOfWeek"])
+    grid = cells.groupBy("DepHour").pivot("DayOfWeek", list(range(1, 8))).agg(F.first("AvgArrDelay"))
+    return grid.select("DepHour", *[F.col(str(i + 1)).alias(name) for i, name in enumerate(WEEKDAYS)])
+
+
+DELAY_HEATMAP_BY_WEEKDAY_SQL = _FLIGHTS_SQL + ", cells AS (" + """
+  SELECT CAST(dep_time // 100 AS INT) AS DepHour, CAST(dayofweek(flight_date) + 1 AS INT) AS d,
+    avg(arr_delay) AS a
+  FROM flights WHERE dep_time BETWEEN 0 AND 2359 AND dep_time % 100 < 60 GROUP BY 1, 2)
+SELECT DepHour, """ + ", ".join(f"max(a) FILTER (WHERE d = {i + 1}) AS {n}" for i, n in enumerate(WEEKDAYS)) + """
+FROM cells GROUP BY 1
+"""

@@ -28,6 +28,7 @@ CASES = [
     ("east_coast_measures", R.EAST_COAST_MEASURES_SQL),
     ("hub_vs_spoke_performance", R.HUB_VS_SPOKE_PERFORMANCE_SQL),
     ("route_monthly_performance", R.ROUTE_MONTHLY_PERFORMANCE_SQL),
+    ("delay_heatmap_by_weekday", R.DELAY_HEATMAP_BY_WEEKDAY_SQL),
 ]
 
 
