@@ -21,6 +21,7 @@ from contrail.operators.dimensions import (CALENDAR_END, CALENDAR_START, conform
                                            flag_members, generate_date_dim, latest_airport_attributes,
                                            normalized_code, scd1_enrich, seed_carriers)
 from contrail.operators.facts import WAREHOUSE_FACT_COLUMNS, build_warehouse_fact
+from contrail.operators.joins import broadcast_if_small
 from contrail.operators.joins import flatten_star as flatten
 from contrail.plans.reports import DEFAULT_HUBS
 from contrail.plans.staging import STAGING_ROWS_SQL as STAGING_ROWS_SQL_TEXT
@@ -73,7 +74,7 @@ def loadable_rows(staging: DataFrame, carrier_snapshots: DataFrame) -> DataFrame
              .where(F.col("CarrierCode").isNotNull()).distinct())
     ok = (F.col("FlightDate").between(F.lit(CALENDAR_START), F.lit(CALENDAR_END))
           & F.col("OriginCode").isNotNull() & F.col("DestCode").isNotNull())
-    return staging.where(ok).join(known, "CarrierCode", "left_semi")
+    return staging.where(ok).join(broadcast_if_small(known), "CarrierCode", "left_semi")
 
 
 def fact_table(spark: SparkSession, out_dir: str) -> DataFrame:

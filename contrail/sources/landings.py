@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 # File names state the month they cover: ontime_YYYY_MM_<part>.csv
 FILE_MONTH_PATTERN = r"^ontime_(\d{4})_(\d{2})_"
 
+# Landing lists up to this many rows (8 bytes each) are broadcast to the line scan.
+LANDINGS_BROADCAST_MAX_ROWS = 20_000_000
+
 
 def pick_landing(landed_files: DataFrame, which: str = "latest") -> DataFrame:
     """One landing per ``file_name``: ``latest`` (greatest ``landed_at``, then
@@ -37,9 +40,10 @@ def pick_landing(landed_files: DataFrame, which: str = "latest") -> DataFrame:
 def landing_lines(flight_rows: DataFrame, landings: DataFrame) -> DataFrame:
     """The lines of the given landings, each ``(landing_id, line_no)`` once.
 
-    The landing list has one row per file, so the semi-join is planned as a
-    broadcast of that list (a bounded control table) when it is small, and as a
-    shuffle join otherwise; the line table is never broadcast.
+    The landing list has one row per file.  It is broadcast after a row-count
+    check (``LANDINGS_BROADCAST_MAX_ROWS``); only beyond that bound is the
+    semi-join left to a shuffle join, which would shuffle the lines by landing.
+    The line table itself is never broadcast.
 
     Verbatim copies are rare, so a map-side partial de-duplication would only
     sort wide text rows without shrinking them.  The lines are hash-partitioned
@@ -47,8 +51,11 @@ def landing_lines(flight_rows: DataFrame, landings: DataFrame) -> DataFrame:
     exchange, in every reduce task; a landing holding a third of all lines is
     still spread by its line numbers.
     """
+    from contrail.operators.joins import broadcast_if_small
+
     keys = ["landing_id", "line_no"]
-    lines = flight_rows.join(landings.select("landing_id"), "landing_id", "left_semi")
+    chosen = broadcast_if_small(landings.select("landing_id"), LANDINGS_BROADCAST_MAX_ROWS)
+    lines = flight_rows.join(chosen, "landing_id", "left_semi")
     return lines.repartition(*keys).dropDuplicates(keys)
 
 
