@@ -112,7 +112,7 @@ def insert_if_absent(spark: SparkSession, source: DataFrame, path: str, keys: li
         if partition_by:
             touched = _touched_values(source, partition_by)
             existing = existing.where(_partition_filter(partition_by, touched))
-        new = source.join(existing.select(*keys).distinct(), keys, "left_anti")
+        new = source.join(existing.select(*keys), keys, "left_anti")
     if observation is not None:
         new = new.observe(observation, *(metrics or [F.count(F.lit(1)).alias("rows")]))
     append_batch(new, path, partition_by)
@@ -155,13 +155,16 @@ def _rewrite_partitions(spark: SparkSession, rows: DataFrame, path: str, partiti
 
 
 def merge_upsert(spark: SparkSession, source: DataFrame, path: str, keys: list[str],
-                 partition_by: list[str], update_cols: list[str] | None = None) -> None:
+                 partition_by: list[str], update_cols: list[str] | None = None,
+                 keys_fix_partition: bool = False) -> None:
     """Update matching rows and insert the rest; the first run creates the table.
 
     The source must hold one row per key: a duplicate key raises before anything
     is written.  Only partitions holding a source row, or a target row the
     source updates, are rewritten.  ``update_cols`` limits which columns a match
-    updates; the others keep the target's values.
+    updates; the others keep the target's values.  When the key determines the
+    partition (``keys_fix_partition``), a matched row cannot sit in another
+    partition, and the scan of the whole target that finds such rows is skipped.
     """
     dup = source.groupBy(*keys).count().where("count > 1").limit(1).collect()
     if dup:
@@ -171,8 +174,10 @@ def merge_upsert(spark: SparkSession, source: DataFrame, path: str, keys: list[s
         append_batch(source, path, partition_by)
         return
     cols = target.columns
-    moved = target.join(source.select(*keys), keys, "left_semi")
-    touched = set(_touched_values(source, partition_by)) | set(_touched_values(moved, partition_by))
+    touched = set(_touched_values(source, partition_by))
+    if not keys_fix_partition:
+        moved = target.join(source.select(*keys), keys, "left_semi")
+        touched |= set(_touched_values(moved, partition_by))
     old = target.where(_partition_filter(partition_by, sorted(touched, key=str)))
     old = old.withColumn("_in_target", F.lit(True))
     src = source.select(*[F.col(c).alias("_s_" + c) for c in cols], F.lit(True).alias("_in_source"))
