@@ -33,28 +33,36 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame | None:
     return spark.read.parquet(path) if table_exists(spark, path) else None
 
 
-def balanced(df: DataFrame, partition_by: list[str] | None) -> DataFrame:
+def balanced(df: DataFrame, partition_by: list[str] | None, sort_by: list[str] | None = None) -> DataFrame:
     """Rows arranged for a partitioned write.
 
     Without it every task writes a file into every partition it holds rows for.
     The ``rebalance`` hint lets adaptive execution cluster rows by partition
     value, coalesce small partitions and split a hot one, so files are few and
-    no single task receives a whole large partition.
+    no single task receives a whole large partition.  ``sort_by`` orders rows
+    within each file after the partition columns (the writer sorts by those
+    anyway), so Parquet row-group statistics can skip row groups on a filter
+    by those columns.
     """
-    return df.hint("rebalance", *partition_by) if partition_by else df
+    out = df.hint("rebalance", *partition_by) if partition_by else df
+    if sort_by:
+        out = out.sortWithinPartitions(*(partition_by or []), *sort_by)
+    return out
 
 
-def append_batch(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+def append_batch(df: DataFrame, path: str, partition_by: list[str] | None = None,
+                 sort_by: list[str] | None = None) -> None:
     """Append a batch, creating the table when missing."""
-    w = balanced(df, partition_by).write.mode("append")
+    w = balanced(df, partition_by, sort_by).write.mode("append")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
 
 
-def overwrite_partitioned(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+def overwrite_partitioned(df: DataFrame, path: str, partition_by: list[str] | None = None,
+                          sort_by: list[str] | None = None) -> None:
     """Replace a table and its schema, optionally partitioned."""
-    w = balanced(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "static")
+    w = balanced(df, partition_by, sort_by).write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
@@ -129,7 +137,7 @@ def _remove_own_folder(spark: SparkSession, path: str) -> None:
 
 
 def _rewrite_partitions(spark: SparkSession, rows: DataFrame, path: str, partition_by: list[str],
-                        touched: list[tuple] | None = None) -> None:
+                        touched: list[tuple] | None = None, sort_by: list[str] | None = None) -> None:
     """Replace the partitions present in ``rows`` with ``rows``.
 
     ``rows`` usually reads the target itself, so it is first written to a
@@ -146,11 +154,11 @@ def _rewrite_partitions(spark: SparkSession, rows: DataFrame, path: str, partiti
         target = spark.read.parquet(path)
         rest = target.where(~_partition_filter(partition_by, list(touched)))
         rows = rest.unionByName(rows.select(*target.columns))
-    balanced(rows, partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(tmp)
+    balanced(rows, partition_by, sort_by).write.mode("overwrite").partitionBy(*partition_by).parquet(tmp)
     staged = spark.read.schema(rows.schema).parquet(tmp)
     mode = "static" if emptied else "dynamic"
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", mode)
-     .partitionBy(*partition_by).parquet(path))
+    (balanced(staged, None, sort_by and [*partition_by, *sort_by]).write.mode("overwrite")
+     .option("partitionOverwriteMode", mode).partitionBy(*partition_by).parquet(path))
     _remove_own_folder(spark, tmp)
 
 

@@ -20,6 +20,8 @@ from contrail.sources import sinks
 from contrail.sources.landings import landing_lines, pick_landing
 
 PARTITIONS = ["Year", "Month"]
+# Rows are ordered by source file within each written file (see medallion.BRONZE_SORT).
+SORT = ["_source_file"]
 
 
 def apply_landing_batch(spark: SparkSession, landings: DataFrame, flight_rows: DataFrame,
@@ -42,7 +44,7 @@ def apply_landing_batch(spark: SparkSession, landings: DataFrame, flight_rows: D
     names = [c[0] for c in chosen]
     bronze = sinks.read_parquet(spark, bronze_path)
     if bronze is None:
-        new_rows.write.mode("append").partitionBy(*PARTITIONS).parquet(bronze_path)
+        sinks.append_batch(new_rows, bronze_path, PARTITIONS, SORT)
     else:
         old = bronze.where(F.col("_source_file").isin(*names))
         touched = sorted(set(sinks._touched_values(old, PARTITIONS))
@@ -50,7 +52,7 @@ def apply_landing_batch(spark: SparkSession, landings: DataFrame, flight_rows: D
         kept = bronze.where(sinks._partition_filter(PARTITIONS, touched)
                             & ~F.coalesce(F.col("_source_file").isin(*names), F.lit(False)))
         rows = kept.unionByName(new_rows.select(*bronze.columns))
-        sinks._rewrite_partitions(spark, rows, bronze_path, PARTITIONS, touched)
+        sinks._rewrite_partitions(spark, rows, bronze_path, PARTITIONS, touched, SORT)
     chosen_df.write.mode("append").parquet(control_path)
 
 
