@@ -17,7 +17,7 @@ from contrail.operators import audit as A
 from contrail.operators import quality as Q
 from contrail.operators.dimensions import normalized_code
 from contrail.plans.staging import now_utc, stage_files, staging_table
-from contrail.plans.warehouse import fact_table, load_star
+from contrail.plans.warehouse import fact_table, load_star, reconcile_statement
 from contrail.sources.tables import new_output_dir, read_table
 
 
@@ -282,24 +282,18 @@ FROM g GROUP BY grp
 CLEAN_DAY_STREAK_SQL = _streak_sql()
 
 
-def _trace_sql() -> str:
-    from contrail.plans.staging import STAGING_ROWS_SQL
-    from contrail.plans.warehouse import WAREHOUSE_LOAD_SQL
 
-    return f"""
-WITH fact AS ({WAREHOUSE_LOAD_SQL}),
-st AS ({STAGING_ROWS_SQL} SELECT FlightID, SourceFile FROM staging),
-land AS (SELECT file_name, arg_min(landing_id, (landed_at, landing_id)) AS landing_id,
-           min(landed_at) AS landed_at FROM landed_files GROUP BY 1),
-runs AS (SELECT run_id, source_file, min(event_at) AS started FROM run_events
-         WHERE pipeline_name = 'raw_to_staging' AND event_type = 'START' GROUP BY 1, 2),
-pick AS (SELECT l.file_name, l.landing_id, arg_min(r.run_id, (r.started, r.run_id)) AS run_id
-         FROM land l LEFT JOIN runs r ON r.source_file = l.file_name AND r.started >= l.landed_at
-         GROUP BY 1, 2)
-SELECT f.FlightHK, f.StagingFlightID, st.SourceFile, p.landing_id AS LandingId, p.run_id AS RunId
-FROM fact f LEFT JOIN st ON st.FlightID = f.StagingFlightID LEFT JOIN pick p ON p.file_name = st.SourceFile
-"""
 
+# Monthly staging against fact counts as plain SQL (DuckDB dialect).
+RECONCILE_COUNTS_SQL = reconcile_statement()
 
-# Fact rows traced to file, landing and run as plain SQL (DuckDB dialect).
-TRACE_LINEAGE_SQL = _trace_sql()
+# Drifting months with their likely cause as plain SQL (DuckDB dialect).
+DIAGNOSE_DRIFT_SQL = f"""
+WITH r AS ({RECONCILE_COUNTS_SQL}),
+t AS (SELECT count(*) = count(*) FILTER (WHERE Status = 'DRIFT' AND StagingRows > CuratedRows)
+             AND min(Variance) = max(Variance) AND count(*) > 0 AS trunc FROM r)
+SELECT Year, Month, Variance,
+  CASE WHEN CuratedRows > StagingRows THEN 'DUPLICATE_INSERT' WHEN t.trunc THEN 'TRUNCATION'
+       ELSE 'PARTIAL_LOAD' END AS Cause
+FROM r, t WHERE Status = 'DRIFT'
+"""

@@ -668,7 +668,7 @@ def carrier_flights_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.combine(joined, ["Month", "CarrierCode", "CarrierName", "CarrierType"], ms)
 
 
-_CARRIER_VERSIONS_SQL = """
+CARRIER_VERSIONS_CTE = """
 WITH snaps AS (SELECT DISTINCT * FROM carrier_snapshots),
 r AS (
   SELECT upper(trim(carrier_code)) AS code, snapshot_date AS d, extracted_at AS t, carrier_name,
@@ -685,7 +685,7 @@ versions AS (
   SELECT *, lead(d) OVER (PARTITION BY code ORDER BY d) AS nxt FROM changes)
 """
 
-CARRIER_FLIGHTS_AS_OF_SQL = _FLIGHTS_SQL.rstrip() + ", " + _CARRIER_VERSIONS_SQL.strip()[5:] + f"""
+CARRIER_FLIGHTS_AS_OF_SQL = _FLIGHTS_SQL.rstrip() + ", " + CARRIER_VERSIONS_CTE.strip()[5:] + f"""
 SELECT CAST(date_trunc('month', f.flight_date) AS DATE) AS Month, f.carrier_code AS CarrierCode,
   v.carrier_name AS CarrierName, v.carrier_type AS CarrierType, CAST(count(*) AS BIGINT) AS Flights,
   count(*) FILTER (WHERE {_ON_TIME_SQL}) / count(*) AS OnTimePct
@@ -694,13 +694,6 @@ FROM flights f LEFT JOIN versions v
 GROUP BY 1, 2, 3, 4
 """
 
-# The type 2 carrier dimension as plain SQL over carrier_snapshots (DuckDB dialect).
-CARRIER_SCD2_LOAD_SQL = _CARRIER_VERSIONS_SQL + """
-SELECT sha256(code) AS CarrierHK, code AS CarrierCode, carrier_name AS CarrierName,
-  carrier_type AS CarrierType, country AS Country, CAST(d AS TIMESTAMP) AS ValidFrom,
-  CAST(nxt AS TIMESTAMP) AS ValidTo, nxt IS NULL AS IsCurrent, h AS RecordHash
-FROM versions
-"""
 
 
 # The default slice (all measures by year and carrier name for major and

@@ -277,37 +277,6 @@ WHERE FlightDate BETWEEN DATE '2020-01-01' AND DATE '2030-12-31'
 WAREHOUSE_LOAD_SQL = _warehouse_fact_sql()
 
 
-def _reconcile_sql() -> str:
-    fact = WAREHOUSE_LOAD_SQL
-    return f"""
-WITH f AS ({fact}),
-s AS ({STAGING_ROWS_SQL_TEXT} SELECT * FROM staging),
-sm AS (SELECT Year, Month, count(*) AS n FROM s GROUP BY 1, 2),
-fm AS (SELECT CAST(DateKey // 10000 AS INT) AS y, CAST(DateKey // 100 % 100 AS INT) AS m, count(*) AS n
-       FROM f GROUP BY 1, 2),
-j AS (
-  SELECT CASE WHEN sm.n IS NOT NULL THEN sm.Year ELSE fm.y END AS Year,
-         CASE WHEN sm.n IS NOT NULL THEN sm.Month ELSE fm.m END AS Month,
-         CAST(coalesce(sm.n, 0) AS BIGINT) AS StagingRows, CAST(coalesce(fm.n, 0) AS BIGINT) AS CuratedRows
-  FROM sm FULL OUTER JOIN fm ON sm.Year = fm.y AND sm.Month = fm.m)
-SELECT *, StagingRows - CuratedRows AS Variance,
-  CASE WHEN StagingRows = CuratedRows THEN 'OK' ELSE 'DRIFT' END AS Status FROM j
-"""
-
-# Monthly staging against fact counts as plain SQL (DuckDB dialect).
-RECONCILE_COUNTS_SQL = _reconcile_sql()
-
-# Drifting months with their likely cause as plain SQL (DuckDB dialect).
-DIAGNOSE_DRIFT_SQL = f"""
-WITH r AS ({RECONCILE_COUNTS_SQL}),
-t AS (SELECT count(*) = count(*) FILTER (WHERE Status = 'DRIFT' AND StagingRows > CuratedRows)
-             AND min(Variance) = max(Variance) AND count(*) > 0 AS trunc FROM r)
-SELECT Year, Month, Variance,
-  CASE WHEN CuratedRows > StagingRows THEN 'DUPLICATE_INSERT' WHEN t.trunc THEN 'TRUNCATION'
-       ELSE 'PARTIAL_LOAD' END AS Cause
-FROM r, t WHERE Status = 'DRIFT'
-"""
-
 # Seeded carrier dimension as plain SQL over carrier_snapshots (DuckDB dialect).
 CARRIER_DIMENSION_SEED_SQL = """
 WITH latest AS (SELECT * FROM carrier_snapshots
@@ -364,14 +333,6 @@ FROM pick p LEFT JOIN lookup l ON l.c = p.code
 WAREHOUSE_DIMENSION_LOAD_SQL = _airport_sql()
 
 
-def _compare_measures_sql() -> str:
-    from contrail.plans.medallion import _compare_sql
-
-    return _compare_sql()
-
-
-# Warehouse against lakehouse monthly counts as plain SQL (DuckDB dialect).
-COMPARE_MEASURES_SQL = _compare_measures_sql()
 
 
 # The flat 21-column view over the loaded star as plain SQL (DuckDB dialect).
@@ -391,6 +352,25 @@ JOIN ap o ON o.AirportHK = f.OriginHK JOIN ap d ON d.AirportHK = f.DestHK
 """
 
 
+def reconcile_statement() -> str:
+    """Monthly staging against fact counts as plain SQL (DuckDB dialect)."""
+    fact = WAREHOUSE_LOAD_SQL
+    return f"""
+WITH f AS ({fact}),
+s AS ({STAGING_ROWS_SQL_TEXT} SELECT * FROM staging),
+sm AS (SELECT Year, Month, count(*) AS n FROM s GROUP BY 1, 2),
+fm AS (SELECT CAST(DateKey // 10000 AS INT) AS y, CAST(DateKey // 100 % 100 AS INT) AS m, count(*) AS n
+       FROM f GROUP BY 1, 2),
+j AS (
+  SELECT CASE WHEN sm.n IS NOT NULL THEN sm.Year ELSE fm.y END AS Year,
+         CASE WHEN sm.n IS NOT NULL THEN sm.Month ELSE fm.m END AS Month,
+         CAST(coalesce(sm.n, 0) AS BIGINT) AS StagingRows, CAST(coalesce(fm.n, 0) AS BIGINT) AS CuratedRows
+  FROM sm FULL OUTER JOIN fm ON sm.Year = fm.y AND sm.Month = fm.m)
+SELECT *, StagingRows - CuratedRows AS Variance,
+  CASE WHEN StagingRows = CuratedRows THEN 'OK' ELSE 'DRIFT' END AS Status FROM j
+"""
+
+
 # The five star checks as plain SQL (DuckDB dialect).
 STAR_INVARIANT_CHECKS_SQL = f"""
 WITH fact AS ({WAREHOUSE_LOAD_SQL}),
@@ -398,7 +378,7 @@ cal AS (SELECT CAST(strftime(range, '%Y%m%d') AS INT) AS DateKey
         FROM range(DATE '2020-01-01', DATE '2031-01-01', INTERVAL 1 DAY)),
 car AS (SELECT * FROM ({CARRIER_DIMENSION_SEED_SQL}) WHERE IsCurrent),
 ap AS ({WAREHOUSE_DIMENSION_LOAD_SQL}),
-recon AS ({RECONCILE_COUNTS_SQL}),
+recon AS ({reconcile_statement()}),
 c AS (
   SELECT 'row_count' AS CheckName, CAST(count(*) AS BIGINT) AS Violations FROM recon WHERE Status = 'DRIFT'
   UNION ALL SELECT 'orphan_keys', count(*) FROM fact f
@@ -411,3 +391,23 @@ c AS (
   UNION ALL SELECT 'cancelled_arrival', count(*) FROM fact WHERE Cancelled AND ArrTime IS NOT NULL)
 SELECT CheckName, CAST(Violations AS BIGINT) AS Violations, Violations = 0 AS Passed FROM c
 """
+
+
+def _trace_sql() -> str:
+    return f"""
+WITH fact AS ({WAREHOUSE_LOAD_SQL}),
+st AS ({STAGING_ROWS_SQL_TEXT} SELECT FlightID, SourceFile FROM staging),
+land AS (SELECT file_name, arg_min(landing_id, (landed_at, landing_id)) AS landing_id,
+           min(landed_at) AS landed_at FROM landed_files GROUP BY 1),
+runs AS (SELECT run_id, source_file, min(event_at) AS started FROM run_events
+         WHERE pipeline_name = 'raw_to_staging' AND event_type = 'START' GROUP BY 1, 2),
+pick AS (SELECT l.file_name, l.landing_id, arg_min(r.run_id, (r.started, r.run_id)) AS run_id
+         FROM land l LEFT JOIN runs r ON r.source_file = l.file_name AND r.started >= l.landed_at
+         GROUP BY 1, 2)
+SELECT f.FlightHK, f.StagingFlightID, st.SourceFile, p.landing_id AS LandingId, p.run_id AS RunId
+FROM fact f LEFT JOIN st ON st.FlightID = f.StagingFlightID LEFT JOIN pick p ON p.file_name = st.SourceFile
+"""
+
+
+# Fact rows traced to file, landing and run as plain SQL (DuckDB dialect).
+TRACE_LINEAGE_SQL = _trace_sql()

@@ -44,7 +44,7 @@ def test_carrier_history_matches_sql(spark, sf001, odd, tmp_dir):
     from contrail.plans import reports
 
     for d in (sf001, odd):
-        assert_same(cdc.carrier_scd2_load(spark, d, f"{tmp_dir}/{len(d)}"), d, reports.CARRIER_SCD2_LOAD_SQL)
+        assert_same(cdc.carrier_scd2_load(spark, d, f"{tmp_dir}/{len(d)}"), d, cdc.CARRIER_SCD2_LOAD_SQL)
         assert_same(reports.carrier_flights_as_of(spark, d), d, reports.CARRIER_FLIGHTS_AS_OF_SQL)
 
 
@@ -54,9 +54,9 @@ MORE = [
     ("reload_source_file", lambda s, d, o: medallion.reload_source_file(s, d, None, o, NOW),
      medallion.RELOAD_SOURCE_FILE_SQL, ("_loaded_at",)),
     ("stream_ingest_files", lambda s, d, o: cdc.stream_ingest_files(s, d, o, NOW),
-     medallion.BRONZE_INGEST_SQL, ("_loaded_at",)),
-    ("reconcile_counts", lambda s, d, o: quality.reconcile_counts(s, d), warehouse.RECONCILE_COUNTS_SQL, ()),
-    ("diagnose_drift", lambda s, d, o: quality.diagnose_drift(s, d), warehouse.DIAGNOSE_DRIFT_SQL, ()),
+     cdc.STREAM_INGEST_FILES_SQL, ("_loaded_at",)),
+    ("reconcile_counts", lambda s, d, o: quality.reconcile_counts(s, d), quality.RECONCILE_COUNTS_SQL, ()),
+    ("diagnose_drift", lambda s, d, o: quality.diagnose_drift(s, d), quality.DIAGNOSE_DRIFT_SQL, ()),
     ("carrier_dimension_seed", lambda s, d, o: warehouse.carrier_dimension_seed(s, d, o, NOW),
      warehouse.CARRIER_DIMENSION_SEED_SQL, ("LoadedAt",)),
     ("monthly_file_load", lambda s, d, o: warehouse.monthly_file_load(s, d, None, o, NOW, "m"),
@@ -86,7 +86,7 @@ SILVER = [
      medallion.GOLD_DIMENSIONS_BUILD_SQL, ()),
     ("medallion_load", lambda s, d, o: medallion.medallion_load(s, d, o, NOW), medallion.MEDALLION_LOAD_SQL,
      ("LoadedAt",)),
-    ("compare_measures", lambda s, d, o: medallion.compare_measures(s, d), warehouse.COMPARE_MEASURES_SQL, ()),
+    ("compare_measures", lambda s, d, o: medallion.compare_measures(s, d), medallion.COMPARE_MEASURES_SQL, ()),
     ("layer_counts", lambda s, d, o: medallion.layer_counts(s, d), medallion.LAYER_COUNTS_SQL, ()),
 ]
 
@@ -102,7 +102,7 @@ LAST = [
     ("flatten_star", lambda s, d, o: warehouse.flatten_star(s, d), warehouse.FLATTEN_STAR_SQL, ()),
     ("capture_changes", lambda s, d, o: cdc.capture_changes(s, d), cdc.CAPTURE_CHANGES_SQL, ()),
     ("clean_day_streak", lambda s, d, o: quality.clean_day_streak(s, d), quality.CLEAN_DAY_STREAK_SQL, ()),
-    ("trace_lineage", lambda s, d, o: warehouse.trace_lineage(s, d), quality.TRACE_LINEAGE_SQL, ()),
+    ("trace_lineage", lambda s, d, o: warehouse.trace_lineage(s, d), warehouse.TRACE_LINEAGE_SQL, ()),
     ("windowed_reload", lambda s, d, o: medallion.windowed_reload(s, d, out_dir=o, now=NOW),
      medallion.WINDOWED_RELOAD_SQL, ()),
 ]
