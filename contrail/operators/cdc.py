@@ -133,13 +133,13 @@ def net_changes(feed: DataFrame, from_lsn=None, to_lsn=None, key: str = "flight_
         cond = cond & (F.col("start_lsn") >= F.lit(from_lsn))
     if to_lsn is not None:
         cond = cond & (F.col("start_lsn") <= F.lit(to_lsn))
-    order = F.struct("start_lsn", "seq_val")
     carried = ["operation", "start_lsn", "seq_val", *FLIGHT_IMAGE]
     tiebreak = [F.col(t).alias("_o_" + t) for t in ("extracted_at",) if t in feed.columns]
     last = F.max(F.struct(F.col("start_lsn").alias("_o_lsn"), F.col("seq_val").alias("_o_seq"),
                           *tiebreak, *[F.col(c) for c in carried]))
-    agg = (feed.where(cond).groupBy(key).agg(
-        F.min_by(F.col("operation"), order).alias("_first_op"), last.alias("_last")))
+    first = F.min(F.struct(F.col("start_lsn").alias("_o_lsn"), F.col("seq_val").alias("_o_seq"),
+                           F.col("operation")))
+    agg = (feed.where(cond).groupBy(key).agg(first.operation.alias("_first_op"), last.alias("_last")))
     last_op = F.col("_last.operation")
     op = (F.when(last_op == 1, "DELETE")
           .when(F.col("_first_op") == 2, "INSERT")
@@ -191,9 +191,10 @@ def apply_changes(target: DataFrame | None, changes: DataFrame, key: str = "Flig
     incoming = changes.where(F.col(op_col) != "UPDATE_BEFORE").select(
         key, *position, (F.col(op_col) == "DELETE").alias("IsDeleted"), *image)
     both = incoming if target is None else target.select(incoming.columns).unionByName(incoming)
-    order = F.struct(*[F.col(p) for p in position])
     carried = [*position, "IsDeleted", *image]
-    merged = both.groupBy(key).agg(F.max_by(F.struct(*carried), order).alias("_c"))
+    # One total order (position, then marker and image), so ties at one
+    # position resolve the same way on every run and recomputation.
+    merged = both.groupBy(key).agg(F.max(F.struct(*carried)).alias("_c"))
     return merged.select(key, *[F.col("_c." + c).alias(c) for c in carried])
 
 

@@ -85,14 +85,15 @@ def latest_airport_attributes(lookup: DataFrame) -> DataFrame:
     then the smallest ``airport_name``.  Columns keep the lookup's names, with
     the normalized code in ``airport_code``.
 
-    One aggregate: ``min_by`` over (negated update time, name), so the pick
-    combines map-side like any other aggregate.
+    One aggregate: ``min`` over (negated update time, name, the other
+    attributes), so the pick combines map-side and is the same on every
+    recomputation even when two rows tie on time and name.
     """
     attrs = ["airport_name", "city_name", "state", "country", "latitude", "longitude", "time_zone"]
     rows = lookup.select(normalized_code("airport_code").alias("airport_code"), "updated_at", *attrs)
-    order = F.struct((-F.unix_micros("updated_at")).alias("_u"),
-                     F.col("airport_name").isNull().alias("_nn"), F.col("airport_name"))
-    pick = rows.groupBy("airport_code").agg(F.min_by(F.struct(*attrs), order).alias("_a"))
+    best = F.min(F.struct((-F.unix_micros("updated_at")).alias("_u"),
+                          F.col("airport_name").isNull().alias("_nn"), *[F.col(a) for a in attrs]))
+    pick = rows.groupBy("airport_code").agg(best.alias("_a"))
     return pick.select("airport_code", *[F.col("_a." + a).alias(a) for a in attrs])
 
 
