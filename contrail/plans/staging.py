@@ -159,3 +159,28 @@ staging AS (
 RAW_STAGING_LOAD_SQL = STAGING_ROWS_SQL + """
 SELECT *, CAST(NULL AS TIMESTAMP) AS LoadedAt FROM staging
 """
+
+
+def stage_csv_folder(spark: SparkSession, folder: str, out_dir: str, now: dt.datetime, run_id: str,
+                     encoding: str = "utf-8", first_landing_id: int = 1) -> dict:
+    """Stage the raw CSV files of a landing folder.
+
+    Each file becomes a landing with an id in file-name order, starting at
+    ``first_landing_id`` (the numbering runs over the list of files, one row per
+    file), and its lines go through the same staging as landed lines: files
+    already staged are skipped, over-long lines rejected, and the run logged.
+    """
+    from pyspark.sql import Window
+
+    from contrail.operators.joins import broadcast_if_small
+    from contrail.sources.csv_files import read_raw_csv
+
+    lines = read_raw_csv(spark, folder, encoding)
+    files = lines.select(F.col("source_file").alias("file_name")).distinct()
+    order = Window.orderBy("file_name")
+    landings = files.select(
+        "file_name", (F.row_number().over(order) + (first_landing_id - 1)).cast("bigint").alias("landing_id"),
+        F.lit(now).cast("timestamp").alias("landed_at"))
+    rows = lines.join(broadcast_if_small(landings.select(F.col("file_name").alias("source_file"),
+                                                         "landing_id")), "source_file")
+    return stage_files(spark, rows, landings, out_dir, now, run_id)

@@ -3,6 +3,7 @@ files with their own headers and encodings."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import re
 
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from contrail.sources.csv_files import KNOWN_HEADERS, read_raw_csv, read_typed_csv
 from contrail.sources.tables import read_table
+from tests.compare import normalized
 
 
 def _quote(v):
@@ -58,3 +60,23 @@ def test_typed_csv_turns_bad_fields_into_null(spark, tmp_dir):
         fh.write('"YEAR","DISTANCE"\r\n"2024","2475"\r\n"2024","1,024"\r\n')
     got = read_typed_csv(spark, tmp_dir, "Year int, Distance int").collect()
     assert [(r.Year, r.Distance) for r in got] == [(2024, 2475), (2024, None)]
+
+
+def test_staging_from_csv_files_equals_staging_from_table_lines(spark, sf001, tmp_dir):
+    from contrail.plans.staging import stage_csv_folder, stage_files, staging_table
+
+    src = f"{tmp_dir}/landing"
+    os.makedirs(src)
+    _write_landings(spark, sf001, src, "utf-8", 3)
+    ids = [r.landing_id for r in read_table(spark, sf001, "landed_files").orderBy("landing_id").limit(3).collect()]
+    stats = stage_csv_folder(spark, src, f"{tmp_dir}/from_csv", dt.datetime(2025, 1, 1), "csv")
+    rows = read_table(spark, sf001, "flight_rows").where(F.col("landing_id").isin(*ids))
+    files = read_table(spark, sf001, "landed_files").where(F.col("landing_id").isin(*ids))
+    stage_files(spark, rows, files, f"{tmp_dir}/from_table", dt.datetime(2025, 1, 1), "table")
+    cols = [c for c in staging_table(spark, f"{tmp_dir}/from_csv").columns
+            if c not in ("FlightID", "SourceFile", "LoadedAt")]
+    a = normalized(staging_table(spark, f"{tmp_dir}/from_csv").select(*cols).collect())
+    b = normalized(staging_table(spark, f"{tmp_dir}/from_table").select(*cols).collect())
+    assert a == b and stats["rows_out"] == len(a)
+    again = stage_csv_folder(spark, src, f"{tmp_dir}/from_csv", dt.datetime(2025, 1, 2), "csv2")
+    assert again["rows_in"] == 0
