@@ -73,19 +73,37 @@ def reduce_latest(rows: DataFrame) -> DataFrame:
         "FlightID", *[F.col("_r." + c).alias(c) for c in ORDER + rest]).select(*STORED)
 
 
+def _drop_expired_markers(rows: DataFrame, cutoff) -> DataFrame:
+    if cutoff is None:
+        return rows
+    return rows.where(~(F.col("IsDeleted") & F.coalesce(F.col("_CommitAt") < F.lit(cutoff), F.lit(False))))
+
+
 def apply_change_batch(spark: SparkSession, feed_batch: DataFrame, gold_path: str,
-                       buckets: int = DEFAULT_BUCKETS) -> None:
-    """Merge one batch of raw feed rows into the gold table at ``gold_path``."""
+                       buckets: int = DEFAULT_BUCKETS, retention_minutes: int | None = None) -> None:
+    """Merge one batch of raw feed rows into the gold table at ``gold_path``.
+
+    With ``retention_minutes``, the buckets this batch rewrites anyway also drop
+    delete markers committed more than that long before the newest change of
+    the batch.  A change arriving later than the retention could then revive a
+    flight, so choose a retention beyond the latest expected arrival (the feed's
+    own retention).
+    """
     incoming = feed_to_gold_rows(feed_batch, buckets)
+    cutoff = None
+    if retention_minutes is not None:
+        newest = incoming.agg(F.max("_CommitAt")).first()[0]
+        cutoff = None if newest is None else newest - dt.timedelta(minutes=int(retention_minutes))
     gold = read_gold(spark, gold_path)
     if gold is None:
-        reduce_latest(incoming).write.mode("append").partitionBy("FlightBucket").parquet(gold_path)
+        merged = _drop_expired_markers(reduce_latest(incoming), cutoff)
+        merged.write.mode("append").partitionBy("FlightBucket").parquet(gold_path)
         return
     touched = sinks._touched_values(incoming, ["FlightBucket"])
     if not touched:
         return
     existing = gold.where(sinks._partition_filter(["FlightBucket"], touched)).select(*STORED)
-    merged = reduce_latest(existing.unionByName(incoming.select(*STORED)))
+    merged = _drop_expired_markers(reduce_latest(existing.unionByName(incoming.select(*STORED))), cutoff)
     sinks._rewrite_partitions(spark, merged, gold_path, ["FlightBucket"], touched)
 
 
@@ -107,7 +125,8 @@ def purge_deleted(spark: SparkSession, gold_path: str, older_than: dt.datetime)
 def stream_apply_changes(spark: SparkSession, source_path: str, schema, gold_path: str,
                          checkpoint: str, buckets: int = DEFAULT_BUCKETS,
                          max_files_per_trigger: int | None = None,
-                         available_now: bool = True) -> StreamingQuery:
+                         available_now: bool = True,
+                         retention_minutes: int | None = None) -> StreamingQuery:
     """Merge the feed files under ``source_path`` into gold as they arrive.
 
     A ``foreachBatch`` sink runs ``apply_change_batch``.  The checkpoint records
@@ -120,7 +139,7 @@ def stream_apply_changes(spark: SparkSession, source_path: str, schema, gold_pat
     stream = reader.parquet(source_path)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        apply_change_batch(batch.sparkSession, batch, gold_path, buckets)
+        apply_change_batch(batch.sparkSession, batch, gold_path, buckets, retention_minutes)
 
     writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

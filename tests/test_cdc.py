@@ -165,3 +165,16 @@ def test_expire_changes_statuses(spark, sf001):
     assert retained.where(F.col("commit_at") < F.lit(now - dt.timedelta(days=30))).count() == 0
     _, r = C.expire_changes(feed, bytes(hi), "t", now, minutes=10 ** 8)
     assert r.first().Status == "OK" and r.first().ExpiredRows == 0
+
+
+def test_retention_drops_old_markers_without_changing_visible_rows(spark, sf001, tmp_dir):
+    feed = read_table(spark, sf001, "change_feed")
+    keep = os.path.join(tmp_dir, "keep")
+    purge = os.path.join(tmp_dir, "purge")
+    AC.apply_change_batch(spark, feed, keep, buckets=4)
+    AC.apply_change_batch(spark, feed, purge, buckets=4, retention_minutes=60 * 24 * 30)
+    cols = ["FlightID", "StartLSN", "SeqVal", *IMAGE]
+    assert _rows(AC.gold_flights(spark, purge), cols) == _rows(AC.gold_flights(spark, keep), cols)
+    kept_markers = AC.read_gold(spark, keep).where("IsDeleted").count()
+    left_markers = AC.read_gold(spark, purge).where("IsDeleted").count()
+    assert kept_markers > 0 and left_markers < kept_markers
