@@ -6,29 +6,32 @@ word's share of its class is comes from counts over all training texts.  Long
 texts are cut into windows that overlap, so that every word is scored once and
 always with context.
 
-The corpus is dealt into blocks of bounded size.  A block's distinct words are
-counted, joined with the counts of the whole corpus, and return to the block's
-texts, so no task holds the whole vocabulary.
+Tasks cut what they read into blocks of bounded size and keep each as a file of
+numbered words.  Only a block's distinct words travel: they are counted over the
+corpus, and the counts return to the block, so no task holds the whole vocabulary.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+import io
+import uuid
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from contrail.llm.shards import Shard, open_shard
 from contrail.llm.subwords import encoder, vocabulary_path
 from contrail.sources.tables import new_output_dir, read_table
 
-WINDOW = 64
-STEP = 48
+WINDOW = 32
+STEP = 24
 WIDTH = 16
 FEATURES = 8192
-FREQUENT = 63
+FREQUENT = 31
 CLASSES = 2 * (FREQUENT + 1)
 IDS = 1 << 16
 BLOCK_BYTES = 16_000_000
@@ -38,7 +41,7 @@ TRAINING_STEPS = 400
 BATCH = 64
 END = b""
 SCORES = ("doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
-_WORDS = "block int, word binary, first int, last int, class int, n long"
+_WORDS = "block long, place int, word binary, class int, n long"
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -46,10 +49,12 @@ def words_of(text: str | None) -> list[bytes]:
     return [*(text or "").encode("utf-8").lower().split(), END]
 
 
-def subword_pair(word: bytes, encode) -> tuple[int, int]:
-    """First and last subword id, counted from 2; the end of a text is 1, what lies before it 0."""
-    ids = np.frombuffer(encode(word.decode("utf-8")), "<u4") if word else ()
-    return (int(ids[0]) + 2, int(ids[-1]) + 2) if len(ids) else (1, 1)
+def subword_pairs(words: list[bytes], ids_of_word) -> np.ndarray:
+    """First and last subword id of each word, counted from 2; the end of a text is 1,
+    what lies before it 0."""
+    ids = [ids_of_word(w) if w else b"" for w in words]
+    ends = b"".join([i[:4] + i[-4:] if i else b"\xff" * 8 for i in ids])
+    return (np.frombuffer(ends, "<i4").reshape(-1, 2) + 2).astype(np.int32)
 
 
 def windows_of(length: int) -> np.ndarray:
@@ -173,10 +178,9 @@ def batch_of(first: np.ndarray, last: np.ndarray, wanted: np.ndarray) -> tuple[n
 def learn_attention(docs: DataFrame, vocabulary: str, most: int = TRAINING_TEXTS) -> AttentionModel:
     """Fit on the texts of at most ``most`` rows, those with the least hash of id and text."""
     def pairs(batches):
-        encode = encoder(vocabulary).encode
         for batch in batches:
             for text in batch.column(0):
-                ids = np.array([subword_pair(w, encode) for w in words_of(text.as_py())], np.int32)
+                ids = subword_pairs(words_of(text.as_py()), encoder(vocabulary).encode_word)
                 yield pa.record_batch([pa.array([ids.T.tobytes()], pa.binary())], names=["ids"])
 
     chosen = docs.orderBy(F.xxhash64("doc_id", "text"), "doc_id").limit(most).select("text")
@@ -195,42 +199,32 @@ def score_texts(docs: DataFrame, vocabulary: str, block_bytes: int = BLOCK_BYTES
     """
     spark = docs.sparkSession
     docs = docs.select("doc_id", "text", "held_out")
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = max(2 * spark.sparkContext.defaultParallelism, -(-size // block_bytes))
     model = learn_attention(docs.where(~F.col("held_out")), vocabulary)
-    dealt = docs.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int"))
-
-    def count_words(key: tuple, rows: pa.Table) -> pa.Table:
-        encode = encoder(vocabulary).encode
-        counts: Counter[bytes] = Counter()
-        seen: set[bytes] = set()
-        for text, held_out in zip(rows["text"], rows["held_out"].to_pylist()):
-            (seen if held_out else counts).update(words_of(text.as_py()))
-        words = [*counts, *seen.difference(counts)]
-        pairs = np.array([subword_pair(w, encode) for w in words], np.int32).reshape(-1, 2)
-        return pa.table({"block": pa.array(np.full(len(words), key[0].as_py(), np.int32)), "word": pa.array(words, pa.binary()),
-                         "first": pairs[:, 0], "last": pairs[:, 1], "class": model.classes[pairs[:, 0]],
-                         "n": pa.array([counts[w] for w in words], pa.int64())})
-
-    path = new_output_dir(spark, "word-counts") + "/words"
-    dealt.groupBy("block").applyInArrow(count_words, _WORDS).write.parquet(path)
-    words = spark.read.schema(_WORDS).parquet(path)
-    counts = words.groupBy("word").agg(F.sum("n").alias("n"), F.first("class").alias("class"))
+    folder = new_output_dir(spark, "word-counts")
+    docs.mapInArrow(lambda batches: _number_words(batches, folder, vocabulary, model.classes, block_bytes), _WORDS
+                    ).write.parquet(f"{folder}/words")
+    words = spark.read.schema(_WORDS).parquet(f"{folder}/words")
+    (words.groupBy("word").agg(F.sum("n").alias("n"), F.min("class").alias("class"))
+     .write.parquet(f"{folder}/counts"))
+    counts = spark.read.parquet(f"{folder}/counts")
     by_class = counts.where("n > 0").groupBy("class").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("words")).collect()
     tokens, kinds = np.zeros(CLASSES), np.zeros(CLASSES)
     for r in by_class:
         tokens[r["class"]], kinds[r["class"]] = r.n, r.words
     total = int(tokens.sum())
     norm = np.log10(total + 0.5 * (kinds.sum() + 1))
-    # The end is the only word of its class, so the class says all.
     class_norm = np.log10(tokens + 0.5 * (kinds + 1))
 
-    def score(rows: pa.Table, known: pa.Table) -> pa.Table:
-        place = dict(zip(known["word"].to_pylist(), range(len(known))))
-        n, first, last, kind = (known[c].to_numpy() for c in ("n", "first", "last", "class"))
+    def score(key: tuple, known: pa.Table) -> pa.Table:
+        rows, ids = (_read_table(folder, f"{key[0].as_py()}-{part}") for part in ("texts", "words"))
+        first, last, kind = (ids[c].to_numpy() for c in ("first", "last", "class"))
+        n = np.zeros(len(ids))
+        n[known["place"].to_numpy()] = known["n"].to_numpy()
         seen = np.log10(n + 0.5)
+        # The end is the only word of its class, so the class says all.
         own = np.where(kind == 0, 0.0, seen - class_norm[kind])
-        texts = [np.array([place[w] for w in words_of(t.as_py())]) for t in rows["text"]]
+        lists = rows["words"].combine_chunks()
+        texts = np.split(lists.flatten().to_numpy(), np.cumsum(lists.value_lengths().to_numpy())[:-1])
         return pa.table({
             "doc_id": rows["doc_id"], "held_out": rows["held_out"],
             "n_tokens": pa.array(map(len, texts), pa.int64()),
@@ -239,8 +233,61 @@ def score_texts(docs: DataFrame, vocabulary: str, block_bytes: int = BLOCK_BYTES
             "base_score": pa.array([float(seen[t].sum() - len(t) * norm) for t in texts], pa.float64()),
             "score": pa.array(own_scores(model, texts, first, last, kind, own), pa.float64())})
 
-    known = words.select("block", "word", "first", "last", "class").join(counts.select("word", "n"), "word")
-    return dealt.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(score, SCORES)
+    known = words.select("block", "place", "word").join(counts.select("word", "n"), "word").select("block", "place", "n")
+    return known.groupBy("block").applyInArrow(score, SCORES)
+
+
+def _write_table(folder: str, name: str, table: pa.Table) -> None:
+    data = io.BytesIO()
+    pq.write_table(table, data, compression="zstd")
+    out = Shard(folder, name)
+    out.write(data.getvalue())
+    out.commit()
+
+
+def _read_table(folder: str, name: str) -> pa.Table:
+    with open_shard(folder, name) as source:
+        return pq.read_table(source)
+
+
+def _number_words(batches, folder: str, vocabulary: str, classes: np.ndarray, block_bytes: int):
+    """Cut texts into blocks.  Writes each block's texts as numbers of its distinct words,
+    and these words' subwords; returns the words with their training counts.
+
+    A repeated task makes blocks of other names, which nothing refers to unless
+    its rows are the ones that count.
+    """
+    places: dict[bytes, int] = {}
+    texts: list[tuple] = []
+    size = 0
+
+    def block() -> pa.RecordBatch:
+        name = uuid.uuid4().int >> 65
+        doc_ids, held_out, numbers = zip(*texts)
+        words = list(places)
+        training = np.concatenate([np.zeros(0, np.int32), *(t for t, held in zip(numbers, held_out) if not held)])
+        pairs = subword_pairs(words, encoder(vocabulary).encode_word)
+        kinds = classes[pairs[:, 0]]
+        _write_table(folder, f"{name}-words", pa.table({"first": pairs[:, 0], "last": pairs[:, 1], "class": kinds}))
+        _write_table(folder, f"{name}-texts", pa.table({
+            "doc_id": pa.array(doc_ids, pa.int64()), "held_out": pa.array(held_out, pa.bool_()),
+            "words": pa.ListArray.from_arrays(np.cumsum([0, *map(len, numbers)], dtype=np.int32), np.concatenate(numbers))}))
+        return pa.record_batch({
+            "block": pa.array(np.full(len(words), name, np.int64)), "place": np.arange(len(words), dtype=np.int32),
+            "word": pa.array(words, pa.binary()), "class": kinds, "n": np.bincount(training, minlength=len(words)).astype(np.int64)})
+
+    for batch in batches:
+        for doc_id, text, held_out in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
+            words = words_of(text.as_py())
+            texts.append((doc_id, held_out, np.array([places.setdefault(w, len(places)) for w in words], np.int32)))
+            size += sum(map(len, words)) + len(words)
+            if size >= block_bytes:
+                yield block()
+                places.clear()
+                texts.clear()
+                size = 0
+    if texts:
+        yield block()
 
 
 def own_scores(model: AttentionModel, texts: list[np.ndarray], first: np.ndarray, last: np.ndarray, kind: np.ndarray,

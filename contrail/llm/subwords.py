@@ -61,6 +61,15 @@ class ChunkEncoder:
         recent = self._recent
         return b"".join([recent[c] for c in chunks])
 
+    def encode_word(self, word: bytes) -> bytes:
+        """The ids of one word without white space, given in UTF-8."""
+        ids = self._known(word)
+        if ids is None:
+            if len(self._recent) > self._capacity:
+                self._older, self._recent = self._recent, {}
+            ids = self._recent[word] = self._encode_chunk(word)
+        return ids
+
     def _known(self, chunk: bytes) -> bytes | None:
         return self._recent.get(chunk) or self._older.get(chunk)
 

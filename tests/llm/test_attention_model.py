@@ -34,7 +34,7 @@ def test_slopes_equal_finite_differences():
         return -chances[wanted >= 0].mean()
 
     slopes = am._gradients(w, first, last, wanted)
-    for name, at in [("q", (1, 2)), ("k", (0, 3)), ("v", (4, 4)), ("out", (2, 7)), ("bias", (9,)), ("first", (first[0, 5], 1)), ("last", (last[1, 60], 2))]:
+    for name, at in [("q", (1, 2)), ("k", (0, 3)), ("v", (4, 4)), ("out", (2, 7)), ("bias", (9,)), ("first", (first[0, 5], 1)), ("last", (last[1, 30], 2))]:
         w[name][at] += 1e-4
         up = loss()
         w[name][at] -= 2e-4
@@ -43,7 +43,7 @@ def test_slopes_equal_finite_differences():
         assert slopes[name][at] == pytest.approx((up - down) / 2e-4, rel=1e-2, abs=1e-6)
 
 
-@pytest.mark.parametrize("length", [1, 2, 47, 48, 49, 200])
+@pytest.mark.parametrize("length", [1, 2, 23, 24, 25, 200])
 def test_windows_score_each_token_once_after_those_before_it(length):
     ids = np.arange(1, length + 1)
     first, _, wanted = am.batch_of(ids, ids, ids)
