@@ -166,7 +166,7 @@ def staging_parse(lines: DataFrame) -> DataFrame:
             typed.append(parse_date(blank_to_null(c)).alias(c))
         elif c in ("Cancelled", "Diverted"):
             typed.append(first_char_flag(c).alias(c))
-        elif c in ("DepTime", "ArrTime"):
+        elif c == "ArrTime":  # only arrivals are landed as 12:50 at times
             typed.append(dirty_int(c, ":").alias(c))
         else:
             typed.append(dirty_int(c).alias(c))

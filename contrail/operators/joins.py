@@ -86,12 +86,3 @@ def apply_row_security(fact: DataFrame, dim_airport: DataFrame, role: str,
         return fact
     allowed = dim_airport.where(F.col(state_col).isin(*states)).select(F.col("AirportHK").alias(fact_key))
     return fact.join(broadcast_if_small(allowed), fact_key, "left_semi")
-
-
-def null_safe_key_join(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> Column:
-    """Join condition equating ``keys`` with NULL equal to NULL."""
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond

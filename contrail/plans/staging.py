@@ -135,7 +135,7 @@ parsed AS (
     {_sql_text('origin_city_name')} AS OriginCity,
     {_sql_int('dest_airport_id')} AS DestAirportID, {_sql_code('dest')} AS DestCode,
     {_sql_text('dest_city_name')} AS DestCity,
-    {_sql_int('dep_time', True)} AS DepTime, {_sql_int('dep_delay')} AS DepDelay,
+    {_sql_int('dep_time')} AS DepTime, {_sql_int('dep_delay')} AS DepDelay,
     {_sql_int('arr_time', True)} AS ArrTime0, {_sql_int('arr_delay')} AS ArrDelay0,
     {_sql_flag('cancelled')} AS Cancelled, {_sql_code('cancellation_code')} AS CancellationCode,
     {_sql_flag('diverted')} AS Diverted, {_sql_int('distance')} AS Distance
@@ -161,14 +161,12 @@ SELECT *, CAST(NULL AS TIMESTAMP) AS LoadedAt FROM staging
 """
 
 
-def stage_csv_folder(spark: SparkSession, folder: str, out_dir: str, now: dt.datetime, run_id: str,
-                     encoding: str = "utf-8", first_landing_id: int = 1) -> dict:
-    """Stage the raw CSV files of a landing folder.
+def csv_landings(spark: SparkSession, folder: str, out_dir: str, now: dt.datetime,
+                 encoding: str = "utf-8") -> tuple[DataFrame, DataFrame]:
+    """The raw lines of a folder of CSV files, and a landing for each file.
 
-    Each file becomes a landing with an id in file-name order, starting at
-    ``first_landing_id`` (the numbering runs over the list of files, one row per
-    file), and its lines go through the same staging as landed lines: files
-    already staged are skipped, over-long lines rejected, and the run logged.
+    Landing ids run in file-name order and go on after the highest one staged
+    under ``out_dir``, so the row ids of folders loaded in turn never meet.
     """
     from pyspark.sql import Window
 
@@ -178,9 +176,18 @@ def stage_csv_folder(spark: SparkSession, folder: str, out_dir: str, now: dt.dat
     lines = read_raw_csv(spark, folder, encoding)
     files = lines.select(F.col("source_file").alias("file_name")).distinct()
     order = Window.orderBy("file_name")
+    staged = read_parquet(spark, f"{out_dir}/staging_flights")
+    last = staged.agg(F.max("FlightID")).first()[0] if staged is not None else None
     landings = files.select(
-        "file_name", (F.row_number().over(order) + (first_landing_id - 1)).cast("bigint").alias("landing_id"),
+        "file_name", (F.row_number().over(order) + (last or 0) // LINES_PER_LANDING).cast("bigint").alias("landing_id"),
         F.lit(now).cast("timestamp").alias("landed_at"))
     rows = lines.join(broadcast_if_small(landings.select(F.col("file_name").alias("source_file"),
                                                          "landing_id")), "source_file")
-    return stage_files(spark, rows, landings, out_dir, now, run_id)
+    return rows, landings
+
+
+def stage_csv_folder(spark: SparkSession, folder: str, out_dir: str, now: dt.datetime, run_id: str,
+                     encoding: str = "utf-8") -> dict:
+    """Stage the raw CSV files of a landing folder like landed lines: files already
+    staged are skipped, over-long lines rejected, and the run logged."""
+    return stage_files(spark, *csv_landings(spark, folder, out_dir, now, encoding), out_dir, now, run_id)

@@ -25,7 +25,7 @@ from contrail.operators.joins import broadcast_if_small
 from contrail.operators.joins import flatten_star as flatten
 from contrail.plans.reports import DEFAULT_HUBS
 from contrail.plans.staging import STAGING_ROWS_SQL as STAGING_ROWS_SQL_TEXT
-from contrail.plans.staging import now_utc, stage_files, staging_table
+from contrail.plans.staging import csv_landings, now_utc, stage_files, staging_table
 from contrail.sources.landings import file_month
 from contrail.sources.sinks import insert_if_absent, read_parquet
 from contrail.sources.tables import new_output_dir, observed, read_table
@@ -117,6 +117,20 @@ def run_warehouse_load(spark: SparkSession, flight_rows: DataFrame, landed_files
     return {**staged, "fact_rows_inserted": inserted, "status": status}
 
 
+def load_csv_folder(spark: SparkSession, folder: str, airport_lookup: DataFrame, carrier_snapshots: DataFrame,
+                    out_dir: str, now=None, run_id: str | None = None, encoding: str = "utf-8",
+                    hubs: list[str] | None = None) -> dict:
+    """Load the warehouse under ``out_dir`` from a folder of raw CSV files.
+
+    Folders can be loaded one after another, e.g. a month each: files staged
+    before are skipped and only new flights are inserted.  Returns the run's counts.
+    """
+    now = now or now_utc()
+    lines, landings = csv_landings(spark, folder, out_dir, now, encoding)
+    return run_warehouse_load(spark, lines, landings, airport_lookup, carrier_snapshots, out_dir, now,
+                              run_id or str(uuid.uuid4()), hubs)
+
+
 def star_checks(spark: SparkSession, out_dir: str) -> DataFrame:
     """The five invariant checks over the star under ``out_dir``."""
     return Q.star_invariants(spark, staging_table(spark, out_dir), fact_table(spark, out_dir),
@@ -237,12 +251,6 @@ def trace_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
         "FlightHK", "StagingFlightID", "SourceFile", "LandingId", "RunId")
 
 
-def file_in_months(col: Column, lo: dt.date, hi: dt.date) -> Column:
-    """Files whose name states a month in [lo, hi]."""
-    m = file_month(col)
-    return m.between(F.lit(lo), F.lit(hi))
-
-
 def _sql_clock(col: str) -> str:
     return (f"CASE WHEN {col} BETWEEN 0 AND 2359 AND {col} % 100 < 60 "
             f"THEN printf('%02d:%02d:00', {col} // 100, {col} % 100) END")

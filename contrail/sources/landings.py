@@ -65,9 +65,3 @@ def file_month(c: str | Column = "file_name") -> Column:
     y = F.regexp_extract(c, FILE_MONTH_PATTERN, 1)
     m = F.regexp_extract(c, FILE_MONTH_PATTERN, 2)
     return F.try_to_date(F.concat_ws("-", y, m, F.lit("01")), "yyyy-MM-dd")
-
-
-def month_of_name(name: str):
-    """(year, month) a file name states, or None."""
-    m = re.match(FILE_MONTH_PATTERN, name)
-    return (int(m.group(1)), int(m.group(2))) if m else None

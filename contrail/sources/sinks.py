@@ -136,32 +136,58 @@ def _remove_own_folder(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
+def _empty_partitions(spark: SparkSession, path: str, partition_by: list[str], values: list[tuple]) -> None:
+    """Overwrite single partitions with no rows; all other files stay as they are."""
+    if not values:
+        return
+    escape = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName
+    nothing = spark.createDataFrame([], spark.read.parquet(path).drop(*partition_by).schema)
+    for value in values:
+        folders = [f"{c}={'__HIVE_DEFAULT_PARTITION__' if v is None else escape(str(v))}"
+                   for c, v in zip(partition_by, value)]
+        (nothing.write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .parquet("/".join([path.rstrip("/"), *folders])))
+
+
 def _rewrite_partitions(spark: SparkSession, rows: DataFrame, path: str, partition_by: list[str],
-                        touched: list[tuple] | None = None, sort_by: list[str] | None = None) -> None:
-    """Replace the partitions present in ``rows`` with ``rows``.
+                        touched: list[tuple], sort_by: list[str] | None = None) -> None:
+    """Replace the partitions in ``touched`` with ``rows``; no other file changes.
 
     ``rows`` usually reads the target itself, so it is first written to a
     scratch folder next to (not inside) the target and the overwrite reads that
-    copy; the scratch folder is removed afterwards.  When
-    some touched partition ends up with no rows (``emptied``), dynamic overwrite
-    would leave its old files in place, so the whole table is rewritten from the
-    target's untouched partitions plus ``rows`` instead.  ``touched`` lists every
-    partition the change covers, emptied ones included.
+    copy; the scratch folder is removed afterwards.  Touched partitions without
+    rows are emptied last, so an interrupted run can be repeated.
     """
     tmp = f"{path.rstrip('/')}__rewrite_{uuid.uuid4().hex[:12]}"
-    emptied = bool(touched) and bool(set(touched) - set(_touched_values(rows, partition_by)))
-    if emptied:
-        target = spark.read.parquet(path)
-        rest = target.where(~_partition_filter(partition_by, list(touched)))
-        rows = rest.unionByName(rows.select(*target.columns))
     balanced(rows, partition_by, sort_by).write.mode("overwrite").partitionBy(*partition_by).parquet(tmp)
     staged = spark.read.schema(rows.schema).parquet(tmp)
-    mode = "static" if emptied else "dynamic"
+    emptied = set(touched) - set(_touched_values(staged, partition_by))
     (balanced(staged, None, sort_by and [*partition_by, *sort_by]).write.mode("overwrite")
-     .option("partitionOverwriteMode", mode).partitionBy(*partition_by).parquet(path))
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path))
+    _empty_partitions(spark, path, partition_by, sorted(emptied, key=str))
     _remove_own_folder(spark, tmp)
 
 
+def replace_partition_range(spark: SparkSession, rows: DataFrame, path: str, col: str, lo, hi) -> DataFrame:
+    """Replace all partitions with ``lo <= col <= hi`` by ``rows``, which lie in that range.
+
+    Old rows are not read and other partitions keep their files.  Columns that
+    only one side has are settled first: the returned table, and later ones read
+    with its schema, have both sides' columns, NULL where a row lacks them.
+    """
+    old: set[tuple] = set()
+    if table_exists(spark, path):
+        target = spark.read.option("mergeSchema", True).parquet(path)
+        old = set(_touched_values(target.where(F.col(col).between(lo, hi)), [col]))
+        rows = evolve_schema(rows, {f.name: f.dataType.simpleString() for f in target.schema.fields})
+    (balanced(rows, [col]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(col).parquet(path))
+    if old:
+        new = {tuple(r) for r in rows.select(col).distinct().collect()}
+        _empty_partitions(spark, path, [col], sorted(old - new, key=str))
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def merge_upsert(spark: SparkSession, source: DataFrame, path: str, keys: list[str],
                  partition_by: list[str], update_cols: list[str] | None = None,
                  keys_fix_partition: bool = False) -> None:
@@ -207,7 +233,7 @@ def merge_upsert(spark: SparkSession, source: DataFrame, path: str, keys: list[s
 
 def delete_key_range(spark: SparkSession, path: str, col: str, lo, hi, partition_by: list[str]) -> None:
     """Remove rows with ``lo <= col <= hi``; NULL keys stay.  Only partitions
-    holding such rows are rewritten (the whole table when one is emptied)."""
+    holding such rows are rewritten."""
     target = read_parquet(spark, path)
     if target is None:
         return
@@ -226,10 +252,3 @@ def evolve_schema(df: DataFrame, columns: dict[str, str]) -> DataFrame:
         if c not in out.columns:
             out = out.withColumn(c, F.lit(None).cast(t))
     return out
-
-
-def replace_source_file(target: DataFrame, source: DataFrame, file_col: str) -> DataFrame:
-    """Rows of ``target`` with the files in ``source`` replaced by ``source``'s rows."""
-    files = source.select(file_col).distinct()
-    kept = target.join(files, file_col, "left_anti")
-    return kept.unionByName(source.select(*target.columns))

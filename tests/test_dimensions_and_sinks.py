@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import datetime as dt
 
 from pyspark.sql import functions as F
@@ -107,3 +109,28 @@ def test_insert_if_absent_is_idempotent(spark, tmp_dir):
     sinks.insert_if_absent(spark, df, path, ["k"])
     sinks.insert_if_absent(spark, df, path, ["k"])
     assert spark.read.parquet(path).count() == 2
+
+
+def _files(path):
+    return {os.path.join(d, f) for d, _, names in os.walk(path) for f in names if f.endswith(".parquet")}
+
+
+def test_emptied_partitions_leave_other_files_in_place(spark, tmp_dir):
+    path = f"{tmp_dir}/e"
+    df = spark.createDataFrame([(1, 1), (2, 1), (3, 2), (4, 3)], "k int, p int")
+    df.write.partitionBy("p").parquet(path)
+    before = _files(f"{path}/p=2") | _files(f"{path}/p=3")
+    sinks.delete_key_range(spark, path, "k", 1, 2, ["p"])
+    assert before <= _files(path)
+    assert sorted(r.k for r in spark.read.parquet(path).collect()) == [3, 4]
+
+
+def test_range_replacement_adds_columns_and_keeps_other_files(spark, tmp_dir):
+    path = f"{tmp_dir}/w"
+    spark.createDataFrame([(1, "a", 10), (2, "b", 20), (3, "c", 21)], "k int, old string, p int").write.partitionBy("p").parquet(path)
+    before = _files(f"{path}/p=10")
+    for _ in range(2):  # a repeated run gives the same table
+        rows = spark.createDataFrame([(5, 1.5, 20)], "k int, new double, p int")
+        got = sinks.replace_partition_range(spark, rows, path, "p", 20, 29)
+        assert {(r.k, r.old, r.new, r.p) for r in got.collect()} == {(1, "a", None, 10), (5, None, 1.5, 20)}
+    assert before <= _files(path)
