@@ -34,7 +34,7 @@ FEATURES = 8192
 FREQUENT = 31
 CLASSES = 2 * (FREQUENT + 1)
 IDS = 1 << 16
-BLOCK_BYTES = 16_000_000
+BLOCK_BYTES = 8_000_000
 #: The attention weights are fitted on at most so many texts; all counts cover the corpus.
 TRAINING_TEXTS = 2_000
 TRAINING_STEPS = 400
@@ -183,7 +183,11 @@ def learn_attention(docs: DataFrame, vocabulary: str, most: int = TRAINING_TEXTS
                 ids = subword_pairs(words_of(text.as_py()), encoder(vocabulary).encode_word)
                 yield pa.record_batch([pa.array([ids.T.tobytes()], pa.binary())], names=["ids"])
 
-    chosen = docs.orderBy(F.xxhash64("doc_id", "text"), "doc_id").limit(most).select("text")
+    # Only about as many rows as wanted are sorted.
+    order = F.xxhash64("doc_id", "text")
+    share = min(1.0, 1.2 * most / max(1, docs.count()))
+    near = docs.where(order <= int(-2 ** 63 + share * (2 ** 64 - 2 ** 12))) if share < 1 else docs
+    chosen = near.orderBy(order, "doc_id").limit(most).select("text")
     rows = sorted(r.ids for r in chosen.mapInArrow(pairs, "ids binary").collect())
     return fit([tuple(np.frombuffer(r, np.int32).reshape(2, -1)) for r in rows])
 
