@@ -14,7 +14,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Each round hangs a node's larger neighbours, then its smaller ones, under the
     smallest it knows, until only stars are left: about log(n) rounds, each a few
-    aggregates and joins.  Nulls must not occur; loops are ignored.
+    aggregates and joins.  Nulls must not occur; loops are ignored.  Joins are merge
+    joins throughout: both sides grow with the graph, whatever Spark estimates.
     """
     edges = materialize(edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     before = None
@@ -22,9 +23,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         # Here a > b in every edge.
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("m"))
-        larger = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        larger = both.join(least.hint("merge"), "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
         least = larger.groupBy("a").agg(F.min("b").alias("m"))
-        smaller = larger.join(least, "a").where("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        smaller = larger.join(least.hint("merge"), "a").where("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
         edges = materialize(least.withColumnRenamed("m", "b").unionByName(smaller).distinct())
         now = edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first()
         if now == before or not now[0]:

@@ -75,7 +75,7 @@ def close_fingerprints(distinct: DataFrame) -> DataFrame:
         for n, m in enumerate(signed)]))
     entries = distinct.select("fingerprint", tables.alias("t")).select("fingerprint", "t.*")
     shared = entries.groupBy("table", "key").count().where("count > 1").select("table", "key")
-    meeting = (entries.join(shared, ["table", "key"], "left_semi")
+    meeting = (entries.join(shared.hint("merge"), ["table", "key"], "left_semi")
                .groupBy("fingerprint").agg(F.bit_or("ignored").alias("ignored")))
     flips = F.expr("concat(array(fingerprint), transform(filter(sequence(0, 63), i -> getbit(ignored, i) = 1), "
                    "i -> fingerprint ^ shiftleft(1L, i)))")
@@ -83,7 +83,7 @@ def close_fingerprints(distinct: DataFrame) -> DataFrame:
     # All that share a point are within the distance of each other: linking them to one is enough.
     least = (flipped.groupBy("point").agg(F.min("fingerprint").alias("b"), F.max("fingerprint").alias("most"))
              .where("b != most").select("point", "b"))
-    return flipped.join(least, "point").where("fingerprint != b").select(F.col("fingerprint").alias("a"), "b").distinct()
+    return flipped.join(least.hint("merge"), "point").where("fingerprint != b").select(F.col("fingerprint").alias("a"), "b").distinct()
 
 
 def link_near_copies(docs: DataFrame, columns: list[str]) -> tuple[DataFrame, DataFrame]:
@@ -104,10 +104,10 @@ def link_near_copies(docs: DataFrame, columns: list[str]) -> tuple[DataFrame, Da
     order = F.struct(F.col("doc.doc_id").isNull(), F.col("doc.doc_id").alias("doc_id"), "row_id")
     distinct = rows.groupBy("fingerprint").agg(F.min(order).alias("first"))
     found = connected_components(close_fingerprints(distinct))
-    rooted = (distinct.join(found, F.col("fingerprint") == F.col("node"), "left")
+    rooted = (distinct.join(found.hint("merge"), F.col("fingerprint") == F.col("node"), "left")
               .select("fingerprint", "first", F.coalesce("root", "fingerprint").alias("root")))
     firsts = rooted.groupBy("root").agg(F.min("first").alias("first"))
-    components = (rooted.select("fingerprint", "root").join(firsts, "root")
+    components = (rooted.select("fingerprint", "root").join(firsts.hint("merge"), "root")
                   .select("fingerprint", "root", F.col("first.doc_id").alias("component_id"),
                           F.col("first.row_id").alias("first_row")))
     return rows, components
@@ -120,11 +120,11 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """
     rows, components = link_near_copies(docs, ["*"])
     firsts = components.where(F.col("fingerprint") == F.col("root")).select(F.col("first_row").alias("row_id"))
-    return rows.join(firsts, "row_id", "left_semi").select("doc.*")
+    return rows.join(firsts.hint("merge"), "row_id", "left_semi").select("doc.*")
 
 
 def document_components(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fingerprint and component of near copies for the whole ``documents`` table."""
     rows, components = link_near_copies(read_table(spark, sf_dir, "documents"), ["doc_id"])
-    return rows.join(components, "fingerprint").select(
+    return rows.join(components.hint("merge"), "fingerprint").select(
         "doc.doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
