@@ -80,25 +80,33 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0,
     """
     keyed = pages.select("page_id", "url", F.coalesce(F.encode("html", "UTF-8"), F.lit(b"")).alias("payload"))
     keyed = keyed.withColumn("digest", F.sha1("payload"))
-    # Only payloads met more than once need their first page joined back.
     shared = (keyed.where(F.length("payload") >= min_revisit_bytes).groupBy("digest")
               .agg(F.min("page_id").alias("first_page"), F.count(F.lit(1)).alias("copies"))
-              .where("copies > 1").select("digest", "first_page", F.lit(True).alias("shared")))
-    ordered = (keyed.join(shared, "digest", "left").select("page_id", "url", "payload", "digest", "first_page", "shared")
-               .repartitionByRange("page_id").sortWithinPartitions("page_id", "digest", "url"))
+              .where("copies > 1").select("digest", "first_page"))
+    # A note with the first page travels ahead of each page that shares its payload, so
+    # that payloads are shuffled once, for the order of pages, and not for a join as well.
+    notes = keyed.select("page_id", "digest").distinct().join(shared, "digest")
+    ordered = (keyed.unionByName(notes, allowMissingColumns=True)
+               .select("page_id", "url", "payload", "digest", "first_page").repartitionByRange("page_id")
+               .sortWithinPartitions("page_id", "digest", F.col("payload").isNotNull(), "url"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId()
         done: list[tuple[str, int, int]] = []
         out, records, before, repeat = None, 0, None, 0
+        noted, first = None, None
         for batch in batches:
-            for page_id, url, payload, digest, first_page, is_shared in zip(*(batch.column(i) for i in range(6))):
-                page, first = page_id.as_py(), first_page.as_py()
-                repeat = repeat + 1 if before == (page, digest.as_py()) else 0
-                before = (page, digest.as_py())
+            for page_id, url, payload, digest, first_page in zip(*(batch.column(i) for i in range(5))):
+                page = page_id.as_py()
+                key = (page, digest.as_py())
+                if not payload.is_valid:
+                    noted, first = key, first_page.as_py()
+                    continue
+                repeat = repeat + 1 if before == key else 0
+                before = key
                 if out is None:
                     out = Shard(folder, f"pages-{part:06d}-{len(done):04d}.warc.gz")
-                is_revisit = bool(is_shared.as_py()) and (page != first or repeat > 0)
+                is_revisit = noted == key and (page != first or repeat > 0)
                 out.write(warc_record(page, url.as_py(), payload.as_py(), first, is_revisit, repeat, captured_at))
                 records += 1
                 if out.size >= max_file_bytes:
