@@ -201,11 +201,10 @@ def apply_changes(target: DataFrame | None, changes: DataFrame, key: str = "Flig
 def read_watermark(watermarks: DataFrame, table_name: str):
     """The stored ``last_lsn`` of ``table_name`` (``None`` when unset or absent).
 
-    The positions table holds one row per captured table, so this reads one
-    small control value, never table data.
+    Pulls append a row each, and positions only grow: the greatest counts.
     """
-    rows = watermarks.where(F.col("table_name") == table_name).select("last_lsn").take(1)
-    return None if not rows or rows[0][0] is None else bytes(rows[0][0])
+    last = watermarks.where(F.col("table_name") == table_name).agg(F.max("last_lsn")).first()[0]
+    return None if last is None else bytes(last)
 
 
 def expire_changes(feed: DataFrame, last_lsn, table_name: str, now,

@@ -25,7 +25,7 @@ from contrail.operators.joins import broadcast_if_small
 from contrail.operators.joins import flatten_star as flatten
 from contrail.plans.reports import DEFAULT_HUBS
 from contrail.plans.staging import STAGING_ROWS_SQL as STAGING_ROWS_SQL_TEXT
-from contrail.plans.staging import csv_landings, now_utc, stage_files, staging_table
+from contrail.plans.staging import LINES_PER_LANDING, csv_landings, now_utc, stage_files, staging_table
 from contrail.sources.landings import file_month
 from contrail.sources.sinks import insert_if_absent, read_parquet
 from contrail.sources.tables import new_output_dir, observed, read_table
@@ -89,9 +89,13 @@ def dimension(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
 def run_warehouse_load(spark: SparkSession, flight_rows: DataFrame, landed_files: DataFrame,
                        airport_lookup: DataFrame, carrier_snapshots: DataFrame, out_dir: str,
                        now, run_id: str, hubs: list[str] | None = None,
-                       file_filter=None, check: bool = True) -> dict:
+                       file_filter=None, check: bool = True, rules: DataFrame | None = None) -> dict:
     """Stage new files, load dimensions, insert new fact rows, run the checks and
-    log the run.  ``file_filter(col)`` limits the files (e.g. one month's)."""
+    log the run.  ``file_filter(col)`` limits the files (e.g. one month's).
+
+    With declared ``rules``, staging rows that fail one of severity ERROR go to
+    the ``quarantine`` table, replaced by each load, and stay out of the fact.
+    """
     hubs = DEFAULT_HUBS if hubs is None else hubs
     started = now_utc()
     name_filter = file_filter(F.col("file_name")) if file_filter else None
@@ -99,6 +103,10 @@ def run_warehouse_load(spark: SparkSession, flight_rows: DataFrame, landed_files
     staging = staging_table(spark, out_dir)
     load_dimensions(spark, staging, airport_lookup, carrier_snapshots, out_dir, now, hubs)
     candidates = staging if file_filter is None else staging.where(file_filter(F.col("SourceFile")))
+    if rules is not None:
+        active = Q.active_rules(rules)
+        Q.quarantine_by_rule(candidates, active, "FlightID", now).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+        candidates = candidates.where(Q.passes_severity(candidates, active))
     fact = build_warehouse_fact(loadable_rows(candidates, carrier_snapshots), now, run_id)
     fact = fact.withColumn("FactMonth", (F.col("DateKey") / 100).cast("int"))
     obs = Observation("fact")
@@ -191,8 +199,20 @@ def flatten_star(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def star_invariant_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the star and return its five invariant checks."""
-    out_dir = load_star(spark, tables_dir, check=False)
-    return star_checks(spark, out_dir)
+    return verify_star(spark, load_star(spark, tables_dir, check=False))
+
+
+def verify_star(spark: SparkSession, out_dir: str, must_pass: bool = False) -> DataFrame:
+    """Run the checks over the star under ``out_dir`` and log the run, FAILED if one
+    fails.  With ``must_pass``, a failing check then raises an error."""
+    started = now_utc()
+    checks = star_checks(spark, out_dir)
+    failed = sorted(r.CheckName for r in checks.where(~F.col("Passed")).collect())
+    log_run(spark, f"{out_dir}/run_log", str(uuid.uuid4()), "star_checks", "onprem", started, now_utc(),
+            "FAILED" if failed else "SUCCEEDED", error="failed checks: " + ", ".join(failed) if failed else None)
+    if must_pass:
+        Q.assert_invariants(checks)
+    return checks
 
 
 def latest_file_month(landed_files: DataFrame):
@@ -229,12 +249,12 @@ def trace_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trace each fact row to its staging row, source file, staged landing and run.
 
     The run of a file is the staging run for that file whose first start is the
-    earliest at or after the landing time.  Files and runs are resolved per file
-    (a small table) before joining the fact through its staging id.
+    earliest at or after the landing time.  Files and runs are resolved per file;
+    a staging id contains its landing, so the fact is joined to that small table
+    alone and staging is not read.
     """
     out_dir = load_star(spark, tables_dir, check=False)
     fact = fact_table(spark, out_dir)
-    staging = staging_table(spark, out_dir).select(F.col("FlightID").alias("StagingFlightID"), "SourceFile")
     files = read_table(spark, tables_dir, "landed_files")
     earliest = files.groupBy(F.col("file_name").alias("SourceFile")).agg(
         F.min_by(F.struct("landing_id", "landed_at"), F.struct("landed_at", "landing_id")).alias("_l"))
@@ -246,8 +266,8 @@ def trace_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
     per_file = per_file.groupBy("SourceFile").agg(
         F.first(F.col("_l.landing_id")).alias("LandingId"),
         F.min_by("run_id", F.struct("_started", "run_id")).alias("RunId"))
-    traced = fact.select("FlightHK", "StagingFlightID").join(staging, "StagingFlightID", "left")
-    return traced.join(per_file, "SourceFile", "left").select(
+    traced = fact.select("FlightHK", "StagingFlightID", F.expr(f"StagingFlightID div {LINES_PER_LANDING}").alias("LandingId"))
+    return traced.join(broadcast_if_small(per_file), "LandingId", "left").select(
         "FlightHK", "StagingFlightID", "SourceFile", "LandingId", "RunId")
 
 

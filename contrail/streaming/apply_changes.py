@@ -1,17 +1,17 @@
 """Merging a flight change feed into the gold flights table, in batch or as a stream.
 
-The gold table keeps one row per flight: the winning change's position,
-delivery time, operation and image, with ``IsDeleted`` marking a delete.  A
-batch of changes is merged by reducing the batch together with the gold rows
-of the same flights to the greatest change per flight, under one total order:
-log position, then delivery time, then operation and image.  Because that is a
-maximum, the result is the same for any batching, any order of arrival and any
-re-delivery, and a late or replayed insert of a deleted flight loses to the
-delete (it has an older position).  Delete markers stay until
-``purge_deleted`` drops those older than a retention period.
-
-The table is partitioned by a hash bucket of the flight id, so a batch
-rewrites only the buckets its flights fall in.
+Each batch is reduced to the greatest change per flight and appended, with
+``IsDeleted`` marking a delete; reading the table reduces what all batches left
+for a flight in the same way, under one total order: log position, then delivery
+time, then operation and image.  Because that is a maximum, the result is the
+same for any batching, any order of arrival and any re-delivery, and a late or
+replayed insert of a deleted flight loses to the delete (it has an older
+position).
+
+A batch costs what it holds, however large the table is.  ``compact`` folds the
+batches together from time to time and can drop delete markers whose retention
+has passed.  It rewrites the table by hash buckets of the flight id; readers
+don't rely on them, so their number may change.
 """
 
 from __future__ import annotations
@@ -44,13 +44,18 @@ GOLD_SCHEMA = ", ".join(
                                                                          "FlightBucket int"])
 
 
-def read_gold(spark: SparkSession, gold_path: str) -> DataFrame | None:
-    """The stored gold table, or None before its first write."""
+def _stored(spark: SparkSession, gold_path: str) -> DataFrame | None:
     if not sinks.path_exists(spark, gold_path):
         return None
     return spark.read.schema(GOLD_SCHEMA).parquet(gold_path)
 
 
+def read_gold(spark: SparkSession, gold_path: str) -> DataFrame | None:
+    """One row per flight, delete markers included; None before the first write."""
+    stored = _stored(spark, gold_path)
+    return None if stored is None else reduce_latest(stored)
+
+
 def _bucket(buckets: int):
     return F.pmod(F.xxhash64(F.col("FlightID")), F.lit(buckets)).cast("int")
 
@@ -66,45 +71,29 @@ def feed_to_gold_rows(feed: DataFrame, buckets: int) -> DataFrame:
 
 
 def reduce_latest(rows: DataFrame) -> DataFrame:
-    """The greatest row per flight under the merge order (one hash aggregate)."""
+    """The greatest row per flight under the merge order (one aggregate)."""
     rest = [c for c in STORED if c not in ("FlightID", *ORDER)]
     best = F.max(F.struct(*[F.col(c) for c in ORDER], *[F.col(c) for c in rest])).alias("_r")
     return rows.groupBy("FlightID").agg(best).select(
         "FlightID", *[F.col("_r." + c).alias(c) for c in ORDER + rest]).select(*STORED)
 
 
-def _drop_expired_markers(rows: DataFrame, cutoff) -> DataFrame:
-    if cutoff is None:
-        return rows
-    return rows.where(~(F.col("IsDeleted") & F.coalesce(F.col("_CommitAt") < F.lit(cutoff), F.lit(False))))
-
-
 def apply_change_batch(spark: SparkSession, feed_batch: DataFrame, gold_path: str,
                        buckets: int = DEFAULT_BUCKETS, retention_minutes: int | None = None) -> None:
     """Merge one batch of raw feed rows into the gold table at ``gold_path``.
 
-    With ``retention_minutes``, the buckets this batch rewrites anyway also drop
-    delete markers committed more than that long before the newest change of
-    the batch.  A change arriving later than the retention could then revive a
+    With ``retention_minutes``, the table is compacted afterwards without the
+    delete markers committed more than that long before the newest change of the
+    batch.  A change arriving later than the retention could then revive a
     flight, so choose a retention beyond the latest expected arrival (the feed's
     own retention).
     """
     incoming = feed_to_gold_rows(feed_batch, buckets)
-    cutoff = None
+    sinks.append_batch(reduce_latest(incoming), gold_path, ["FlightBucket"])
     if retention_minutes is not None:
         newest = incoming.agg(F.max("_CommitAt")).first()[0]
-        cutoff = None if newest is None else newest - dt.timedelta(minutes=int(retention_minutes))
-    gold = read_gold(spark, gold_path)
-    if gold is None:
-        merged = _drop_expired_markers(reduce_latest(incoming), cutoff)
-        merged.write.mode("append").partitionBy("FlightBucket").parquet(gold_path)
-        return
-    touched = sinks._touched_values(incoming, ["FlightBucket"])
-    if not touched:
-        return
-    existing = gold.where(sinks._partition_filter(["FlightBucket"], touched)).select(*STORED)
-    merged = _drop_expired_markers(reduce_latest(existing.unionByName(incoming.select(*STORED))), cutoff)
-    sinks._rewrite_partitions(spark, merged, gold_path, ["FlightBucket"], touched)
+        if newest is not None:
+            compact(spark, gold_path, newest - dt.timedelta(minutes=int(retention_minutes)), buckets)
 
 
 def gold_flights(spark: SparkSession, gold_path: str) -> DataFrame:
@@ -112,14 +101,23 @@ def gold_flights(spark: SparkSession, gold_path: str) -> DataFrame:
     return read_gold(spark, gold_path).where(~F.col("IsDeleted")).select(*GOLD_COLUMNS)
 
 
+def compact(spark: SparkSession, gold_path: str, deleted_before: dt.datetime | None = None,
+            buckets: int = DEFAULT_BUCKETS) -> None:
+    """Rewrite the table with one row per flight, without the delete markers
+    committed before ``deleted_before``.  No batch may be applied meanwhile."""
+    rows = read_gold(spark, gold_path)
+    if rows is None:
+        return
+    if deleted_before is not None:
+        rows = rows.where(~(F.col("IsDeleted") & F.coalesce(F.col("_CommitAt") < F.lit(deleted_before), F.lit(False))))
+    rows = rows.withColumn("FlightBucket", _bucket(buckets))
+    written = sinks._touched_values(_stored(spark, gold_path), ["FlightBucket"])
+    sinks._rewrite_partitions(spark, rows, gold_path, ["FlightBucket"], written)
+
+
 def purge_deleted(spark: SparkSession, gold_path: str, older_than: dt.datetime) -> None:
     """Drop delete markers committed before ``older_than`` (retention passed)."""
-    gold = read_gold(spark, gold_path)
-    old = F.col("IsDeleted") & F.coalesce(F.col("_CommitAt") < F.lit(older_than), F.lit(False))
-    touched = sinks._touched_values(gold.where(old), ["FlightBucket"])
-    if touched:
-        keep = gold.where(sinks._partition_filter(["FlightBucket"], touched) & ~old).select(*STORED)
-        sinks._rewrite_partitions(spark, keep, gold_path, ["FlightBucket"], touched)
+    compact(spark, gold_path, older_than)
 
 
 def stream_apply_changes(spark: SparkSession, source_path: str, schema, gold_path: str,

@@ -140,17 +140,57 @@ def test_incremental_pull_advances_and_is_restart_safe(spark, sf001, tmp_dir):
     n = first.count()
     feed = read_table(spark, sf001, "change_feed")
     top = feed.agg(F.max("start_lsn")).first()[0]
-    wm = spark.read.parquet(f"{tmp_dir}/feed_positions").where("table_name = 'flights_capture'").first()
+    newest = lambda: (spark.read.parquet(f"{tmp_dir}/feed_positions").where("table_name = 'flights_capture'")
+                      .orderBy(F.desc("last_lsn")).first())
+    wm = newest()
     assert bytes(wm.last_lsn) == bytes(top) and wm.last_row_count == n
     again = P.cdc_incremental_pull(spark, sf001, now=dt.datetime(2025, 1, 2), out_dir=tmp_dir)
     assert again.count() == 0
-    wm2 = spark.read.parquet(f"{tmp_dir}/feed_positions").where("table_name = 'flights_capture'").first()
+    wm2 = newest()
     assert wm2.last_run_at == wm.last_run_at
     old = read_table(spark, sf001, "feed_positions").where("table_name = 'flights_capture'").first().last_lsn
     expected = C.changes_between(feed, bytes(old), bytes(top), lower_inclusive=False).count()
     assert n == expected
 
 
+def test_a_stopped_pull_delivers_each_change_once_though_the_feed_grew(spark, sf001, tmp_dir, monkeypatch):
+    feed = read_table(spark, sf001, "change_feed")
+    lsns = sorted(bytes(r[0]) for r in feed.select("start_lsn").distinct().collect())
+    early = feed.where(F.col("start_lsn") <= F.lit(lsns[len(lsns) // 2]))
+    positions, out = os.path.join(tmp_dir, "positions"), os.path.join(tmp_dir, "pulled")
+    read_table(spark, sf001, "feed_positions").withColumn("last_lsn", F.lit(None).cast("binary")).write.parquet(positions)
+    pull = lambda f: P.pull_incremental(spark, f, positions, "flights_capture", dt.datetime(2025, 1, 1), out)
+    with monkeypatch.context() as m:
+        def stop(*_):
+            raise InterruptedError
+        m.setattr(P, "_advance_watermark", stop)
+        try:
+            pull(early)
+        except InterruptedError:
+            pass
+    cols = ["StartLSN", "SeqVal", "Operation", "FlightID"]
+    both = _rows(pull(feed), cols) + _rows(pull(feed), cols)
+    assert sorted(both) == _rows(C.changes_between(feed, lsns[0], lsns[-1]), cols)
+    assert spark.read.parquet(out).count() == len(both)
+
+
+def test_a_batch_adds_files_and_any_bucket_count_gives_the_same_gold(spark, sf001, tmp_dir):
+    feed = read_table(spark, sf001, "change_feed")
+    gold = os.path.join(tmp_dir, "gold")
+    files = lambda: {os.path.join(d, f) for d, _, names in os.walk(gold) for f in names if f.endswith(".parquet")}
+    small = F.col("flight_id") % 50 == 0
+    AC.apply_change_batch(spark, feed.where(~small), gold, buckets=4)
+    before = files()
+    AC.apply_change_batch(spark, feed.where(small), gold, buckets=7)
+    AC.apply_change_batch(spark, feed.where(~small).limit(100), gold, buckets=5)
+    assert before < files()
+    cols = ["FlightID", "StartLSN", "SeqVal", *IMAGE]
+    expected = _rows(P.cdc_apply_to_gold(spark, sf001, os.path.join(tmp_dir, "one")), cols)
+    assert _rows(AC.gold_flights(spark, gold), cols) == expected
+    AC.compact(spark, gold, buckets=3)
+    assert _rows(AC.gold_flights(spark, gold), cols) == expected
+
+
 def test_expire_changes_statuses(spark, sf001):
     feed = read_table(spark, sf001, "change_feed")
     lo, hi, newest = feed.agg(F.min("start_lsn"), F.max("start_lsn"), F.max("commit_at")).first()

@@ -101,3 +101,23 @@ def test_calendar_fiscal_year_and_weekdays(spark):
     assert (june30.FiscalYear, june30.FiscalQuarter, june30.IsWeekend, june30.DayOfWeek) == (2024, 4, True, 1)
     assert (july1.FiscalYear, july1.FiscalQuarter, july1.IsWeekend, july1.DateKey) == (2025, 1, False, 20240701)
     assert july1.MonthName == "July" and july1.DayName == "Monday"
+
+
+def test_rows_failing_a_declared_error_rule_stay_out_of_the_fact(spark, sf001, tmp_dir):
+    now = dt.datetime(2025, 1, 1)
+    # A rule made up for the test: short flights are not allowed.
+    rules = spark.createDataFrame([(1, "staging_flights", "Distance", "custom", "Distance > 500", "error", True)],
+                                  "rule_id int, table_name string, column_name string, rule_type string, "
+                                  "rule_definition string, severity string, is_active boolean")
+    W.run_warehouse_load(spark, *W._sources(spark, sf001), tmp_dir, now, "r1", check=False, rules=rules)
+    staging = staging_table(spark, tmp_dir)
+    barred = staging.where("Distance <= 500").select(F.col("FlightID").alias("StagingFlightID"))
+    fact = W.fact_table(spark, tmp_dir)
+    assert barred.count() > 0 and fact.count() > 0
+    assert fact.join(barred, "StagingFlightID", "left_semi").count() == 0
+    assert spark.read.parquet(f"{tmp_dir}/quarantine").count() == barred.count()
+    # Staging has more rows than the fact, so the count check fails and so does the run.
+    checks = W.verify_star(spark, tmp_dir)
+    assert checks.where("not Passed").count() > 0
+    log = spark.read.parquet(f"{tmp_dir}/run_log").where("PipelineName = 'star_checks'").collect()
+    assert [r.Status for r in log] == ["FAILED"]
