@@ -58,10 +58,11 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
             now = out.groupBy(d).agg((F.sum(F.col("tokens") * F.col("factor")) / total).alias("now"))
             scale = now.join(target, d, "left").select(
                 d, F.when(F.col("now") > 0, F.coalesce("target", F.lit(0.0)) / F.col("now")).otherwise(0.0).alias("scale"))
-            out = (out.join(scale, d).withColumn("factor", F.col("factor") * F.col("scale"))
-                   .withColumn(f"off_{d}", F.when(F.col("factor") > 0, F.abs(F.col("scale") - 1)).otherwise(0.0)).drop("scale"))
+            # Each step reads its input twice, so steps left in one plan would double it every time.
+            out = materialize(
+                out.join(scale, d).withColumn("factor", F.col("factor") * F.col("scale"))
+                .withColumn(f"off_{d}", F.when(F.col("factor") > 0, F.abs(F.col("scale") - 1)).otherwise(0.0)).drop("scale"))
             off = F.greatest(off, F.max(f"off_{d}"))
-        out = materialize(out)
         worst = out.agg(off).first()[0] or 0.0
         out = out.drop(*[f"off_{d}" for d in fixed])
         if worst <= TOLERANCE:
