@@ -26,6 +26,7 @@ BUCKETS = 1 << 18
 #: At most so many rated texts are used for training.
 TRAINING_TEXTS = 12_000
 MIN_TEXTS = 5
+BLOCK_TEXTS = 1_000
 CACHED_WORDS = 400_000
 _EDGES = re.compile(rb"^([^0-9A-Za-z\x80-\xff]*)(.*?)([^0-9A-Za-z\x80-\xff]*)$", re.DOTALL)
 
@@ -86,13 +87,17 @@ def fit(features: list[np.ndarray], grades: np.ndarray, sparsity: float = 2e-4,
     stay at zero.  Grades count from 0, as places in GRADES.
     """
     levels = len(GRADES)
-    texts, counts = len(features), np.bincount(np.concatenate([*features, np.zeros(0, np.int32)]), minlength=BUCKETS)
+    texts, counts = len(features), np.zeros(BUCKETS, np.int64)
+    for f in features:
+        counts[f] += 1  # a text has each bucket once
     used = np.flatnonzero(counts >= MIN_TEXTS)
     place = np.full(BUCKETS, -1, np.int32)
     place[used] = np.arange(len(used))
-    columns = [c[c >= 0] for c in (place[f] for f in features)]
-    rows = np.repeat(np.arange(texts), [len(c) for c in columns])
-    columns = np.concatenate([*columns, np.zeros(0, np.int32)])
+    blocks = []  # texts by number and the places of their buckets, in blocks that keep memory low
+    for at in range(0, texts, BLOCK_TEXTS):
+        columns = [c[c >= 0] for c in (place[f] for f in features[at:at + BLOCK_TEXTS])]
+        rows = np.repeat(np.arange(at, at + len(columns), dtype=np.int32), [len(c) for c in columns])
+        blocks.append((rows, np.concatenate(columns)))
     at_least = grades[:, None] >= np.arange(1, levels)
     thresholds = -np.linspace(1, 0.5, levels - 1)
     # Scaling by document frequency keeps frequent words from setting the pace for all.
@@ -101,13 +106,17 @@ def fit(features: list[np.ndarray], grades: np.ndarray, sparsity: float = 2e-4,
     ahead, momentum, step = weights.copy(), 1.0, 0.5
     squares = np.full(len(used), 1e-8)
     for _ in range(rounds):
-        score = np.bincount(rows, ahead[columns], texts)
+        score = np.zeros(texts)
+        for rows, columns in blocks:
+            score += np.bincount(rows, ahead[columns], texts)
         tails = 1 / (1 + np.exp(np.clip(thresholds - score[:, None], -60, 60)))
         # P(grade = k) is a difference of neighbouring tails; this is the slope of its log.
         upper = np.hstack([np.ones((texts, 1)), tails])[np.arange(texts), grades]
         lower = np.hstack([tails, np.zeros((texts, 1))])[np.arange(texts), grades]
         pull = (1 - upper - lower) / texts
-        slope = np.bincount(columns, pull[rows], len(used))
+        slope = np.zeros(len(used))
+        for rows, columns in blocks:
+            slope += np.bincount(columns, pull[rows], len(used))
         squares = 0.9 * squares + 0.1 * slope ** 2
         rate = step * np.minimum(pace, 1 / np.sqrt(squares))
         moved = ahead + rate * slope
