@@ -10,8 +10,10 @@ run costs one stage at most.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from contrail.llm import mixing, near_copies, packing, quality_model, quality_rules
+from contrail.llm.subwords import vocabulary_path
 from contrail.sources.tables import new_output_dir, read_table
 
 
@@ -32,7 +34,8 @@ def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return packing.packed_pieces(docs)
+    packed = packing.pack_documents(docs, vocabulary_path())
+    return packed.withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [

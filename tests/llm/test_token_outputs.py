@@ -10,6 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+import corpus_pipeline
 from contrail.llm import packing, token_files
 from contrail.llm.subwords import ChunkEncoder, encoder, vocabulary_path
 
@@ -115,3 +116,9 @@ def test_packed_pieces_hold_the_documents_ids(spark):
     digests = packing.packed_pieces(docs)
     assert "ids" not in digests.columns
     assert sorted(r.ids_crc32 for r in digests.collect())[0] >= 0 and zlib.crc32(b"") == 0
+
+
+def test_the_pipeline_ends_in_sequences_of_token_ids(spark, tmp_dir):
+    got = corpus_pipeline.pack_sequences(spark, spark.createDataFrame([(1, "one two three")], "doc_id long, text string"), tmp_dir).collect()
+    ids = whole("one two three") + [1]
+    assert [(r.ids, r.ids_crc32) for r in got] == [(data := struct.pack(f"<{len(ids)}I", *ids), zlib.crc32(data))]
