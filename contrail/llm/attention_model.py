@@ -27,11 +27,11 @@ from contrail.llm.shards import Shard, open_shard
 from contrail.llm.subwords import encoder, vocabulary_path
 from contrail.sources.tables import new_output_dir, read_table
 
-WINDOW = 32
-STEP = 24
+WINDOW = 64
+STEP = 48
 WIDTH = 16
 FEATURES = 8192
-FREQUENT = 31
+FREQUENT = 63
 CLASSES = 2 * (FREQUENT + 1)
 IDS = 1 << 16
 BLOCK_BYTES = 8_000_000

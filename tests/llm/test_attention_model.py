@@ -43,7 +43,7 @@ def test_slopes_equal_finite_differences():
         assert slopes[name][at] == pytest.approx((up - down) / 2e-4, rel=1e-2, abs=1e-6)
 
 
-@pytest.mark.parametrize("length", [1, 2, 23, 24, 25, 200])
+@pytest.mark.parametrize("length", [1, 2, 23, 24, 25, 47, 48, 49, 200])
 def test_windows_score_each_token_once_after_those_before_it(length):
     ids = np.arange(1, length + 1)
     first, _, wanted = am.batch_of(ids, ids, ids)
@@ -52,6 +52,15 @@ def test_windows_score_each_token_once_after_those_before_it(length):
     assert before.tolist() == [0, *ids[:-1]]
 
 
+def test_each_scored_token_sees_at_least_17_before_it():
+    ids = np.arange(1, 501)
+    first, _, wanted = am.batch_of(ids, ids, ids)
+    for window, targets in zip(first, wanted):
+        for place, target in enumerate(targets):
+            seen = window[:am.WINDOW - am.STEP + place + 1]
+            assert target < 0 or np.count_nonzero(seen) >= min(target - 1, 17)
+
+
 def test_scores_equal_plain_counts_and_context_helps(spark):
     rows = [(i, topical(i, 60), i % 5 == 1, 1, "x") for i in range(150)]
     rows += [(200, None, False, 1, "x"), (201, " \n", True, 1, "x"), (202, "Unheard Of", True, None, None), (None, "KING king", False, None, None),
