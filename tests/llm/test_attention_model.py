@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from contrail.llm import attention_model as am
-from contrail.llm.subwords import vocabulary_path
+from contrail.llm.subwords import encoder, vocabulary_path
 
 ROWS = "doc_id long, text string, held_out boolean, n long, word string"
 
@@ -24,17 +24,18 @@ def topical(seed: int, words: int) -> str:
 
 def test_slopes_equal_finite_differences():
     draw = np.random.default_rng(0)
-    first, last = draw.integers(0, 50, (2, 3, am.WINDOW))
-    wanted = draw.integers(-1, am.CLASSES, (3, am.STEP))
-    model = am.fit([])
-    w = {n: a.astype(np.float64) for n, a in model.weights.items()}
+    model = am.new_model(draw.integers(1, 9, 600))
+    w = model.weights = {n: a.astype(np.float64) for n, a in model.weights.items()}
+    read = draw.integers(0, 600, (3, am.WINDOW))
+    wanted = draw.integers(-1, 600, (3, am.STEP))
+    wanted[0, 0] = 599
 
     def loss():
-        chances = am.AttentionModel(w, model.classes).log_chances(first, last, np.maximum(wanted, 0))
-        return -chances[wanted >= 0].mean()
+        return -model.log_chances(read, wanted)[wanted >= 0].mean()
 
-    slopes = am._gradients(w, first, last, wanted)
-    for name, at in [("q", (1, 2)), ("k", (0, 3)), ("v", (4, 4)), ("out", (2, 7)), ("bias", (9,)), ("first", (first[0, 5], 1)), ("last", (last[1, 30], 2))]:
+    slopes = model.slopes(read, wanted)
+    for name, at in [("q", (1, 2)), ("k", (0, 3)), ("v", (4, 4)), ("class", (7, 2)), ("class_bias", (9,)), ("own", (599, 3)),
+                     ("own_bias", (599,)), ("read", (read[0, 5], 1)), ("read", (read[1, 100], 2))]:
         w[name][at] += 1e-4
         up = loss()
         w[name][at] -= 2e-4
@@ -43,22 +44,42 @@ def test_slopes_equal_finite_differences():
         assert slopes[name][at] == pytest.approx((up - down) / 2e-4, rel=1e-2, abs=1e-6)
 
 
-@pytest.mark.parametrize("length", [1, 2, 23, 24, 25, 47, 48, 49, 200])
+@pytest.mark.parametrize("length", [1, 2, 23, 24, 25, 47, 48, 49, 119, 120, 121, 200, 500])
 def test_windows_score_each_token_once_after_those_before_it(length):
-    ids = np.arange(1, length + 1)
-    first, _, wanted = am.batch_of(ids, ids, ids)
+    ids = np.arange(length)
+    read, wanted = am.windows_of(ids)
     assert wanted[wanted >= 0].tolist() == ids.tolist()
-    before = first[:, -am.STEP:][wanted >= 0]
-    assert before.tolist() == [0, *ids[:-1]]
+    before = read[:, -am.STEP:][wanted >= 0]
+    assert before.tolist() == ids.tolist()  # each is read as its number + 1
 
 
 def test_each_scored_token_sees_at_least_17_before_it():
-    ids = np.arange(1, 501)
-    first, _, wanted = am.batch_of(ids, ids, ids)
-    for window, targets in zip(first, wanted):
+    read, wanted = am.windows_of(np.arange(500))
+    for window, targets in zip(read, wanted):
         for place, target in enumerate(targets):
             seen = window[:am.WINDOW - am.STEP + place + 1]
-            assert target < 0 or np.count_nonzero(seen) >= min(target - 1, 17)
+            assert target < 0 or np.count_nonzero(seen) >= min(target, 17)
+
+
+def test_chances_of_all_subwords_add_up_to_one():
+    counts = np.random.default_rng(1).integers(0, 5, 900)
+    model = am.new_model(counts)
+    read = np.random.default_rng(2).integers(0, 500, (1, am.WINDOW))
+    total = 0.0
+    for number in model.numbers:
+        wanted = np.full((1, am.STEP), -1)
+        wanted[0, 50] = number
+        total += np.exp(model.log_chances(read, wanted)[0, 50])
+    assert total == pytest.approx(1, abs=1e-4)
+
+
+def test_subwords_inside_a_word_are_read():
+    # Made-up words that begin and end alike.
+    words = ["xqzwvkjxq", "xqbbgfpxq"]
+    known = encoder(vocabulary_path())
+    got = am.subword_lists([*(w.encode() for w in words), am.END], vocabulary_path()).to_pylist()
+    assert got == [*(known._tokenizer.encode(w, add_special_tokens=False).ids for w in words), [known.size]]
+    assert all(len(ids) > 2 for ids in got[:2])
 
 
 def test_scores_equal_plain_counts_and_context_helps(spark):
