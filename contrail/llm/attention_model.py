@@ -8,7 +8,7 @@ windows that overlap, so that every subword is scored once and always with conte
 Tasks cut what they read into blocks of bounded size and keep each as a file of
 numbered words.  Only a block's distinct words travel: they are counted over the
 corpus, and the counts return to the block, so no task holds the whole vocabulary.
-In each round every task goes on from the
+The model learns from all training texts: in each round every task goes on from the
 same weights with a part of its blocks' texts, and the mean of what they reach,
 weighted by subwords, starts the next round.
 """
@@ -40,8 +40,6 @@ FREQUENT = 127
 SHARED_CLASSES = 32
 BLOCK_BYTES = 8_000_000
 ROUNDS = 4
-#: The weights are fitted on about so many texts; all counts cover the corpus.
-TRAINING_TEXTS = 2_000
 #: Small corpora are read again until each task has made so many steps in a round.
 LEAST_STEPS = 100
 BATCH = 32
@@ -210,7 +208,7 @@ def _all_windows(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.nd
 
 
 def learn_attention(spark: SparkSession, folder: str, blocks: list[int], ids: int) -> AttentionModel:
-    """Learn from training texts of ``blocks``, whose words have subword ids below ``ids``."""
+    """Learn from all training texts of ``blocks``, whose words have subword ids below ``ids``."""
     tasks = max(1, min(len(blocks), spark.sparkContext.defaultParallelism))
     each_task = spark.range(0, tasks, 1, tasks)
 
@@ -244,7 +242,7 @@ def learn_attention(spark: SparkSession, folder: str, blocks: list[int], ids: in
 
 def _learn_part(batches: Iterator[pa.RecordBatch], folder: str, blocks: list[int], tasks: int, n: int,
                 model: AttentionModel, squares: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
-    """Learn from some of every ROUNDS-th training text of a task's blocks, from the ``n``-th on."""
+    """Learn from every ROUNDS-th training text of a task's blocks, from the ``n``-th on."""
     for task in (t for b in batches for t in b.column(0).to_pylist()):
         draw = np.random.default_rng((n, task))
         steps = tokens = 0
@@ -255,7 +253,7 @@ def _learn_part(batches: Iterator[pa.RecordBatch], folder: str, blocks: list[int
             before = steps
             for block in blocks[task::tasks]:
                 rows = _read_table(folder, f"{block}-texts")
-                training = np.flatnonzero(~rows["held_out"].to_numpy())[n::ROUNDS][:max(1, TRAINING_TEXTS // ROUNDS // len(blocks))]
+                training = np.flatnonzero(~rows["held_out"].to_numpy())[n::ROUNDS]
                 if not len(training):
                     continue
                 read, wanted, _ = _all_windows(_block_texts(rows.take(training), _read_table(folder, f"{block}-words"), model.numbers))

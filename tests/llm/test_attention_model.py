@@ -7,6 +7,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from contrail.llm import attention_model as am
@@ -100,5 +101,21 @@ def test_scores_equal_plain_counts_and_context_helps(spark):
     assert sum(r.score for r in held) > 0.75 * sum(r.base_score for r in held)
 
 
+def test_every_training_text_is_learnt_from(spark, tmp_dir):
+    rows = [(i, f"text {i}", i % 5 == 1) for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, held_out boolean").coalesce(1)
+    blocks = sorted({r.block for r in docs.mapInArrow(lambda b: am._number_words(b, tmp_dir, vocabulary_path(), 9000), am._WORDS).collect()})
+    assert len(blocks) > 1
+    encode = encoder(vocabulary_path()).encode
+    expected = sum(len(encode(text)) // 4 + 1 for _, text, held_out in rows if not held_out)
+    model = am.new_model(np.ones(encoder(vocabulary_path()).size + 1, int))
+    squares = {n: np.ones_like(a) for n, a in model.weights.items()}
+    learnt = 0
+    for n in range(am.ROUNDS):
+        task = pa.record_batch({"id": [0]})
+        learnt += next(am._learn_part(iter([task]), tmp_dir, blocks, 1, n, model, squares))["tokens"][0].as_py()
+    assert learnt == expected
+
+
 def test_an_empty_table_has_no_scores(spark):
     assert am.score_texts(spark.createDataFrame([], ROWS), vocabulary_path()).count() == 0
