@@ -23,7 +23,9 @@ SPACES = b" \t\n\v\f\r"
 SYMBOLS = b"#*$%&|<>"
 CAPITALS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-            "n_lines", "n_capitals", "n_exclaims", "n_distinct_words", "n_echoes")
+            "n_lines", "n_capitals", "n_exclaims", "n_distinct_words", "n_echoes", "n_distinct_nearby")
+#: Long texts repeat more words than short ones, so distinct words are counted anew after so many words.
+NEARBY = 1000
 
 #: Rules in the order of their bits: a rule is never renumbered, only added at the end.
 RULES: dict[str, str] = {
@@ -34,7 +36,7 @@ RULES: dict[str, str] = {
     "shouting": "10 * n_capitals > 3 * word_chars",
     "exclamations": "10 * n_exclaims > n_words",
     "word_runs": "10 * n_echoes > n_words",
-    "few_distinct_words": "n_words >= 50 and n_words < 1000 and 100 * n_distinct_words < 15 * n_words",
+    "few_distinct_words": "n_words >= 50 and 100 * n_distinct_nearby < 15 * n_words",
     "long_words": "word_chars > 20 * n_words",
 }
 
@@ -72,7 +74,8 @@ def measure(text: str | None) -> tuple[int, ...]:
                 covered = i + 3
     lines = [line for line in data.split(b"\n") if line.strip()]
     return (len(words), len(text) - amount(SPACES), amount(SYMBOLS), len(lines) - len(set(lines)), repeated,
-            len(lines), amount(CAPITALS), data.count(b"!"), len(set(words)), sum(map(bytes.__eq__, words, words[1:])))
+            len(lines), amount(CAPITALS), data.count(b"!"), len(set(words)), sum(map(bytes.__eq__, words, words[1:])),
+            sum(len(set(words[at:at + NEARBY])) for at in range(0, len(words), NEARBY)))
 
 
 @arrow_udf(StructType([StructField(m, LongType()) for m in MEASURES]))

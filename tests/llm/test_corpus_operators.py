@@ -65,6 +65,15 @@ def test_ledger_has_all_rows_and_policies_read_its_bits(odd_docs, no_docs):
     assert quality_rules.rule_costs(quality_rules.rule_ledger(no_docs), quality_rules.STRICT).count() == 0
 
 
+def test_long_texts_need_distinct_words_too(spark):
+    # Made-up junk: a hundred words, shuffled.
+    pick = random.Random(0)
+    rows = [(n, " ".join(f"w{pick.randrange(100)}" for _ in range(n))) for n in (999, 1000, 5000)] + [(1, prose(3, 5000))]
+    bit = 1 << list(quality_rules.RULES).index("few_distinct_words")
+    ledger = quality_rules.rule_ledger(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc.doc_id for r in ledger.collect() if r.failed_rules & bit} == {999, 1000, 5000}
+
+
 def test_rule_costs_equal_dropping_each_rule(odd_docs):
     bits = [r.failed_rules for r in quality_rules.rule_ledger(odd_docs).collect()]
     costs = {r.rule: r for r in quality_rules.rule_costs(quality_rules.rule_ledger(odd_docs), quality_rules.STRICT).collect()}
