@@ -6,10 +6,9 @@ binary and Spark compares binary values as unsigned bytes, which is the order of
 the log.  Operations: 1 delete, 2 insert, 3 update before-image, 4 update
 after-image.
 
-Every reduction here is a hash aggregate keyed by the row id (``max_by`` /
-``min_by`` on a struct of the position), so it combines map-side and a flight
-with many changes never needs all of them in one task; no window over a key is
-used.
+Every reduction here is an aggregate keyed by the row id (the greatest or least
+struct that starts with the position), so it combines map-side and a flight with
+many changes never needs all of them in one task; no window over a key is used.
 """
 
 from __future__ import annotations
@@ -67,8 +66,7 @@ def latest_change(feed: DataFrame, key: str = "flight_id", image: list[str] | No
     result, and neither does the order rows arrive in.  Two different images at
     one position (a corrupt capture) are settled by the later delivery
     (``tiebreak``), then by the operation and image themselves, so the pick is
-    deterministic.  It is one ``max`` over a struct: a hash aggregate that
-    combines map-side.
+    deterministic.  It is one ``max`` over a struct, which combines map-side.
     """
     image = list(FLIGHT_IMAGE if image is None else image)
     tiebreak = tuple(t for t in tiebreak if t in feed.columns)
@@ -198,13 +196,23 @@ def apply_changes(target: DataFrame | None, changes: DataFrame, key: str = "Flig
     return merged.select(key, *[F.col("_c." + c).alias(c) for c in carried])
 
 
-def read_watermark(watermarks: DataFrame, table_name: str):
-    """The stored ``last_lsn`` of ``table_name`` (``None`` when unset or absent).
+def read_position(watermarks: DataFrame, table_name: str) -> tuple[int, bytes | None]:
+    """The number of the log that ``table_name`` is pulled from, and the last position
+    pulled (``None`` before the first pull and after a reset).
 
-    Pulls append a row each, and positions only grow: the greatest counts.
+    Every pull and every reset appends a row.  Positions only grow within one log, and
+    a log that restarts gets the next number, so the greatest of both counts.  Tables
+    without ``log_no`` have known a single log.
     """
-    last = watermarks.where(F.col("table_name") == table_name).agg(F.max("last_lsn")).first()[0]
-    return None if last is None else bytes(last)
+    log_no = F.coalesce(F.col("log_no"), F.lit(1)) if "log_no" in watermarks.columns else F.lit(1)
+    last = (watermarks.where(F.col("table_name") == table_name)
+            .agg(F.max(F.struct(log_no.alias("log_no"), "last_lsn")).alias("p")).first().p)
+    return (1, None) if last is None else (last.log_no, None if last.last_lsn is None else bytes(last.last_lsn))
+
+
+def read_watermark(watermarks: DataFrame, table_name: str) -> bytes | None:
+    """The last position pulled for ``table_name`` (see ``read_position``)."""
+    return read_position(watermarks, table_name)[1]
 
 
 def expire_changes(feed: DataFrame, last_lsn, table_name: str, now,

@@ -63,13 +63,14 @@ def build_warehouse_fact(staging: DataFrame, now, run_id: str) -> DataFrame:
         F.lit(run_id).alias("RunId"))
 
 
-def build_lake_fact(silver: DataFrame, now) -> DataFrame:
+def build_lake_fact(silver: DataFrame, now, keep: tuple[str, ...] = ()) -> DataFrame:
     """Lakehouse fact from silver rows, keyed by the natural flight identity.
 
     ``FlightHK`` hashes the ISO date, the codes and the departure clock; clocks
-    and the on-time flag come from silver.
+    and the on-time flag come from silver.  Columns to ``keep`` come first.
     """
     return silver.select(
+        *keep,
         composite_key(NATURAL_KEY).alias("FlightHK"),
         date_key("FlightDate").alias("DateKey"),
         code_key("CarrierCode").alias("CarrierHK"),

@@ -2,8 +2,9 @@
 
 Each batch is reduced to the greatest change per flight and appended, with
 ``IsDeleted`` marking a delete; reading the table reduces what all batches left
-for a flight in the same way, under one total order: log position, then delivery
-time, then operation and image.  Because that is a maximum, the result is the
+for a flight in the same way, under one total order: number of the log, position in
+it, then delivery time, then operation and image.  A change log that restarts at
+lower positions counts as the next log.  Because that is a maximum, the result is the
 same for any batching, any order of arrival and any re-delivery, and a late or
 replayed insert of a deleted flight loses to the delete (it has an older
 position).
@@ -27,7 +28,7 @@ from contrail.sources import sinks
 
 IMAGE = [STAGING_NAMES[c] for c in FLIGHT_IMAGE]
 GOLD_COLUMNS = ["FlightID", "StartLSN", "SeqVal", *IMAGE]
-ORDER = ["StartLSN", "SeqVal", "_ExtractedAt", "_Operation"]
+ORDER = ["LogNo", "StartLSN", "SeqVal", "_ExtractedAt", "_Operation"]
 STORED = ["FlightID", *ORDER, "_CommitAt", *IMAGE, "IsDeleted", "FlightBucket"]
 DEFAULT_BUCKETS = 16
 
@@ -39,7 +40,7 @@ IMAGE_TYPES = {"Year": "int", "Month": "int", "FlightDate": "date", "CarrierCode
                "DepDelay": "int", "ArrTime": "int", "ArrDelay": "int", "Cancelled": "int",
                "CancellationCode": "string", "Diverted": "int", "Distance": "int"}
 GOLD_SCHEMA = ", ".join(
-    ["FlightID bigint", "StartLSN binary", "SeqVal binary", "_ExtractedAt timestamp", "_Operation int",
+    ["FlightID bigint", "LogNo int", "StartLSN binary", "SeqVal binary", "_ExtractedAt timestamp", "_Operation int",
      "_CommitAt timestamp"] + [f"{c} {IMAGE_TYPES[c]}" for c in IMAGE] + ["IsDeleted boolean",
                                                                          "FlightBucket int"])
 
@@ -47,7 +48,7 @@ GOLD_SCHEMA = ", ".join(
 def _stored(spark: SparkSession, gold_path: str) -> DataFrame | None:
     if not sinks.path_exists(spark, gold_path):
         return None
-    return spark.read.schema(GOLD_SCHEMA).parquet(gold_path)
+    return spark.read.schema(GOLD_SCHEMA).parquet(gold_path).fillna(1, "LogNo")
 
 
 def read_gold(spark: SparkSession, gold_path: str) -> DataFrame | None:
@@ -60,10 +61,10 @@ def _bucket(buckets: int):
     return F.pmod(F.xxhash64(F.col("FlightID")), F.lit(buckets)).cast("int")
 
 
-def feed_to_gold_rows(feed: DataFrame, buckets: int) -> DataFrame:
+def feed_to_gold_rows(feed: DataFrame, buckets: int, log_no: int = 1) -> DataFrame:
     """Delivered changes (operations 1, 2, 4) in the stored gold layout."""
     rows = feed.where(F.col("operation").isin(*DELIVERED_OPS)).select(
-        F.col("flight_id").alias("FlightID"), F.col("start_lsn").alias("StartLSN"),
+        F.col("flight_id").alias("FlightID"), F.lit(log_no).alias("LogNo"), F.col("start_lsn").alias("StartLSN"),
         F.col("seq_val").alias("SeqVal"), F.col("extracted_at").alias("_ExtractedAt"),
         F.col("operation").alias("_Operation"), F.col("commit_at").alias("_CommitAt"),
         *[F.col(c).alias(STAGING_NAMES[c]) for c in FLIGHT_IMAGE])
@@ -79,16 +80,18 @@ def reduce_latest(rows: DataFrame) -> DataFrame:
 
 
 def apply_change_batch(spark: SparkSession, feed_batch: DataFrame, gold_path: str,
-                       buckets: int = DEFAULT_BUCKETS, retention_minutes: int | None = None) -> None:
+                       buckets: int = DEFAULT_BUCKETS, retention_minutes: int | None = None, log_no: int = 1) -> None:
     """Merge one batch of raw feed rows into the gold table at ``gold_path``.
 
+    All rows of a batch come from the change log with number ``log_no``.
+
     With ``retention_minutes``, the table is compacted afterwards without the
     delete markers committed more than that long before the newest change of the
     batch.  A change arriving later than the retention could then revive a
     flight, so choose a retention beyond the latest expected arrival (the feed's
     own retention).
     """
-    incoming = feed_to_gold_rows(feed_batch, buckets)
+    incoming = feed_to_gold_rows(feed_batch, buckets, log_no)
     sinks.append_batch(reduce_latest(incoming), gold_path, ["FlightBucket"])
     if retention_minutes is not None:
         newest = incoming.agg(F.max("_CommitAt")).first()[0]

@@ -163,7 +163,7 @@ def test_a_stopped_pull_delivers_each_change_once_though_the_feed_grew(spark, sf
     with monkeypatch.context() as m:
         def stop(*_):
             raise InterruptedError
-        m.setattr(P, "_advance_watermark", stop)
+        m.setattr(P, "advance_watermark", stop)
         try:
             pull(early)
         except InterruptedError:
