@@ -202,8 +202,10 @@ def scd2_history(snapshots: DataFrame, code: str = "carrier_code", date: str = "
     first snapshot and whenever the record hash differs from the previous
     listing's hash; an equal hash or a missing snapshot changes nothing, and a
     return to an old record opens a new version.  A version ends where the next
-    opens.  Windows are partitioned by code, one partition per carrier and its
-    dated listings, which stays small however many flights there are.
+    opens.  ``Listings`` holds the date and ``tiebreak`` of every snapshot that lists
+    the version, and ``LastListed`` its last date.  Windows are partitioned by code,
+    one partition per carrier and its dated listings, which stays small however many
+    flights there are.
     """
     from pyspark.sql import Window
 
@@ -212,11 +214,14 @@ def scd2_history(snapshots: DataFrame, code: str = "carrier_code", date: str = "
         F.col(tiebreak).alias("_t"), *[F.col(a) for a in attrs])
     rows = rows.withColumn("RecordHash", record_hash("CarrierCode", list(attrs)))
     per_day = rows.groupBy("CarrierCode", "_d").agg(
-        F.max_by(F.struct(*attrs, "RecordHash"), F.struct("_t", "RecordHash")).alias("_r"))
+        F.max(F.struct("_t", "RecordHash", *attrs)).alias("_r"))
     by_code = Window.partitionBy("CarrierCode").orderBy("_d")
-    changes = (per_day.withColumn("_prev", F.lag("_r.RecordHash").over(by_code))
-               .where(F.col("_prev").isNull() | (F.col("_prev") != F.col("_r.RecordHash"))))
-    versions = changes.withColumn("_next", F.lead("_d").over(by_code))
+    opens = ~F.col("_r.RecordHash").eqNullSafe(F.lag("_r.RecordHash").over(by_code))
+    versions = (per_day.withColumn("_opens", opens.cast("int")).withColumn("_version", F.sum("_opens").over(by_code))
+                .groupBy("CarrierCode", "_version").agg(
+                    F.min_by("_r", "_d").alias("_r"), F.min("_d").alias("_d"), F.max("_d").alias("LastListed"),
+                    F.sort_array(F.collect_list(F.struct("_d", "_r._t"))).alias("_listings")))
+    versions = versions.withColumn("_next", F.lead("_d").over(by_code))
     return versions.select(
         code_key("CarrierCode").alias("CarrierHK"), "CarrierCode",
         F.col("_r.carrier_name").alias("CarrierName"),
@@ -225,25 +230,24 @@ def scd2_history(snapshots: DataFrame, code: str = "carrier_code", date: str = "
         F.col("_d").cast("timestamp").alias("ValidFrom"),
         F.col("_next").cast("timestamp").alias("ValidTo"),
         F.col("_next").isNull().alias("IsCurrent"),
-        F.col("_r.RecordHash").alias("RecordHash"))
+        F.col("_r.RecordHash").alias("RecordHash"), "LastListed",
+        F.col("_listings").cast("array<struct<ListedOn: date, ExtractedAt: timestamp>>").alias("Listings"))
 
 
-def scd2_apply(dim: DataFrame | None, snapshots: DataFrame, **kwargs) -> DataFrame:
-    """Apply snapshots to an existing type 2 dimension.
+def scd2_apply(dim: DataFrame | None, snapshots: DataFrame) -> DataFrame:
+    """Apply snapshots to an existing type 2 dimension, in any order of arrival.
 
-    The existing versions and the new snapshots are folded together: every
-    existing version counts as a listing at its ``ValidFrom``.  Re-applying the
-    same snapshots therefore changes nothing, and versions never overlap.
+    The stored versions tell every earlier listing, so they are folded together with
+    the new ones as if all snapshots had come at once: a late snapshot can open a
+    version between others, split one in two or move a start back, and applying a
+    snapshot again changes nothing.
     """
-    hist = scd2_history(snapshots, **kwargs)
     if dim is None:
-        return hist
-    prior = dim.select(
-        F.col("CarrierCode").alias("carrier_code"),
-        F.to_date("ValidFrom").alias("snapshot_date"),
-        F.lit(None).cast("timestamp").alias("extracted_at"),
+        return scd2_history(snapshots)
+    earlier = dim.select(
+        F.col("CarrierCode").alias("carrier_code"), F.explode("Listings").alias("_l"),
         F.col("CarrierName").alias("carrier_name"), F.col("CarrierType").alias("carrier_type"),
-        F.col("Country").alias("country"))
-    listings = prior.unionByName(snapshots.select(prior.columns))
-    return scd2_history(listings, **kwargs)
-
+        F.col("Country").alias("country")).select(
+        "carrier_code", F.col("_l.ListedOn").alias("snapshot_date"), F.col("_l.ExtractedAt").alias("extracted_at"),
+        "carrier_name", "carrier_type", "country")
+    return scd2_history(earlier.unionByName(snapshots.select(earlier.columns)))

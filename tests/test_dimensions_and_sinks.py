@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import datetime as dt
+import itertools
 
 from pyspark.sql import functions as F
 
@@ -58,6 +59,23 @@ def test_type2_versions_open_close_and_reapply(spark):
     assert dim.where("IsCurrent").groupBy("CarrierCode").count().where("count > 1").count() == 0
 
 
+def test_every_order_of_snapshots_gives_the_same_history(spark):
+    jan, feb, mar = (dt.date(2024, m, 1) for m in (1, 2, 3))
+    # A keeps one record throughout; B changes in February and back, and ZZ is missing then.
+    snaps = {jan: [_snap(jan, "A", "A"), _snap(jan, "B", "Old"), _snap(jan, "ZZ", "Z")],
+             feb: [_snap(feb, "A", "A"), _snap(feb, "B", "New")],
+             mar: [_snap(mar, "A", "A"), _snap(mar, "B", "Old"), _snap(mar, "ZZ", "Z")]}
+    history = lambda dim: sorted(map(tuple, dim.collect()), key=str)
+    at_once = history(scd2_apply(None, spark.createDataFrame([r for s in snaps.values() for r in s], SNAP)))
+    assert [r[1] for r in at_once].count("B") == 3
+    for order in itertools.permutations(snaps):
+        dim = None
+        for date in [*order, order[0]]:  # the first arrives again
+            dim = scd2_apply(dim, spark.createDataFrame(snaps[date], SNAP))
+            dim = spark.createDataFrame(dim.collect(), dim.schema)
+        assert history(dim) == at_once
+
+
 def test_seed_takes_latest_snapshot_only(spark):
     jan, feb = dt.date(2024, 1, 1), dt.date(2024, 2, 1)
     snaps = spark.createDataFrame([_snap(jan, "AA", "Old"), _snap(jan, "QQ", "Gone"), _snap(feb, "aa ", "New")], SNAP)

@@ -45,6 +45,7 @@ def test_carrier_history_matches_sql(spark, sf001, odd, tmp_dir):
 
     for d in (sf001, odd):
         assert_same(cdc.carrier_scd2_load(spark, d, f"{tmp_dir}/{len(d)}"), d, cdc.CARRIER_SCD2_LOAD_SQL)
+        assert_same(cdc.late_carrier_snapshots(spark, d), d, cdc.LATE_CARRIER_SNAPSHOTS_SQL)
         assert_same(reports.carrier_flights_as_of(spark, d), d, reports.CARRIER_FLIGHTS_AS_OF_SQL)
 
 
