@@ -16,12 +16,17 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.operators.audit import log_run
-from contrail.operators.clean import FLIGHT_COLUMNS, staging_parse
-from contrail.sources.landings import landing_lines, pick_landing
-from contrail.sources.sinks import read_parquet
+from contrail.operators.clean import FLIGHT_COLUMNS, INT_COLUMNS, staging_parse
+from contrail.operators.joins import broadcast_if_small
+from contrail.sources.landings import LANDINGS_BROADCAST_MAX_ROWS, file_month_key, landing_lines, pick_landing
+from contrail.sources.sinks import _partition_filter, read_parquet
 from contrail.sources.tables import new_output_dir, observed, read_table
 
 STAGING_COLUMNS = ["FlightID", "SourceFile", "LineNo", *FLIGHT_COLUMNS, "LoadedAt"]
+STAGING_SCHEMA = ", ".join(
+    ["FlightID bigint", "SourceFile string", "LineNo int",
+     *[f"{c} {'int' if c in INT_COLUMNS else 'date' if c == 'FlightDate' else 'string'}" for c in FLIGHT_COLUMNS],
+     "LoadedAt timestamp", "FileMonth int"])
 
 # Staged row ids pack the landing id and the line number: id = landing * 10^9 + line.
 LINES_PER_LANDING = 1_000_000_000
@@ -47,6 +52,29 @@ def assign_row_ids(df: DataFrame, group_col: str = "landing_id", line_col: str =
         F.raise_error(F.lit("line number out of range for row ids")).cast("bigint")))
 
 
+# The staging table is partitioned by the month that file names state, so that loading
+# or replacing files reads and writes their months only.
+STAGING_PARTITION = ["FileMonth"]
+
+
+def staging_of(spark: SparkSession, out_dir: str, landings: DataFrame) -> DataFrame | None:
+    """The staged rows of the files in ``landings``; None before the first load."""
+    staged = read_parquet(spark, f"{out_dir}/staging_flights")
+    if staged is None:
+        return None
+    months = [tuple(r) for r in landings.select(file_month_key().alias("FileMonth")).distinct().collect()]
+    files = broadcast_if_small(landings.select(F.col("file_name").alias("SourceFile")), LANDINGS_BROADCAST_MAX_ROWS)
+    return staged.where(_partition_filter(STAGING_PARTITION, months)).join(files, "SourceFile", "left_semi")
+
+
+def staging_rows(flight_rows: DataFrame, landings: DataFrame, now: dt.datetime) -> DataFrame:
+    """Typed staging rows of ``landings`` with their ids, over-long lines still among them
+    as ``_rejected``."""
+    rows = assign_row_ids(staging_parse(landing_lines(flight_rows, landings)))
+    return rows.withColumn("LoadedAt", F.lit(now).cast("timestamp")).select(
+        *STAGING_COLUMNS, file_month_key("SourceFile").alias("FileMonth"), "_rejected")
+
+
 def stage_files(spark: SparkSession, flight_rows: DataFrame, landed_files: DataFrame,
                 out_dir: str, now: dt.datetime, run_id: str,
                 file_filter=None, log: bool = True) -> dict:
@@ -55,23 +83,19 @@ def stage_files(spark: SparkSession, flight_rows: DataFrame, landed_files: DataF
     ``file_filter`` (a Column over ``file_name``) limits which files are
     considered, e.g. one month's.  Returns the counts of the run.
     """
-    staging_path = f"{out_dir}/staging_flights"
     started = now_utc()
     landings = pick_landing(landed_files, "earliest")
     if file_filter is not None:
         landings = landings.where(file_filter)
-    staged = read_parquet(spark, staging_path)
+    staged = staging_of(spark, out_dir, landings)
     if staged is not None:
         done = staged.select(F.col("SourceFile").alias("file_name")).distinct()
         landings = landings.join(done, "file_name", "left_anti")
-    lines = landing_lines(flight_rows, landings)
-    parsed = staging_parse(lines)
     obs = Observation("staging")
-    parsed = parsed.observe(obs, F.count(F.lit(1)).alias("rows_in"),
-                            F.count_if(F.col("_rejected")).alias("rows_rejected"))
-    rows = assign_row_ids(parsed.where(~F.col("_rejected")))
-    rows = rows.withColumn("LoadedAt", F.lit(now).cast("timestamp")).select(*STAGING_COLUMNS)
-    rows.write.mode("append").parquet(staging_path)
+    parsed = staging_rows(flight_rows, landings, now).observe(
+        obs, F.count(F.lit(1)).alias("rows_in"), F.count_if(F.col("_rejected")).alias("rows_rejected"))
+    (parsed.where(~F.col("_rejected")).drop("_rejected").write.mode("append").partitionBy(*STAGING_PARTITION)
+     .parquet(f"{out_dir}/staging_flights"))
     stats = observed(obs, ["rows_in", "rows_rejected"])
     rows_in, rejected = stats["rows_in"], stats["rows_rejected"]
     result = {"rows_in": rows_in, "rows_out": rows_in - rejected, "rows_rejected": rejected}
@@ -83,7 +107,7 @@ def stage_files(spark: SparkSession, flight_rows: DataFrame, landed_files: DataF
 
 def staging_table(spark: SparkSession, out_dir: str) -> DataFrame:
     """The staging table written under ``out_dir``."""
-    return spark.read.parquet(f"{out_dir}/staging_flights").select(*STAGING_COLUMNS)
+    return spark.read.schema(STAGING_SCHEMA).parquet(f"{out_dir}/staging_flights").select(*STAGING_COLUMNS)
 
 
 def raw_staging_load(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
@@ -170,7 +194,6 @@ def csv_landings(spark: SparkSession, folder: str, out_dir: str, now: dt.datetim
     """
     from pyspark.sql import Window
 
-    from contrail.operators.joins import broadcast_if_small
     from contrail.sources.csv_files import read_raw_csv
 
     lines = read_raw_csv(spark, folder, encoding)

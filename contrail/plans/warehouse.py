@@ -3,8 +3,12 @@ fact and the invariant checks.
 
 Layout under the output folder: ``staging_flights``, ``dim_date``,
 ``dim_carrier``, ``dim_airport``, ``fact_flight`` (partitioned by the fact's
-month, ``FactMonth`` = yyyyMM), ``star_checks`` and ``run_log``.  Every write is
-keyed, so running a load twice adds nothing.
+month, ``FactMonth`` = yyyyMM), ``loaded_files``, ``held_flights``, ``star_checks``
+and ``run_log``.  Every write is keyed, so running a load twice adds nothing.
+
+A file counts as loaded once all its fact rows are written, and later loads don't
+read it again.  Its rows that only lack a listed carrier are held back; they are
+loaded as soon as a carrier snapshot lists it.
 """
 
 from __future__ import annotations
@@ -20,15 +24,17 @@ from contrail.operators.audit import log_run
 from contrail.operators.dimensions import (CALENDAR_END, CALENDAR_START, conform_role_dimension,
                                            flag_members, generate_date_dim, latest_airport_attributes,
                                            normalized_code, scd1_enrich, seed_carriers)
-from contrail.operators.facts import WAREHOUSE_FACT_COLUMNS, build_warehouse_fact
+from contrail.operators.facts import FACT_COLUMNS, WAREHOUSE_FACT_COLUMNS, build_warehouse_fact
 from contrail.operators.joins import broadcast_if_small
 from contrail.operators.joins import flatten_star as flatten
 from contrail.plans.reports import DEFAULT_HUBS
 from contrail.plans.staging import STAGING_ROWS_SQL as STAGING_ROWS_SQL_TEXT
-from contrail.plans.staging import LINES_PER_LANDING, csv_landings, now_utc, stage_files, staging_table
-from contrail.sources.landings import file_month
-from contrail.sources.sinks import insert_if_absent, read_parquet
-from contrail.sources.tables import new_output_dir, observed, read_table
+from contrail.plans.staging import (LINES_PER_LANDING, STAGING_COLUMNS, STAGING_PARTITION, STAGING_SCHEMA, csv_landings,
+                                    now_utc, stage_files, staging_of, staging_rows, staging_table)
+from contrail.sources.landings import LANDINGS_BROADCAST_MAX_ROWS, file_month, file_month_key, pick_landing
+from contrail.sources.sinks import (_partition_filter, _remove_own_folder, _rewrite_partitions, _touched_values,
+                                    insert_if_absent, overwrite_partitioned, path_exists, read_parquet)
+from contrail.sources.tables import materialize, new_output_dir, observed, read_table
 
 AIRPORT_COLUMNS = ["AirportHK", "AirportCode", "AirportName", "CityName", "State", "Country",
                    "Latitude", "Longitude", "TimeZone", "IsHub", "LoadedAt", "UpdatedAt"]
@@ -66,15 +72,47 @@ def load_dimensions(spark: SparkSession, staging: DataFrame, airport_lookup: Dat
                      f"{out_dir}/dim_airport", ["AirportCode"])
 
 
+def split_by_carrier(staging: DataFrame, carrier_snapshots: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Staging rows the fact accepts, and those it would if their carrier were listed.
+
+    Both have a date in the calendar and both airport codes; a carrier is listed when
+    any snapshot has it.  The listed codes are a distinct list of a fixed-size lookup
+    table."""
+    known = broadcast_if_small(carrier_snapshots.select(normalized_code("carrier_code").alias("CarrierCode"))
+                               .where(F.col("CarrierCode").isNotNull()).distinct())
+    complete = staging.where(F.col("FlightDate").between(F.lit(CALENDAR_START), F.lit(CALENDAR_END))
+                             & F.col("OriginCode").isNotNull() & F.col("DestCode").isNotNull())
+    return complete.join(known, "CarrierCode", "left_semi"), complete.join(known, "CarrierCode", "left_anti")
+
+
 def loadable_rows(staging: DataFrame, carrier_snapshots: DataFrame) -> DataFrame:
-    """Staging rows the fact accepts: a date in the calendar, a carrier known to
-    any snapshot, and both airport codes.  The known codes are a distinct list
-    of a fixed-size lookup table, joined by a semi-join."""
-    known = (carrier_snapshots.select(normalized_code("carrier_code").alias("CarrierCode"))
-             .where(F.col("CarrierCode").isNotNull()).distinct())
-    ok = (F.col("FlightDate").between(F.lit(CALENDAR_START), F.lit(CALENDAR_END))
-          & F.col("OriginCode").isNotNull() & F.col("DestCode").isNotNull())
-    return staging.where(ok).join(broadcast_if_small(known), "CarrierCode", "left_semi")
+    """Staging rows the fact accepts."""
+    return split_by_carrier(staging, carrier_snapshots)[0]
+
+
+def _with_fact_month(fact: DataFrame) -> DataFrame:
+    return fact.withColumn("FactMonth", (F.col("DateKey") / 100).cast("int"))
+
+
+def unfinished_landings(spark: SparkSession, landed_files: DataFrame, out_dir: str) -> DataFrame:
+    """The earliest landing of each file that has not been loaded."""
+    landings = pick_landing(landed_files, "earliest")
+    loaded = read_parquet(spark, f"{out_dir}/loaded_files")
+    return landings if loaded is None else landings.join(loaded.select("file_name").distinct(), "file_name", "left_anti")
+
+
+def held_flights(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Staging rows that wait for their carrier to be listed."""
+    held = read_parquet(spark, f"{out_dir}/held_flights")
+    return spark.createDataFrame([], STAGING_SCHEMA).drop("FileMonth") if held is None else held
+
+
+def replace_held(spark: SparkSession, held: DataFrame, out_dir: str) -> None:
+    """Store ``held`` as the rows that wait, each once; it may read the stored ones."""
+    tmp = f"{out_dir}/held_flights__{uuid.uuid4().hex[:12]}"
+    held.select(*STAGING_COLUMNS).dropDuplicates(["FlightID"]).write.parquet(tmp)
+    overwrite_partitioned(spark.read.parquet(tmp), f"{out_dir}/held_flights")
+    _remove_own_folder(spark, tmp)
 
 
 def fact_table(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -93,25 +131,27 @@ def run_warehouse_load(spark: SparkSession, flight_rows: DataFrame, landed_files
     """Stage new files, load dimensions, insert new fact rows, run the checks and
     log the run.  ``file_filter(col)`` limits the files (e.g. one month's).
 
+    Files loaded before are left alone; files that an earlier run staged but did not
+    finish are completed.  Held rows whose carrier has been listed since come along.
+
     With declared ``rules``, staging rows that fail one of severity ERROR go to
     the ``quarantine`` table, replaced by each load, and stay out of the fact.
     """
-    hubs = DEFAULT_HUBS if hubs is None else hubs
     started = now_utc()
-    name_filter = file_filter(F.col("file_name")) if file_filter else None
-    staged = stage_files(spark, flight_rows, landed_files, out_dir, now, run_id, name_filter)
-    staging = staging_table(spark, out_dir)
-    load_dimensions(spark, staging, airport_lookup, carrier_snapshots, out_dir, now, hubs)
-    candidates = staging if file_filter is None else staging.where(file_filter(F.col("SourceFile")))
+    landings = unfinished_landings(spark, landed_files, out_dir)
+    if file_filter is not None:
+        landings = landings.where(file_filter(F.col("file_name")))
+    landings = materialize(landings)
+    staged = stage_files(spark, flight_rows, landings, out_dir, now, run_id)
+    new = staging_of(spark, out_dir, landings)
+    candidates = held_flights(spark, out_dir) if new is None else new.select(*STAGING_COLUMNS)
+    load_dimensions(spark, candidates, airport_lookup, carrier_snapshots, out_dir, now, DEFAULT_HUBS if hubs is None else hubs)
     if rules is not None:
         active = Q.active_rules(rules)
         Q.quarantine_by_rule(candidates, active, "FlightID", now).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
         candidates = candidates.where(Q.passes_severity(candidates, active))
-    fact = build_warehouse_fact(loadable_rows(candidates, carrier_snapshots), now, run_id)
-    fact = fact.withColumn("FactMonth", (F.col("DateKey") / 100).cast("int"))
-    obs = Observation("fact")
-    insert_if_absent(spark, fact, f"{out_dir}/fact_flight", ["FlightHK"], ["FactMonth"], obs)
-    inserted = observed(obs, ["rows"])["rows"]
+    inserted = insert_flights(spark, candidates, carrier_snapshots, out_dir, now, run_id)
+    landings.withColumn("run_id", F.lit(run_id)).write.mode("append").parquet(f"{out_dir}/loaded_files")
     status, error = "SUCCEEDED", None
     if check:
         checks = star_checks(spark, out_dir)
@@ -125,6 +165,19 @@ def run_warehouse_load(spark: SparkSession, flight_rows: DataFrame, landed_files
     return {**staged, "fact_rows_inserted": inserted, "status": status}
 
 
+def insert_flights(spark: SparkSession, candidates: DataFrame, carrier_snapshots: DataFrame, out_dir: str, now,
+                   run_id: str) -> int:
+    """Insert the fact rows of ``candidates`` and of held rows whose carrier is listed now,
+    and hold back what still lacks one; returns the rows inserted."""
+    waiting = held_flights(spark, out_dir)
+    loadable, unlisted = split_by_carrier(candidates.unionByName(waiting), carrier_snapshots)
+    obs = Observation("fact")
+    insert_if_absent(spark, _with_fact_month(build_warehouse_fact(loadable, now, run_id)), f"{out_dir}/fact_flight",
+                     ["FlightHK"], ["FactMonth"], obs)
+    replace_held(spark, unlisted, out_dir)
+    return observed(obs, ["rows"])["rows"]
+
+
 def load_csv_folder(spark: SparkSession, folder: str, airport_lookup: DataFrame, carrier_snapshots: DataFrame,
                     out_dir: str, now=None, run_id: str | None = None, encoding: str = "utf-8",
                     hubs: list[str] | None = None) -> dict:
@@ -215,6 +268,32 @@ def verify_star(spark: SparkSession, out_dir: str, must_pass: bool = False) -> D
     return checks
 
 
+def release_held_flights(spark: SparkSession, tables_dir: str, known_before: dt.date = dt.date(2024, 4, 1), now=None,
+                         run_id: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """Load the flights that waited for their carrier to be listed, and return them.
+
+    The warehouse is first loaded with the carrier snapshots dated before
+    ``known_before``; then the others arrive.
+    """
+    rows, files, lookup, snapshots = _sources(spark, tables_dir)
+    out_dir, now, run_id = out_dir or new_output_dir(spark, "warehouse"), now or now_utc(), run_id or str(uuid.uuid4())
+    if not path_exists(spark, f"{out_dir}/loaded_files"):
+        run_warehouse_load(spark, rows, files, lookup, snapshots.where(F.col("snapshot_date") < F.lit(known_before)), out_dir,
+                           now, "prior-" + run_id, check=False)
+    run_warehouse_load(spark, rows, files, lookup, snapshots, out_dir, now, run_id, check=False)
+    released = fact_table(spark, out_dir).where(F.col("RunId") == run_id)
+    return _with_line(released, spark.read.parquet(f"{out_dir}/loaded_files")).select(
+        "SourceFile", "LineNo", *[c for c in FACT_COLUMNS if c not in ("FlightHK",)])
+
+
+def _with_line(fact: DataFrame, landings: DataFrame) -> DataFrame:
+    """Fact rows with the file and line they come from; a staging id tells landing and line."""
+    files = landings.select(F.col("landing_id").alias("_landing"), F.col("file_name").alias("SourceFile")).distinct()
+    rows = fact.withColumn("_landing", F.expr(f"StagingFlightID div {LINES_PER_LANDING}")).withColumn(
+        "LineNo", (F.col("StagingFlightID") % LINES_PER_LANDING).cast("int"))
+    return rows.join(broadcast_if_small(files, LANDINGS_BROADCAST_MAX_ROWS), "_landing").drop("_landing")
+
+
 def latest_file_month(landed_files: DataFrame):
     """The latest month any landed file name states (a control value)."""
     return landed_files.agg(F.max(file_month("file_name"))).first()[0]

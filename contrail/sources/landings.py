@@ -20,6 +20,9 @@ FILE_MONTH_PATTERN = r"^ontime_(\d{4})_(\d{2})_"
 # Landing lists up to this many rows (8 bytes each) are broadcast to the line scan.
 LANDINGS_BROADCAST_MAX_ROWS = 20_000_000
 
+# Lines of a landing that one task de-duplicates together.
+LINES_PER_BLOCK = 100_000
+
 
 def pick_landing(landed_files: DataFrame, which: str = "latest") -> DataFrame:
     """One landing per ``file_name``: ``latest`` (greatest ``landed_at``, then
@@ -46,17 +49,19 @@ def landing_lines(flight_rows: DataFrame, landings: DataFrame) -> DataFrame:
     The line table itself is never broadcast.
 
     Verbatim copies are rare, so a map-side partial de-duplication would only
-    sort wide text rows without shrinking them.  The lines are hash-partitioned
-    by ``(landing_id, line_no)`` instead and de-duplicated after that one
-    exchange, in every reduce task; a landing holding a third of all lines is
-    still spread by its line numbers.
+    sort wide text rows without shrinking them.  The lines are dealt out by landing
+    and block of lines instead and de-duplicated after that one exchange.  A task
+    so gets long stretches of few files, which keeps tables that are partitioned by
+    file month in few files, and a landing holding a third of all lines is still
+    spread by its blocks.
     """
     from contrail.operators.joins import broadcast_if_small
 
     keys = ["landing_id", "line_no"]
     chosen = broadcast_if_small(landings.select("landing_id"), LANDINGS_BROADCAST_MAX_ROWS)
     lines = flight_rows.join(chosen, "landing_id", "left_semi")
-    return lines.repartition(*keys).dropDuplicates(keys)
+    lines = lines.withColumn("_block", F.expr(f"line_no div {LINES_PER_BLOCK}"))
+    return lines.repartition("landing_id", "_block").dropDuplicates([*keys, "_block"]).drop("_block")
 
 
 def file_month(c: str | Column = "file_name") -> Column:
@@ -65,3 +70,9 @@ def file_month(c: str | Column = "file_name") -> Column:
     y = F.regexp_extract(c, FILE_MONTH_PATTERN, 1)
     m = F.regexp_extract(c, FILE_MONTH_PATTERN, 2)
     return F.try_to_date(F.concat_ws("-", y, m, F.lit("01")), "yyyy-MM-dd")
+
+
+def file_month_key(c: str | Column = "file_name") -> Column:
+    """The month a file name states as ``yyyyMM`` integer, 0 for other names."""
+    month = file_month(c)
+    return F.coalesce(F.year(month) * 100 + F.month(month), F.lit(0))
