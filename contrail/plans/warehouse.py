@@ -29,11 +29,10 @@ from contrail.operators.joins import broadcast_if_small
 from contrail.operators.joins import flatten_star as flatten
 from contrail.plans.reports import DEFAULT_HUBS
 from contrail.plans.staging import STAGING_ROWS_SQL as STAGING_ROWS_SQL_TEXT
-from contrail.plans.staging import (LINES_PER_LANDING, STAGING_COLUMNS, STAGING_PARTITION, STAGING_SCHEMA, csv_landings,
-                                    now_utc, stage_files, staging_of, staging_rows, staging_table)
-from contrail.sources.landings import LANDINGS_BROADCAST_MAX_ROWS, file_month, file_month_key, pick_landing
-from contrail.sources.sinks import (_partition_filter, _remove_own_folder, _rewrite_partitions, _touched_values,
-                                    insert_if_absent, overwrite_partitioned, path_exists, read_parquet)
+from contrail.plans.staging import (LINES_PER_LANDING, STAGING_COLUMNS, STAGING_SCHEMA, csv_landings, now_utc, stage_files,
+                                    staging_of, staging_table)
+from contrail.sources.landings import LANDINGS_BROADCAST_MAX_ROWS, file_month, pick_landing
+from contrail.sources.sinks import _remove_own_folder, insert_if_absent, overwrite_partitioned, path_exists, read_parquet
 from contrail.sources.tables import materialize, new_output_dir, observed, read_table
 
 AIRPORT_COLUMNS = ["AirportHK", "AirportCode", "AirportName", "CityName", "State", "Country",
@@ -90,7 +89,7 @@ def loadable_rows(staging: DataFrame, carrier_snapshots: DataFrame) -> DataFrame
     return split_by_carrier(staging, carrier_snapshots)[0]
 
 
-def _with_fact_month(fact: DataFrame) -> DataFrame:
+def with_fact_month(fact: DataFrame) -> DataFrame:
     return fact.withColumn("FactMonth", (F.col("DateKey") / 100).cast("int"))
 
 
@@ -172,7 +171,7 @@ def insert_flights(spark: SparkSession, candidates: DataFrame, carrier_snapshots
     waiting = held_flights(spark, out_dir)
     loadable, unlisted = split_by_carrier(candidates.unionByName(waiting), carrier_snapshots)
     obs = Observation("fact")
-    insert_if_absent(spark, _with_fact_month(build_warehouse_fact(loadable, now, run_id)), f"{out_dir}/fact_flight",
+    insert_if_absent(spark, with_fact_month(build_warehouse_fact(loadable, now, run_id)), f"{out_dir}/fact_flight",
                      ["FlightHK"], ["FactMonth"], obs)
     replace_held(spark, unlisted, out_dir)
     return observed(obs, ["rows"])["rows"]
@@ -282,11 +281,11 @@ def release_held_flights(spark: SparkSession, tables_dir: str, known_before: dt.
                            now, "prior-" + run_id, check=False)
     run_warehouse_load(spark, rows, files, lookup, snapshots, out_dir, now, run_id, check=False)
     released = fact_table(spark, out_dir).where(F.col("RunId") == run_id)
-    return _with_line(released, spark.read.parquet(f"{out_dir}/loaded_files")).select(
+    return with_line(released, spark.read.parquet(f"{out_dir}/loaded_files")).select(
         "SourceFile", "LineNo", *[c for c in FACT_COLUMNS if c not in ("FlightHK",)])
 
 
-def _with_line(fact: DataFrame, landings: DataFrame) -> DataFrame:
+def with_line(fact: DataFrame, landings: DataFrame) -> DataFrame:
     """Fact rows with the file and line they come from; a staging id tells landing and line."""
     files = landings.select(F.col("landing_id").alias("_landing"), F.col("file_name").alias("SourceFile")).distinct()
     rows = fact.withColumn("_landing", F.expr(f"StagingFlightID div {LINES_PER_LANDING}")).withColumn(
