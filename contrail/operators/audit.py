@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -38,6 +41,32 @@ def log_run(spark: SparkSession, path: str, run_id: str, pipeline: str, system:
     spark.createDataFrame([row], RUN_LOG_SCHEMA).write.mode("append").parquet(path)
 
 
+@contextmanager
+def logged_step(spark: SparkSession, path: str, pipeline: str, system: str) -> Iterator[dict]:
+    """Log one step of a load: a RUNNING record when it starts, and a complete one when it ends.
+
+    The step puts ``rows_in``, ``rows_out`` and ``rows_rejected`` into the yielded dict.  If
+    it fails, that is recorded before the error goes on.
+    """
+    now = lambda: dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    run_id, started, counts = str(uuid.uuid4()), now(), {}
+    log_run(spark, path, run_id, pipeline, system, started, None, "RUNNING")
+    try:
+        yield counts
+    except Exception as error:
+        log_run(spark, path, run_id, pipeline, system, started, now(), "FAILED", error=str(error))
+        raise
+    log_run(spark, path, run_id, pipeline, system, started, now(), "SUCCEEDED", **counts)
+
+
+def read_run_log(spark: SparkSession, path: str) -> DataFrame:
+    """One record per run: the complete one where the run has ended."""
+    names = RUN_LOG_SCHEMA.names
+    latest = F.max_by(F.struct(*names), F.col("EndedAt").isNotNull())
+    return spark.read.schema(RUN_LOG_SCHEMA).parquet(path).groupBy(F.col("RunId").alias("_run")).agg(latest.alias("_r")).select(
+        *[F.col("_r." + c).alias(c) for c in names])
+
+
 def run_ledger(events: DataFrame) -> DataFrame:
     """Fold start and end events into one row per run.
 

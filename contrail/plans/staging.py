@@ -186,7 +186,7 @@ SELECT *, CAST(NULL AS TIMESTAMP) AS LoadedAt FROM staging
 
 
 def csv_landings(spark: SparkSession, folder: str, out_dir: str, now: dt.datetime,
-                 encoding: str = "utf-8") -> tuple[DataFrame, DataFrame]:
+                 encoding: str | None = None) -> tuple[DataFrame, DataFrame]:
     """The raw lines of a folder of CSV files, and a landing for each file.
 
     Landing ids run in file-name order and go on after the highest one staged
@@ -210,7 +210,7 @@ def csv_landings(spark: SparkSession, folder: str, out_dir: str, now: dt.datetim
 
 
 def stage_csv_folder(spark: SparkSession, folder: str, out_dir: str, now: dt.datetime, run_id: str,
-                     encoding: str = "utf-8") -> dict:
+                     encoding: str | None = None) -> dict:
     """Stage the raw CSV files of a landing folder like landed lines: files already
     staged are skipped, over-long lines rejected, and the run logged."""
     return stage_files(spark, *csv_landings(spark, folder, out_dir, now, encoding), out_dir, now, run_id)

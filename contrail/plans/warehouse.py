@@ -178,7 +178,7 @@ def insert_flights(spark: SparkSession, candidates: DataFrame, carrier_snapshots
 
 
 def load_csv_folder(spark: SparkSession, folder: str, airport_lookup: DataFrame, carrier_snapshots: DataFrame,
-                    out_dir: str, now=None, run_id: str | None = None, encoding: str = "utf-8",
+                    out_dir: str, now=None, run_id: str | None = None, encoding: str | None = None,
                     hubs: list[str] | None = None) -> dict:
     """Load the warehouse under ``out_dir`` from a folder of raw CSV files.
 
@@ -282,7 +282,7 @@ def release_held_flights(spark: SparkSession, tables_dir: str, known_before: dt.
     run_warehouse_load(spark, rows, files, lookup, snapshots, out_dir, now, run_id, check=False)
     released = fact_table(spark, out_dir).where(F.col("RunId") == run_id)
     return with_line(released, spark.read.parquet(f"{out_dir}/loaded_files")).select(
-        "SourceFile", "LineNo", *[c for c in FACT_COLUMNS if c not in ("FlightHK",)])
+        "SourceFile", "LineNo", *[c for c in FACT_COLUMNS if c != "FlightHK"])
 
 
 def with_line(fact: DataFrame, landings: DataFrame) -> DataFrame:
@@ -382,6 +382,14 @@ WHERE FlightDate BETWEEN DATE '2020-01-01' AND DATE '2030-12-31'
 
 WAREHOUSE_LOAD_SQL = _warehouse_fact_sql()
 
+# Fact rows whose carrier is first listed from April 2024 on, as plain SQL (DuckDB dialect).
+RELEASE_HELD_FLIGHTS_SQL = f"""
+SELECT l.file_name AS SourceFile, CAST(f.StagingFlightID % {LINES_PER_LANDING} AS INT) AS LineNo,
+  {", ".join("f." + c for c in FACT_COLUMNS if c != "FlightHK")}
+FROM ({WAREHOUSE_LOAD_SQL}) f JOIN landed_files l ON l.landing_id = f.StagingFlightID // {LINES_PER_LANDING}
+WHERE f.CarrierHK NOT IN (SELECT sha256(upper(trim(carrier_code))) FROM carrier_snapshots WHERE snapshot_date < DATE '2024-04-01')
+"""
+
 
 # Seeded carrier dimension as plain SQL over carrier_snapshots (DuckDB dialect).
 CARRIER_DIMENSION_SEED_SQL = """

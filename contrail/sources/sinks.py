@@ -33,6 +33,12 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame | None:
     return spark.read.parquet(path) if table_exists(spark, path) else None
 
 
+def count_rows(spark: SparkSession, path: str) -> int:
+    """Rows written at ``path``; a table without files has none."""
+    table = read_parquet(spark, path)
+    return 0 if table is None else table.count()
+
+
 def balanced(df: DataFrame, partition_by: list[str] | None, sort_by: list[str] | None = None) -> DataFrame:
     """Rows arranged for a partitioned write.
 

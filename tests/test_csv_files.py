@@ -55,6 +55,18 @@ def test_raw_csv_round_trip_windows_1252(spark, sf001, tmp_dir):
     assert sorted(map(tuple, got)) == sorted(expected)
 
 
+def test_letters_quotes_and_line_breaks_survive_in_both_encodings(spark, tmp_dir):
+    # Made-up cities, in one folder with a file of each encoding.
+    cities = ["Žilina, SK", "Œuf “quoted” €5", 'say ""hi""', "two\r\nlines\nand more", "  outer  ", "Zürich"]
+    for encoding in ("utf-8", "cp1252"):
+        with open(f"{tmp_dir}/{encoding}.csv", "w", newline="", encoding=encoding) as fh:
+            fh.write("ORIGIN_CITY_NAME,YEAR\r\n" + "".join(f'"{c}",2024\r\n' for c in cities))
+    got = sorted((r.source_file, r.line_no, r.origin_city_name, r.year) for r in read_raw_csv(spark, tmp_dir).collect())
+    assert got == sorted((f"{e}.csv", i, c.replace('""', '"'), "2024") for e in ("utf-8", "cp1252") for i, c in enumerate(cities, 1))
+    typed = read_typed_csv(spark, f"{tmp_dir}/cp1252.csv", "City string, Year int", "windows-1252").collect()
+    assert [tuple(r) for r in typed] == [(c.replace('""', '"'), 2024) for c in cities]
+
+
 def test_typed_csv_turns_bad_fields_into_null(spark, tmp_dir):
     # Made-up file with a header and one unparsable number.
     with open(os.path.join(tmp_dir, "t.csv"), "w", newline="") as fh:
