@@ -1,14 +1,16 @@
 """Choosing documents so that sources, languages and topics get their target shares.
 
 Tokens are summed by cell (source, language, topic).  Iterative proportional
-fitting scales the cells until every marginal has its target; the scaling says how
-much likelier a cell's documents are to be taken.  Everything is DataFrame
-operations, and only the sums go through the fitting.
+fitting scales the cells' chances of being taken until every marginal has its target.
+No chance can exceed 1, which the fitting heeds: where a cell is taken whole, its
+neighbours make up for the rest.  Targets that the wanted number of tokens can't
+meet lower that number.  Everything is DataFrame operations, and only the sums go
+through the fitting.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from contrail.sources.tables import materialize, read_table
@@ -17,8 +19,10 @@ DIMENSIONS = ("source", "lang", "topic")
 #: Targets flatten the shares found: each is raised to this power, so large ones shrink.
 TEMPERATURE = 0.7
 KEEP_TOKENS = 0.75
-TOLERANCE = 1e-3
-MAX_SWEEPS = 30
+TOLERANCE = 5e-3
+#: After so many sweeps without meeting all targets, a tenth fewer tokens are kept.
+PATIENCE = 8
+MAX_SWEEPS = 40
 WORDS = r"[^ \t\n\x0B\f\r]+"
 
 
@@ -37,60 +41,51 @@ def softened_targets(cells: DataFrame, dimension: str, power: float = TEMPERATUR
             .select(dimension, F.pow("tokens", F.lit(power)).alias("share")))
 
 
-def rake(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
-    """Add ``factor``: what a cell's tokens are multiplied by to meet all targets.
+def rake(cells: DataFrame, targets: dict[str, DataFrame], keep_tokens: float = KEEP_TOKENS) -> DataFrame:
+    """Add ``probability``: the chance of a cell's documents with which all targets are met.
 
     ``cells`` has ``tokens``, each table of ``targets`` its dimension and ``share``
-    (any scale).  Values without a target get factor 0, targets without tokens
-    have no effect.  Ends when all marginals are within TOLERANCE, or after
-    MAX_SWEEPS if the targets contradict each other.
+    (any scale).  Values without a target get probability 0, targets without tokens
+    have no effect.  The share ``keep_tokens`` of all tokens is expected to be taken, or
+    the largest found with which every marginal comes within TOLERANCE of its target.
+    Targets that contradict each other at any size raise an error.
     """
-    fixed = {}
+    total = cells.agg(F.sum("tokens")).first()[0]
+    if not total:
+        return cells.withColumn("probability", F.lit(1.0))
+    aims, reachable = {}, 1.0
     for d, target in targets.items():
-        present = materialize(target.join(cells.where("tokens > 0").select(d).distinct(), d, "left_semi"))
-        total = present.agg(F.sum("share")).first()[0] or 1.0
-        fixed[d] = present.select(d, (F.col("share") / total).alias("target"))
-    total = cells.agg(F.sum("tokens")).first()[0] or 1
-    out = materialize(cells.withColumn("factor", F.lit(1.0)))
-    for _ in range(MAX_SWEEPS):
-        off = F.lit(0.0)
-        for d, target in fixed.items():
-            now = out.groupBy(d).agg((F.sum(F.col("tokens") * F.col("factor")) / total).alias("now"))
-            scale = now.join(target, d, "left").select(
-                d, F.when(F.col("now") > 0, F.coalesce("target", F.lit(0.0)) / F.col("now")).otherwise(0.0).alias("scale"))
+        found = cells.groupBy(d).agg((F.sum("tokens") / total).alias("found")).where("found > 0").join(target, d)
+        aims[d] = materialize(found.select(d, "found", (F.col("share") / F.sum("share").over(Window.partitionBy())).alias("target")))
+        reachable = min(reachable, aims[d].where("target > 0").agg(F.min(F.col("found") / F.col("target"))).first()[0] or 1.0)
+    # Taking all that a value has would leave no room for the other dimensions.
+    keep = keep_tokens if keep_tokens <= reachable * (1 + 1e-9) else 0.95 * reachable
+    out = materialize(cells.withColumn("factor", F.lit(keep)))
+    chance = F.least(F.lit(1.0), F.col("factor"))
+    for sweep in range(1, MAX_SWEEPS + 1):
+        for d, aim in aims.items():
+            now = out.groupBy(d).agg((F.sum(F.col("tokens") * chance) / total).alias("now"))
+            scale = now.join(aim, d, "left").select(
+                d, F.when(F.col("now") > 0, F.coalesce("target", F.lit(0.0)) * keep / F.col("now")).otherwise(0.0).alias("scale"))
             # Each step reads its input twice, so steps left in one plan would double it every time.
             out = materialize(
                 out.join(scale, d).withColumn("factor", F.col("factor") * F.col("scale"))
                 .withColumn(f"off_{d}", F.when(F.col("factor") > 0, F.abs(F.col("scale") - 1)).otherwise(0.0)).drop("scale"))
-            off = F.greatest(off, F.max(f"off_{d}"))
-        worst = out.agg(off).first()[0] or 0.0
-        out = out.drop(*[f"off_{d}" for d in fixed])
+        worst = out.agg(F.greatest(F.lit(0.0), *[F.max(f"off_{d}") for d in aims])).first()[0]
+        out = out.drop(*[f"off_{d}" for d in aims])
         if worst <= TOLERANCE:
-            break
-    return out
-
-
-def calibrate(cells: DataFrame, keep_tokens: float = KEEP_TOKENS) -> DataFrame:
-    """Add ``probability`` in proportion to ``factor``, at most 1, such that about
-    ``keep_tokens`` of all tokens are expected to be taken (fewer if factors of 0 forbid it)."""
-    wanted = keep_tokens * (cells.agg(F.sum("tokens")).first()[0] or 0)
-    scale = keep_tokens
-    for _ in range(MAX_SWEEPS):
-        full = F.col("factor") * scale >= 1
-        certain, rest = cells.agg(F.sum(F.when(full, F.col("tokens")).otherwise(0)),
-                                  F.sum(F.when(~full, F.col("tokens") * F.col("factor")).otherwise(0.0))).first()
-        if not rest or wanted <= (certain or 0):
-            break
-        before, scale = scale, (wanted - certain) / rest
-        if abs(scale - before) <= TOLERANCE * scale:
-            break
-    return cells.withColumn("probability", F.least(F.lit(1.0), F.col("factor") * scale))
+            return out.withColumn("probability", chance).drop("factor")
+        if sweep % PATIENCE == 0:
+            keep *= 0.9
+            out = out.withColumn("factor", 0.9 * F.least(F.lit(1.0), F.col("factor")))
+    raise ValueError(f"the targets contradict each other: one is still missed by {worst:.1%} of its size")
 
 
 def mix_sources(docs: DataFrame, targets: dict[str, DataFrame] | None = None, keep_tokens: float = KEEP_TOKENS,
-                seed: int = 0) -> DataFrame:
+                seed: int = 0, power: float = TEMPERATURE) -> DataFrame:
     """The documents taken: the row itself as ``doc``, with ``source``, ``lang``, ``topic``,
-    ``tokens`` (its words), ``factor`` and ``probability``.
+    ``tokens`` (its words) and ``probability``.  Targets are the shares found, softened by
+    ``power``, unless given.
 
     ``docs`` has ``doc_id``, ``text``, ``source`` and ``lang``.  Null sources and languages
     count as empty ones.  A hash of the document's id and text decides, so a
@@ -102,15 +97,15 @@ def mix_sources(docs: DataFrame, targets: dict[str, DataFrame] | None = None, ke
                        F.coalesce("lang", F.lit("")).alias("lang"), text_topic(F.col("text")).alias("topic"),
                        F.coalesce(F.regexp_count("text", F.lit(WORDS)), F.lit(0)).cast("long").alias("tokens"))
     cells = materialize(rows.where("tokens > 0").groupBy(*DIMENSIONS).agg(F.sum("tokens").alias("tokens")))
-    raked = rake(cells, targets or {d: softened_targets(cells, d) for d in DIMENSIONS})
-    chances = calibrate(raked, keep_tokens).select(*DIMENSIONS, "factor", "probability")
+    raked = rake(cells, targets or {d: softened_targets(cells, d, power) for d in DIMENSIONS}, keep_tokens)
+    chances = raked.select(*DIMENSIONS, "probability")
     draw = F.pmod(F.xxhash64(F.lit(seed), "doc.doc_id", "doc.text"), F.lit(1 << 53)) / float(1 << 53)
     return (rows.join(chances, list(DIMENSIONS), "left")
             .where((draw < F.col("probability")) | (F.col("tokens") == 0))
-            .select("doc", *DIMENSIONS, "tokens", "factor", "probability"))
+            .select("doc", *DIMENSIONS, "tokens", "probability"))
 
 
 def mixed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The documents of the whole ``documents`` table taken for a mixture with softened shares."""
     return mix_sources(read_table(spark, sf_dir, "documents")).select(
-        "doc.doc_id", *DIMENSIONS, "tokens", "factor", "probability")
+        "doc.doc_id", *DIMENSIONS, "tokens", "probability")

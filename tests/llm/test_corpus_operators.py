@@ -237,14 +237,37 @@ def test_raking_meets_all_targets(spark):
     shares = {"source": {"a": 1, "b": 1, "c": 2, "d": 4}, "lang": {"x": 3, "y": 1, "absent": 5}, "topic": {"p": 1, "q": 1}}
     targets = {d: spark.createDataFrame(list(s.items()), f"{d} string, share double") for d, s in
                ((d, {k: float(v) for k, v in s.items()}) for d, s in shares.items())}
-    rows = mixing.calibrate(mixing.rake(cells, targets), 0.3).collect()
-    total = sum(r.tokens for r in rows)
+    rows = mixing.rake(cells, targets, 0.3).collect()
+    total, taken = sum(r.tokens for r in rows), sum(r.tokens * r.probability for r in rows)
+    assert all(0 <= r.probability <= 1 for r in rows)
     for d, wanted in shares.items():
         present = {k: v for k, v in wanted.items() if k != "absent"}
         for value, share in present.items():
-            got = sum(r.tokens * r.factor for r in rows if r[d] == value) / total
+            got = sum(r.tokens * r.probability for r in rows if r[d] == value) / taken
             assert got == pytest.approx(share / sum(present.values()), rel=0.005)
-    assert sum(r.tokens * r.probability for r in rows) == pytest.approx(0.3 * total, rel=0.01)
+    assert taken == pytest.approx(0.3 * total, rel=0.01)
+
+
+def test_the_sample_has_its_target_shares_though_few_tokens_can_give_them(spark):
+    # Made-up corpus: a source with a tenth of the documents is to give a quarter of the tokens.
+    rows = [(i, prose(i, 40) + ("" if i % 7 else "?"), "en" if i % 3 else "de", "big" if i % 10 else "small", 1, "r", 1, 1)
+            for i in range(8000)]
+    share = lambda d, **s: spark.createDataFrame([(k, float(v)) for k, v in s.items()], f"{d} string, share double")
+    wanted = {"source": {"big": 3, "small": 1}, "lang": {"en": 1, "de": 1}, "topic": {"prose": 3, "questions": 1}}
+    taken = mixing.mix_sources(spark.createDataFrame(rows, DOCS), {d: share(d, **s) for d, s in wanted.items()}, 0.9).collect()
+    total = sum(r.tokens for r in taken)
+    assert total > 0.1 * 8000 * 40
+    for d, shares in wanted.items():
+        for value, s in shares.items():
+            assert sum(r.tokens for r in taken if r[d] == value) / total == pytest.approx(s / sum(shares.values()), abs=0.03)
+
+
+def test_targets_that_contradict_each_other_are_an_error(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "MAX_SWEEPS", 3)
+    cells = spark.createDataFrame([("a", "x", "p", 5), ("b", "y", "p", 5)], "source string, lang string, topic string, tokens long")
+    share = lambda d, *s: spark.createDataFrame(s, f"{d} string, share double")
+    with pytest.raises(ValueError, match="contradict"):
+        mixing.rake(cells, {"source": share("source", ("a", 1.0), ("b", 3.0)), "lang": share("lang", ("x", 1.0), ("y", 1.0))})
 
 
 def test_mixing_takes_about_the_wanted_tokens(spark, odd_docs, no_docs):
@@ -254,7 +277,7 @@ def test_mixing_takes_about_the_wanted_tokens(spark, odd_docs, no_docs):
     assert taken.select("doc.*").columns == docs.columns
     assert 850 < taken.count() < 1150
     assert sorted(r.doc_id for r in taken.select("doc.doc_id").collect()) == sorted(r.doc_id for r in mixing.mix_sources(docs, keep_tokens=0.5).select("doc.doc_id").collect())
-    assert mixing.mix_sources(odd_docs, keep_tokens=1.0).count() == len(odd_rows())
+    assert mixing.mix_sources(odd_docs, keep_tokens=1.0, power=1.0).count() == len(odd_rows())
     assert mixing.mix_sources(no_docs).count() == 0
 
 
