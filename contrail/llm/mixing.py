@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from contrail.sources.tables import materialize, read_table
+from contrail.sources.tables import materialize, new_output_dir, read_table
 
 DIMENSIONS = ("source", "lang", "topic")
 #: Targets flatten the shares found: each is raised to this power, so large ones shrink.
@@ -60,17 +60,21 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], keep_tokens: float = K
         reachable = min(reachable, aims[d].where("target > 0").agg(F.min(F.col("found") / F.col("target"))).first()[0] or 1.0)
     # Taking all that a value has would leave no room for the other dimensions.
     keep = keep_tokens if keep_tokens <= reachable * (1 + 1e-9) else 0.95 * reachable
-    out = materialize(cells.withColumn("factor", F.lit(keep)))
+    spark, folder = cells.sparkSession, new_output_dir(cells.sparkSession, "raking")
+    out = cells.withColumn("factor", F.lit(keep))
     chance = F.least(F.lit(1.0), F.col("factor"))
     for sweep in range(1, MAX_SWEEPS + 1):
         for d, aim in aims.items():
             now = out.groupBy(d).agg((F.sum(F.col("tokens") * chance) / total).alias("now"))
             scale = now.join(aim, d, "left").select(
                 d, F.when(F.col("now") > 0, F.coalesce("target", F.lit(0.0)) * keep / F.col("now")).otherwise(0.0).alias("scale"))
-            # Each step reads its input twice, so steps left in one plan would double it every time.
-            out = materialize(
-                out.join(scale, d).withColumn("factor", F.col("factor") * F.col("scale"))
-                .withColumn(f"off_{d}", F.when(F.col("factor") > 0, F.abs(F.col("scale") - 1)).otherwise(0.0)).drop("scale"))
+            # Each step reads its input twice, so steps left in one plan would double it every
+            # time.  A checkpoint would not do: it passes on what is known of all columns before.
+            path = f"{folder}/{sweep}-{d}"
+            (out.join(scale, d).withColumn("factor", F.col("factor") * F.col("scale"))
+             .withColumn(f"off_{d}", F.when(F.col("factor") > 0, F.abs(F.col("scale") - 1)).otherwise(0.0)).drop("scale")
+             .coalesce(1).write.parquet(path))
+            out = spark.read.parquet(path)
         worst = out.agg(F.greatest(F.lit(0.0), *[F.max(f"off_{d}") for d in aims])).first()[0]
         out = out.drop(*[f"off_{d}" for d in aims])
         if worst <= TOLERANCE:
