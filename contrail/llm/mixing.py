@@ -53,32 +53,31 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], keep_tokens: float = K
     total = cells.agg(F.sum("tokens")).first()[0]
     if not total:
         return cells.withColumn("probability", F.lit(1.0))
-    aims, reachable = {}, 1.0
+    reachable, out = 1.0, cells
     for d, target in targets.items():
         found = cells.groupBy(d).agg((F.sum("tokens") / total).alias("found")).where("found > 0").join(target, d)
-        aims[d] = materialize(found.select(d, "found", (F.col("share") / F.sum("share").over(Window.partitionBy())).alias("target")))
-        reachable = min(reachable, aims[d].where("target > 0").agg(F.min(F.col("found") / F.col("target"))).first()[0] or 1.0)
+        aim = materialize(found.select(d, "found", (F.col("share") / F.sum("share").over(Window.partitionBy())).alias(f"target_{d}")))
+        reachable = min(reachable, aim.where(f"target_{d} > 0").agg(F.min(F.col("found") / F.col(f"target_{d}"))).first()[0] or 1.0)
+        out = out.join(aim.drop("found"), d, "left")
     # Taking all that a value has would leave no room for the other dimensions.
     keep = keep_tokens if keep_tokens <= reachable * (1 + 1e-9) else 0.95 * reachable
     spark, folder = cells.sparkSession, new_output_dir(cells.sparkSession, "raking")
-    out = cells.withColumn("factor", F.lit(keep))
+    out = out.withColumn("factor", F.lit(keep))
     chance = F.least(F.lit(1.0), F.col("factor"))
     for sweep in range(1, MAX_SWEEPS + 1):
-        for d, aim in aims.items():
-            now = out.groupBy(d).agg((F.sum(F.col("tokens") * chance) / total).alias("now"))
-            scale = now.join(aim, d, "left").select(
-                d, F.when(F.col("now") > 0, F.coalesce("target", F.lit(0.0)) * keep / F.col("now")).otherwise(0.0).alias("scale"))
-            # Each step reads its input twice, so steps left in one plan would double it every
-            # time.  A checkpoint would not do: it passes on what is known of all columns before.
-            path = f"{folder}/{sweep}-{d}"
-            (out.join(scale, d).withColumn("factor", F.col("factor") * F.col("scale"))
-             .withColumn(f"off_{d}", F.when(F.col("factor") > 0, F.abs(F.col("scale") - 1)).otherwise(0.0)).drop("scale")
-             .coalesce(1).write.parquet(path))
-            out = spark.read.parquet(path)
-        worst = out.agg(F.greatest(F.lit(0.0), *[F.max(f"off_{d}") for d in aims])).first()[0]
-        out = out.drop(*[f"off_{d}" for d in aims])
+        for d in targets:
+            now = F.sum(F.col("tokens") * chance).over(Window.partitionBy(d)) / total
+            out = (out.withColumn("scale", F.when(now > 0, F.coalesce(f"target_{d}", F.lit(0.0)) * keep / now).otherwise(0.0))
+                   .withColumn("factor", F.col("factor") * F.col("scale"))
+                   .withColumn(f"off_{d}", F.when(F.col("factor") > 0, F.abs(F.col("scale") - 1)).otherwise(0.0)).drop("scale"))
+        # A sweep goes through a file, so that plans stay short.  A checkpoint would not do:
+        # it passes on what is known of all columns before.
+        out.coalesce(1).write.parquet(f"{folder}/{sweep}")
+        out = spark.read.parquet(f"{folder}/{sweep}")
+        worst = out.agg(F.greatest(F.lit(0.0), *[F.max(f"off_{d}") for d in targets])).first()[0]
+        out = out.drop(*[f"off_{d}" for d in targets])
         if worst <= TOLERANCE:
-            return out.withColumn("probability", chance).drop("factor")
+            return out.withColumn("probability", chance).drop("factor", *[f"target_{d}" for d in targets])
         if sweep % PATIENCE == 0:
             keep *= 0.9
             out = out.withColumn("factor", 0.9 * F.least(F.lit(1.0), F.col("factor")))
