@@ -4,7 +4,8 @@ Declared rules are SQL boolean expressions stored as text.  The rule list is a
 small control table, so it is read to the driver; each rule is analyzed on its
 own (a rule naming an unknown column is marked unevaluable with -1 and never
 stops the run), and all evaluable rules are then counted in one aggregate over
-the data: one scan, however many rules.  A row fails a rule when the
+the data: one scan, however many rules.  A rule that raises an error on some row,
+such as a failing cast, is unevaluable too.  A row fails a rule when the
 expression is false; NULL passes, as ``WHERE NOT (rule)`` does.
 """
 
@@ -91,8 +92,13 @@ def run_expectations(spark: SparkSession, df: DataFrame, rules: list[Rule], run_
     return spark.createDataFrame(rows, RESULT_SCHEMA)
 
 
-def _usable(df: DataFrame, rules: list[Rule], severity: str) -> list[Rule]:
-    return [r for r in rules if r.severity == severity and evaluable(df, r)]
+def runnable(df: DataFrame, rules: list[Rule]) -> list[Rule]:
+    """The rules that can be evaluated on every row of ``df``.
+
+    Whether a rule raises shows only on the rows, so this costs one scan for all rules.
+    """
+    counts = failing_counts(df, rules)
+    return [r for r in rules if counts[r.rule_id] >= 0]
 
 
 def quarantine_by_rule(df: DataFrame, rules: list[Rule], id_col: str, now,
@@ -104,7 +110,7 @@ def quarantine_by_rule(df: DataFrame, rules: list[Rule], id_col: str, now,
     payload leaves NULL columns out.  ``QuarantineId`` packs the row id with the
     rule's position, so it is unique and recomputes identically.
     """
-    use = _usable(df, rules, severity)
+    use = runnable(df, [r for r in rules if r.severity == severity])
     if not use:
         return df.sparkSession.createDataFrame([], "QuarantineId bigint, StagingFlightID bigint, "
                                                "FailedRuleId int, FailedAt timestamp, RawPayload string")
@@ -121,20 +127,25 @@ def quarantine_by_rule(df: DataFrame, rules: list[Rule], id_col: str, now,
         F.lit(now).cast("timestamp").alias("FailedAt"), "RawPayload")
 
 
-def passes_severity(df: DataFrame, rules: list[Rule], severity: str = "ERROR") -> Column:
-    """True when the row fails no evaluable ``severity`` rule."""
+def _fails_none(rules: list[Rule]) -> Column:
     cond = F.lit(True)
-    for r in _usable(df, rules, severity):
+    for r in rules:
         cond = cond & ~fails(r)
     return cond
 
 
+def passes_severity(df: DataFrame, rules: list[Rule], severity: str = "ERROR") -> Column:
+    """True when the row fails no evaluable ``severity`` rule."""
+    return _fails_none(runnable(df, [r for r in rules if r.severity == severity]))
+
+
 def flag_soft_failures(df: DataFrame, rules: list[Rule], keys: list[str]) -> DataFrame:
     """Rows that fail no ERROR rule, tagged with the sorted ids of WARN rules they fail."""
-    warn = _usable(df, rules, "WARN")
+    rules = runnable(df, rules)
+    warn = [r for r in rules if r.severity == "WARN"]
     ids = F.array_sort(F.array_distinct(F.array_compact(F.array(
         *[F.when(fails(r), F.lit(r.rule_id)) for r in warn], F.lit(None).cast("int")))))
-    return df.where(passes_severity(df, rules)).select(*keys, ids.cast("array<int>").alias("WarnRuleIds"))
+    return df.where(_fails_none([r for r in rules if r.severity == "ERROR"])).select(*keys, ids.cast("array<int>").alias("WarnRuleIds"))
 
 
 def lookup_expectation(df: DataFrame, col: str, known: DataFrame, known_col: str) -> DataFrame:

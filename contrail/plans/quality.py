@@ -77,27 +77,37 @@ def lookup_expectation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.lookup_expectation(staging, "CarrierCode", known, "code")
 
 
-def failed_rule_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rule results per source file with failures, newest first.
+def rule_results_by_file(staging: DataFrame, rules: list[Q.Rule]) -> DataFrame:
+    """Failing rows per source file (``RunId``) and rule, -1 where a rule can't be evaluated.
 
-    Evaluating per file is one aggregate grouped by file with a count per rule,
-    then unpivoted to one row per (file, rule) - never a loop over files.
+    One aggregate grouped by file with a count per rule, unpivoted to one row per
+    (file, rule).  Only a rule that raises an error on some row is tried file by file, so
+    that it is marked -1 for the files with such rows alone.
     """
-    _, staging = _staged(spark, tables_dir, None, now_utc())
-    rules = Q.active_rules(read_table(spark, tables_dir, "quality_rules"))
-    good = [r for r in rules if Q.evaluable(staging, r)]
+    good = Q.runnable(staging, rules)
+    raising = [r for r in rules if r not in good and Q.evaluable(staging, r)]
     counts = [F.count_if(Q.fails(r)).alias(f"r{r.rule_id}") for r in good]
-    per_file = staging.groupBy("SourceFile").agg(F.count(F.lit(1)).alias("_n"), *counts)
-    entries = [F.struct(F.lit(r.rule_id).alias("RuleId"),
-                        (F.col(f"r{r.rule_id}") if Q.evaluable(staging, r) else F.lit(-1))
-                        .cast("bigint").alias("FailingRowCount")) for r in rules]
-    long = per_file.select(F.col("SourceFile").alias("RunId"), F.explode(F.array(*entries)).alias("_e"))
+    per_file = staging.groupBy(F.col("SourceFile").alias("RunId")).agg(F.count(F.lit(1)).alias("_n"), *counts)
+    results = F.array(*[F.struct(F.lit(r.rule_id).cast("int").alias("RuleId"),
+                                 (F.col(f"r{r.rule_id}") if r in good else F.lit(-1)).cast("bigint").alias("FailingRowCount"))
+                        for r in rules if r not in raising])
+    long = per_file.select("RunId", F.inline(results.cast("array<struct<RuleId:int,FailingRowCount:bigint>>")))
+    if not raising:
+        return long
+    names = [r.SourceFile for r in staging.select("SourceFile").distinct().collect()]
+    tried = [(name, rule, n) for name in names
+             for rule, n in Q.failing_counts(staging.where(F.col("SourceFile") == name), raising).items()]
+    return long.unionByName(staging.sparkSession.createDataFrame(tried, long.schema))
+
+
+def failed_rule_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rule results per source file with failures, newest first."""
+    _, staging = _staged(spark, tables_dir, None, now_utc())
+    results = rule_results_by_file(staging, Q.active_rules(read_table(spark, tables_dir, "quality_rules")))
     files = read_table(spark, tables_dir, "landed_files").groupBy(
         F.col("file_name").alias("RunId")).agg(F.min("landed_at").alias("EvaluatedAt"))
-    out = (long.select("RunId", F.col("_e.RuleId").cast("int").alias("RuleId"), "_e.FailingRowCount")
-           .where(F.col("FailingRowCount") != 0).join(files, "RunId", "left"))
-    return out.select("RunId", "RuleId", "EvaluatedAt", "FailingRowCount").orderBy(
-        F.desc("EvaluatedAt"), "RunId", "RuleId")
+    return results.where("FailingRowCount != 0").join(files, "RunId", "left").select(
+        "RunId", "RuleId", "EvaluatedAt", "FailingRowCount").orderBy(F.desc("EvaluatedAt"), "RunId", "RuleId")
 
 
 def reconcile_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -57,6 +57,18 @@ def test_soft_failures_tag_warnings_and_drop_error_rows(spark):
     assert out == {1: [], 2: [6], 6: []}
 
 
+def test_a_rule_that_raises_on_a_value_stops_no_job(spark):
+    rows = spark.createDataFrame([(1, "a", "5"), (2, "a", "x"), (3, "b", "7"), (4, "b", "-1")], "FlightID bigint, SourceFile string, Code string")
+    rules = [Q.Rule(1, "CAST(Code AS INT) >= 0", "ERROR"), Q.Rule(2, "Code <> '7'", "ERROR"),
+             Q.Rule(3, "CAST(Code AS INT) < 3", "WARN"), Q.Rule(4, "Code <> '5'", "WARN")]
+    got = Q.quarantine_by_rule(rows, rules, "FlightID", NOW).collect()
+    assert [(r.StagingFlightID, r.FailedRuleId) for r in got] == [(3, 2)]
+    assert {r.FlightID: r.WarnRuleIds for r in Q.flag_soft_failures(rows, rules, ["FlightID"]).collect()} == {1: [4], 2: [], 4: []}
+    found = {(r.RunId, r.RuleId): r.FailingRowCount for r in P.rule_results_by_file(rows, rules).collect()}
+    assert found == {("a", 1): -1, ("a", 2): 0, ("a", 3): -1, ("a", 4): 1, ("b", 1): 1, ("b", 2): 1, ("b", 3): 1, ("b", 4): 0}
+    assert P.rule_results_by_file(rows, []).count() == 0
+
+
 def test_reconcile_reports_drift_both_ways(spark):
     staging = spark.createDataFrame([(2024, 1), (2024, 1), (2024, 2), (None, None)], "Year int, Month int")
     fact = spark.createDataFrame([(20240105,), (20240102,), (20240301,)], "DateKey int")
