@@ -52,6 +52,11 @@ def build_airport_dimension(staging: DataFrame, airport_lookup: DataFrame, now,
     """
     dim = conform_role_dimension(staging, [("origin", "OriginCode", "OriginCity"),
                                            ("destination", "DestCode", "DestCity")])
+    return describe_airports(dim, airport_lookup, now, hubs)
+
+
+def describe_airports(dim: DataFrame, airport_lookup: DataFrame, now, hubs: list[str]) -> DataFrame:
+    """Add the lookup's attributes and the hub flag to airports by ``AirportCode``."""
     attrs = latest_airport_attributes(airport_lookup)
     dim = scd1_enrich(dim, attrs, "AirportCode", "airport_code",
                       {"AirportName": "airport_name", "State": "state", "Country": "country",

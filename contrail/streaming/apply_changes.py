@@ -57,7 +57,7 @@ def read_gold(spark: SparkSession, gold_path: str) -> DataFrame | None:
     return None if stored is None else reduce_latest(stored)
 
 
-def _bucket(buckets: int):
+def flight_bucket(buckets: int):
     return F.pmod(F.xxhash64(F.col("FlightID")), F.lit(buckets)).cast("int")
 
 
@@ -68,7 +68,7 @@ def feed_to_gold_rows(feed: DataFrame, buckets: int, log_no: int = 1) -> DataFra
         F.col("seq_val").alias("SeqVal"), F.col("extracted_at").alias("_ExtractedAt"),
         F.col("operation").alias("_Operation"), F.col("commit_at").alias("_CommitAt"),
         *[F.col(c).alias(STAGING_NAMES[c]) for c in FLIGHT_IMAGE])
-    return rows.withColumn("IsDeleted", F.col("_Operation") == 1).withColumn("FlightBucket", _bucket(buckets))
+    return rows.withColumn("IsDeleted", F.col("_Operation") == 1).withColumn("FlightBucket", flight_bucket(buckets))
 
 
 def reduce_latest(rows: DataFrame) -> DataFrame:
@@ -113,7 +113,7 @@ def compact(spark: SparkSession, gold_path: str, deleted_before: dt.datetime | N
         return
     if deleted_before is not None:
         rows = rows.where(~(F.col("IsDeleted") & F.coalesce(F.col("_CommitAt") < F.lit(deleted_before), F.lit(False))))
-    rows = rows.withColumn("FlightBucket", _bucket(buckets))
+    rows = rows.withColumn("FlightBucket", flight_bucket(buckets))
     written = sinks._touched_values(_stored(spark, gold_path), ["FlightBucket"])
     sinks._rewrite_partitions(spark, rows, gold_path, ["FlightBucket"], written)
 
