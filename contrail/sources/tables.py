@@ -6,6 +6,7 @@ import os
 import tempfile
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 WAREHOUSE_CONF = "contrail.warehouse.dir"
@@ -93,11 +94,13 @@ def observed(observation, names: list[str]) -> dict[str, int]:
     """Counts collected by ``DataFrame.observe`` during a write.
 
     When a write had no rows, adaptive execution can prune the empty branch
-    together with its observer, and no metrics are produced; every count is
-    then 0.
+    together with its observer.  The metrics are then an empty row, which PySpark
+    refuses to convert; every count is 0.  Any other error is raised.
     """
     try:
         metrics = observation.get
-    except Exception:
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getName() != "java.lang.AssertionError":
+            raise
         metrics = {}
     return {n: int(metrics.get(n) or 0) for n in names}
