@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.operators.cdc import current_state, to_staging_names
-from contrail.sources.tables import materialize, read_table
+from contrail.sources.tables import materialize, new_output_dir, read_table
 
 DEFAULT_SPLIT = dt.date(2024, 7, 1)
 LATE_MINUTES = 15
@@ -51,8 +51,11 @@ def late_probabilities(past: DataFrame, coming: DataFrame) -> DataFrame:
     if n_late in (0.0, n):
         return coming.select("FlightID", "FlightDate", F.lit((n_late + 0.5) / (n + 1)).alias("LateProbability"))
     learner = LogisticRegression(weightCol="flights", regParam=CAUTION / n, standardization=False, maxIter=50)
-    model = learner.fit(hasher.transform(counted))
-    scored = model.transform(hasher.transform(coming.select("FlightID", "FlightDate", *traits)))
+    # A fitted model holds its session through its summary, and can't be sent to tasks once
+    # the session has counted rows with an Observation.  A stored model has no summary.
+    path = f"{new_output_dir(coming.sparkSession, 'late-arrivals')}/model"
+    learner.fit(hasher.transform(counted)).save(path)
+    scored = LogisticRegressionModel.load(path).transform(hasher.transform(coming.select("FlightID", "FlightDate", *traits)))
     return scored.select("FlightID", "FlightDate", vector_to_array("probability")[1].alias("LateProbability"))
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from contrail.plans.cdc import snapshot
@@ -26,6 +27,14 @@ def test_traits_of_late_flights_raise_the_chance(spark):
     assert {r.LateProbability for r in late_probabilities(past.limit(0), coming).collect()} == {0.5}
 
 
+def test_flights_are_scored_in_a_session_that_has_counted_rows(spark):
+    rows = Observation("rows")
+    spark.range(3).observe(rows, F.count(F.lit(1)).alias("n")).collect()
+    assert rows.get == {"n": 3}
+    flights = spark.createDataFrame([(i, dt.date(2024, 1, 1), "AA", "ATL", "DEN", 900, 500, 0, 40 * (i % 2)) for i in range(20)], FLIGHTS)
+    assert len(late_probabilities(flights, flights).collect()) == 20
+
+
 def test_scores_of_later_flights_beat_the_share_of_late_ones(spark, sf01):
     flights = snapshot(read_table(spark, sf01, "change_feed")).where((F.col("Cancelled") == 0) & F.col("ArrDelay").isNotNull())
     late = flights.select("FlightID", "FlightDate", (F.col("ArrDelay") >= 15).alias("late"))
