@@ -6,6 +6,7 @@ import os
 
 import datetime as dt
 import itertools
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -152,3 +153,13 @@ def test_range_replacement_adds_columns_and_keeps_other_files(spark, tmp_dir):
         got = sinks.replace_partition_range(spark, rows, path, "p", 20, 29)
         assert {(r.k, r.old, r.new, r.p) for r in got.collect()} == {(1, "a", None, 10), (5, None, 1.5, 20)}
     assert before <= _files(path)
+
+
+def test_a_repeated_key_is_found_and_hashed_keys_are_packed(spark, tmp_dir):
+    rows = spark.createDataFrame([("a", 1), ("b", 1), (None, 1), ("a", 2)], "k string, v int")
+    assert sinks.repeated_key(rows, ["k", "v"]) is None
+    assert tuple(sinks.repeated_key(rows, ["k"])) == ("a", 2)
+    assert tuple(sinks.repeated_key(rows.unionByName(rows).where("k IS NULL"), ["k"])) == (None, 2)
+    keys = spark.range(20000).select(F.sha2(F.col("id").cast("string"), 256).alias("k")).coalesce(1)
+    sinks.append_batch(keys, f"{tmp_dir}/keys")
+    assert sum(p.stat().st_size for p in Path(f"{tmp_dir}/keys").glob("*.parquet")) < 20000 * 48
