@@ -26,9 +26,10 @@ def publish_model(spark: SparkSession, fact: DataFrame, airports: DataFrame, car
 
     The calendar has fiscal columns, ``carriers`` is a history of which the current rows are
     published, and ``airports`` gain name, state, country, position and hub flag.  Publishing
-    again overwrites all four.  See ``count_unmatched`` for the report.
+    again overwrites all four.  ``fact`` is read from a table partitioned by date, so its rows
+    lie together already.  See ``count_unmatched`` for the report.
     """
-    overwrite_partitioned(fact, f"{out_dir}/FactFlight", ["DateKey"])
+    overwrite_partitioned(fact, f"{out_dir}/FactFlight", ["DateKey"], arranged=True)
     overwrite_partitioned(generate_date_dim(spark, now=now), f"{out_dir}/DimDate")
     overwrite_partitioned(current_rows(carriers), f"{out_dir}/DimCarrier")
     overwrite_partitioned(describe_airports(airports, airport_lookup, now, hubs), f"{out_dir}/DimAirport")
@@ -39,23 +40,20 @@ def count_unmatched(spark: SparkSession, model_dir: str) -> DataFrame:
     """Rows of each published table, and the flights without a partner in it.
 
     A flight counts once for a table, even if both its airports are absent there.  A NULL key
-    has no partner.  Flights are counted by their keys before they meet a dimension.
+    has no partner.  Flights are counted by their keys to a dimension before they meet it.
     """
     table = lambda name: spark.read.parquet(f"{model_dir}/{name}")
-    references = [c for _, columns in RELATIONSHIPS.values() for c in columns]
-    flights = table("FactFlight").groupBy(*references).agg(F.count(F.lit(1)).alias("flights"))
+    none = F.lit(0).cast("bigint")
+    report = table("FactFlight").agg(F.lit("FactFlight").alias("TableName"), F.count(F.lit(1)).alias("RowCount"), none.alias("UnmatchedFlights"))
     for name, (key, columns) in RELATIONSHIPS.items():
+        flights = table("FactFlight").groupBy(*columns).agg(F.count(F.lit(1)).alias("flights"))
         complete = F.lit(True)
         for c in columns:
             members = broadcast_if_small(table(name).select(F.col(key).alias(c), F.lit(True).alias(f"has_{c}")))
             flights = flights.join(members, c, "left")
             complete = complete & F.col(f"has_{c}").isNotNull()
-        flights = flights.withColumn(name, F.when(complete, 0).otherwise(F.col("flights")))
-    names = [*RELATIONSHIPS]
-    report = flights.groupBy().agg(*[F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in names]).unpivot([], names, "TableName", "UnmatchedFlights")
-    report = report.select("TableName", F.lit(0).cast("bigint").alias("RowCount"), "UnmatchedFlights")
-    for name in ["FactFlight", *names]:
-        report = report.union(table(name).agg(F.lit(name), F.count(F.lit(1)), F.lit(0).cast("bigint")))
+        report = report.union(flights.where(~complete).agg(F.lit(name), none, F.coalesce(F.sum("flights"), none)))
+        report = report.union(table(name).agg(F.lit(name), F.count(F.lit(1)), none))
     return report.groupBy("TableName").agg(F.sum("RowCount").alias("RowCount"), F.sum("UnmatchedFlights").alias("UnmatchedFlights"))
 
 
