@@ -26,10 +26,13 @@ def _bucket(key: list[str], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*key), F.lit(buckets)).cast("int")
 
 
-def _checksums(df: DataFrame, month: str, key: list[str], columns: list[str], buckets: int) -> DataFrame:
+def _row_hash(columns: list[str]) -> Column:
     # Hashing skips NULLs, so which columns are NULL is hashed as well.
-    row = F.xxhash64(*columns, F.concat(*[F.col(c).isNull().cast("int").cast("string") for c in columns]))
-    return (df.select(F.col(month).alias("month"), _bucket(key, buckets).alias("bucket"), row.alias("_h"))
+    return F.xxhash64(*columns, F.concat(*[F.col(c).isNull().cast("int").cast("string") for c in columns]))
+
+
+def _checksums(df: DataFrame, month: str, key: list[str], columns: list[str], buckets: int) -> DataFrame:
+    return (df.select(F.col(month).alias("month"), _bucket(key, buckets).alias("bucket"), _row_hash(columns).alias("_h"))
             .groupBy("month", "bucket").agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("_h").bitwiseAND(0xFFFFFFFF)).alias("low"),
                                             F.sum(F.shiftrightunsigned("_h", 32)).alias("high")))
 
@@ -84,17 +87,18 @@ def trace_differences(expected: DataFrame, found: DataFrame, month: str, key: st
     ``expected`` has one row per ``key`` with the right ``month`` and ``values``; ``unexpected``
     lists the keys that should have none.  Returns ``key``, ``Finding`` and ``FoundRows``:
     ``LOST``, ``DOUBLED`` (there more than once), ``ALTERED`` (once, with other values) or
-    ``LEFT_OUT`` for each row of ``unexpected``, whether found or not.
+    ``LEFT_OUT`` for each row of ``unexpected``, whether found or not.  Only keys and row
+    hashes travel to be compared.
     """
     columns = [key] + [c for c in values if c != key]
     parts = materialize(differing_buckets(expected, found, month, [key], columns, buckets))
     # A changed month moves a row to another bucket; that one then differs as well.
     rows = in_buckets(found, parts, month, [key], buckets).groupBy(key).agg(
-        F.count(F.lit(1)).alias("_n"), F.first(F.struct(*columns)).alias("_found"))
-    suspects = in_buckets(expected, parts, month, [key], buckets).select(key, F.struct(*columns).alias("_right"))
+        F.count(F.lit(1)).alias("_n"), F.min(_row_hash(columns)).alias("_found"))
+    suspects = in_buckets(expected, parts, month, [key], buckets).select(key, _row_hash(columns).alias("_right"))
     n = F.coalesce("_n", F.lit(0)).cast("bigint")
     wrong = suspects.join(rows, key, "left").select(
-        key, F.when(n == 0, "LOST").when(n > 1, "DOUBLED").when(~F.col("_found").eqNullSafe(F.col("_right")), "ALTERED").alias("Finding"),
+        key, F.when(n == 0, "LOST").when(n > 1, "DOUBLED").when(F.col("_found") != F.col("_right"), "ALTERED").alias("Finding"),
         n.alias("FoundRows")).where(F.col("Finding").isNotNull())
     return wrong.unionByName(unexpected.select(key).join(rows, key, "left").select(
         key, F.lit("LEFT_OUT").alias("Finding"), n.alias("FoundRows")))
