@@ -83,14 +83,16 @@ def replace_relanded(spark: SparkSession, flight_rows: DataFrame, landed_files:
 
     W.load_dimensions(spark, staging, airport_lookup, carrier_snapshots, out_dir, now, DEFAULT_HUBS)
     months = sorted(set(sinks._touched_values(old, ["FactMonth"])) | set(sinks._touched_values(fact, ["FactMonth"])), key=str)
+    # Stored rows are read by month and parsed lines by file, so neither has to be moved.
     others = by_landing(stored.where(sinks._partition_filter(["FactMonth"], months)), "StagingFlightID", "left_anti")
-    sinks._rewrite_partitions(spark, others.unionByName(fact), f"{out_dir}/fact_flight", ["FactMonth"], months)
+    sinks._rewrite_partitions(spark, others.unionByName(fact), f"{out_dir}/fact_flight", ["FactMonth"], months, arranged=True)
 
     W.replace_held(spark, by_landing(W.held_flights(spark, out_dir), "FlightID", "left_anti").unionByName(unlisted), out_dir)
     staged = spark.read.parquet(f"{out_dir}/staging_flights")
     months = sinks._touched_values(staging_of(spark, out_dir, landings).unionByName(staging), STAGING_PARTITION)
     others = by_landing(staged.where(sinks._partition_filter(STAGING_PARTITION, months)), "FlightID", "left_anti")
-    sinks._rewrite_partitions(spark, others.unionByName(staging), f"{out_dir}/staging_flights", STAGING_PARTITION, months)
+    sinks._rewrite_partitions(spark, others.unionByName(staging), f"{out_dir}/staging_flights", STAGING_PARTITION, months,
+                              arranged=True)
 
     rows_in, rejected = parsed.agg(F.count(F.lit(1)), F.count_if("_rejected")).first()
     log_run(spark, f"{out_dir}/run_log", run_id, "relanded_files", "onprem", started, now_utc(), "SUCCEEDED",
