@@ -60,21 +60,48 @@ def in_buckets(df: DataFrame, parts: DataFrame, month: str, key: list[str], buck
         wanted, F.col(month).eqNullSafe(F.col("_month")) & (_bucket(key, buckets) == F.col("_bucket")), "left_semi")
 
 
+def _numbered_texts(tables: list[DataFrame], columns: list[str]) -> DataFrame:
+    """Every text in ``columns`` with a number of its own."""
+    texts = [df.select(F.explode(F.array(*columns)).alias("_text")).distinct() for df in tables]
+    return materialize(texts[0].union(texts[1]).where("_text IS NOT NULL").distinct().select("_text", F.monotonically_increasing_id().alias("_number")))
+
+
+def _replaced(df: DataFrame, columns: list[str], by: DataFrame, old: str, new: str) -> DataFrame:
+    """``df`` with the values of ``columns`` looked up in ``by``; NULL stays NULL."""
+    by = broadcast_if_small(by)
+    for c in columns:
+        df = df.join(by.select(F.col(old).alias(c), F.col(new).alias("_new")), c, "left").drop(c).withColumnRenamed("_new", c)
+    return df
+
+
 def compare_by_key(left: DataFrame, right: DataFrame, month: str, key: list[str], values: list[str],
                    names: tuple[str, str] = ("Left", "Right"), buckets: int = BUCKETS) -> DataFrame:
     """One row per ``key`` on which two tables disagree, NULL equal to NULL.
 
     The columns ``<name>Flights`` count its rows on each side.  ``Difference`` is
     ``<NAME>_ONLY``, ``COUNT`` (both have rows, but not equally many) or ``VALUES`` (equally many,
-    but different in ``values``, repeats counted).  Rows are counted by key and values
-    before they meet, so a key with very many rows is no burden to one task.
+    but different in ``values``, repeats counted).  Rows are summed up by key before they
+    meet, so a key with very many rows is no burden to one task.  They travel as
+    numbers: texts in keys, such as hashed codes, are long and few, and of the values
+    only a checksum is needed.
     """
     parts = materialize(differing_buckets(left, right, month, key, key + values, buckets))
-    side = lambda df, a, b: in_buckets(df, parts, month, key, buckets).select(*key, *values, F.lit(a).alias("_l"), F.lit(b).alias("_r"))
-    counted = side(left, 1, 0).unionByName(side(right, 0, 1)).groupBy(*key, *values).agg(F.sum("_l").alias("_l"), F.sum("_r").alias("_r"))
+    texts = [c for c, kind in left.select(*key).dtypes if kind == "string"]
+    numbers = _numbered_texts([left, right], texts) if texts else None
+
+    def side(df: DataFrame, sign: int) -> DataFrame:
+        rows = in_buckets(df, parts, month, key, buckets).select(*key, _row_hash(values).alias("_h"))
+        rows = _replaced(rows, texts, numbers, "_text", "_number") if texts else rows
+        return rows.select(*key, F.lit(sign).alias("_sign"), (F.col("_h").bitwiseAND(0xFFFFFFFF) * sign).alias("_low"),
+                           (F.shiftrightunsigned("_h", 32) * sign).alias("_high"))
+
     n_left, n_right = (f"{name}Flights" for name in names)
-    keys = counted.groupBy(*key).agg(F.sum("_l").alias(n_left), F.sum("_r").alias(n_right), F.bool_or(F.col("_l") != F.col("_r")).alias("_differs"))
-    return keys.where("_differs").select(
+    keys = side(left, 1).unionByName(side(right, -1)).groupBy(*key).agg(
+        F.count_if(F.col("_sign") > 0).alias(n_left), F.count_if(F.col("_sign") < 0).alias(n_right),
+        F.sum("_low").alias("_low"), F.sum("_high").alias("_high"))
+    differ = keys.where((F.col(n_left) != F.col(n_right)) | (F.col("_low") != 0) | (F.col("_high") != 0))
+    differ = _replaced(differ, texts, numbers, "_number", "_text") if texts else differ
+    return differ.select(
         *key, n_left, n_right,
         F.when(F.col(n_right) == 0, f"{names[0].upper()}_ONLY").when(F.col(n_left) == 0, f"{names[1].upper()}_ONLY")
         .when(F.col(n_left) != F.col(n_right), "COUNT").otherwise("VALUES").alias("Difference"))

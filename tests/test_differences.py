@@ -40,6 +40,17 @@ def test_keys_are_compared_with_repeats(spark):
         1: (3, 3, "VALUES"), 2: (1, 2, "COUNT"), 4: (1, 0, "LEFT_ONLY"), 5: (0, 1, "RIGHT_ONLY")}
 
 
+def test_text_keys_travel_as_numbers(spark):
+    schema = "FactMonth int, code string, place string, v string"
+    a = spark.createDataFrame([(1, "x" * 64, "y", "a"), (1, None, "y", "a"), (1, "z", None, "a"), (1, "same", "same", None)], schema)
+    b = spark.createDataFrame([(1, "x" * 64, "y", "b"), (1, None, "y", "a"), (1, None, "y", "a"), (1, "same", "same", None)], schema)
+    got = D.compare_by_key(a, b, "FactMonth", ["code", "place"], ["v"])
+    assert {(r.code, r.place): r.Difference for r in got.collect()} == {
+        ("x" * 64, "y"): "VALUES", (None, "y"): "COUNT", ("z", None): "LEFT_ONLY"}
+    numbers = D._numbered_texts([a, b], ["code", "place"]).collect()
+    assert sorted(r._text for r in numbers) == ["same", "x" * 64, "y", "z"] and len({r._number for r in numbers}) == 4
+
+
 @pytest.mark.parametrize("tables", ["sf001", "odd"])
 def test_cutover_differences(spark, request, tables):
     folder = request.getfixturevalue(tables)
