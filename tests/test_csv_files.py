@@ -10,7 +10,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from contrail.sources.csv_files import KNOWN_HEADERS, read_raw_csv, read_typed_csv
+from contrail.sources.csv_files import KNOWN_HEADERS, _reader, _records, read_raw_csv, read_typed_csv
 from contrail.sources.tables import read_table
 from tests.compare import normalized
 
@@ -130,3 +130,13 @@ def test_a_header_wider_than_asked_for_is_named(spark, tmp_dir):
     assert read_raw_csv(spark, tmp_dir, max_fields=3).first().origin == "3"
     with pytest.raises(ValueError, match="wide.csv"):
         read_raw_csv(spark, tmp_dir, max_fields=2)
+
+
+def test_absent_fields_are_no_errors_to_the_parser(spark, tmp_dir):
+    # Made-up records; the widest has more fields than are read, with line breaks in them.
+    wide = ",".join(f'"{i}\n,x"' for i in range(9))
+    _month(tmp_dir, "short.csv", ["2024", "", wide, '"a\r\nb",""'], "YEAR,MONTH")
+    strict = _reader(spark).option("mode", "FAILFAST")
+    got = [r._values for r in _records(strict, tmp_dir, 5).orderBy("_id").collect()]
+    assert got == [["YEAR", "MONTH\r", None, None, None], ["2024\r", None, None, None, None], ["\r", None, None, None, None],
+                   [f"{i}\n,x" for i in range(5)], ["a\r\nb", "", None, None, None]]
