@@ -8,6 +8,7 @@ import datetime as dt
 import itertools
 from pathlib import Path
 
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from contrail.functions.hashing import code_key, composite_key
@@ -163,3 +164,19 @@ def test_a_repeated_key_is_found_and_hashed_keys_are_packed(spark, tmp_dir):
     keys = spark.range(20000).select(F.sha2(F.col("id").cast("string"), 256).alias("k")).coalesce(1)
     sinks.append_batch(keys, f"{tmp_dir}/keys")
     assert sum(p.stat().st_size for p in Path(f"{tmp_dir}/keys").glob("*.parquet")) < 20000 * 48
+
+
+def test_tables_are_written_with_methods_short_enough_to_be_compiled(spark, tmp_dir):
+    name = "spark.sql.codegen.hugeMethodLimit"
+    before = spark.conf.get(name)
+
+    @F.udf("int")
+    def limit(_):
+        return int(TaskContext.get().getLocalProperty(name) or before)
+
+    rows = spark.range(3).select(limit("id").alias("longest"))
+    sinks.append_batch(rows, f"{tmp_dir}/appended")
+    sinks.overwrite_partitioned(rows, f"{tmp_dir}/overwritten")
+    for table in ("appended", "overwritten"):
+        assert {r.longest for r in spark.read.parquet(f"{tmp_dir}/{table}").collect()} == {8000}
+    assert spark.conf.get(name) == before
